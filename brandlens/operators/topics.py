@@ -121,6 +121,7 @@ def fit_group_models(
     vocabs = group_vocabularies(vocab_index)
     docs = pooled_vectors(vocab_index) if pooled else tokens
     cached = docs.persist()
+    cached.count()
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
             futures = [

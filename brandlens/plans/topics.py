@@ -21,6 +21,7 @@ class TopicRun:
     def __init__(self, spark: SparkSession, posts: DataFrame, grouped: bool = False):
         self.spark = spark
         self.features = Features(posts)
+        self.features.tokens = self.features.tokens.persist()
         self.vocab_index = self.features.vocab_index().persist()
         self.models = tp.fit_group_models(self.features.tokens, self.vocab_index, pooled=grouped)
         self.distributions = tp.topic_distributions(spark, self.models)

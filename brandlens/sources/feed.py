@@ -31,11 +31,25 @@ def feed_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a folder of feed Parquet files as a stream, oldest files first."""
+    """Read feed Parquet files as a stream, oldest files first.
+
+    ``path`` is a folder (new files are picked up as they land) or a single
+    file, which is read through a one-file glob since a streaming file source
+    needs a folder to watch.
+    """
     reader = spark.readStream.schema(FEED_SCHEMA).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(_watchable(spark, path))
+
+
+def _watchable(spark: SparkSession, path: str) -> str:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        return path[:-1] + "[" + path[-1] + "]"
+    return path
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
