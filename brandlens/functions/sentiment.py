@@ -17,7 +17,7 @@ ICWSM 2014) over a caller-supplied lexicon and modifier table:
 The sum ``s`` then moves 0.292 away from zero per ``!`` (at most four) and the
 score is ``s / sqrt(s*s + 15)`` rounded half away from zero to four decimals.
 
-Scoring is row-local: the lexicon is a size-checked map literal and every step
+Scoring is row-local: the lexicon is a size-checked, hashed literal and every step
 is a higher-order array function, so it needs no shuffle and runs unchanged on
 a stream.  Sums are exact decimals, so no summation order can move a score
 across a label threshold.
@@ -61,12 +61,42 @@ def _sign(v: Column) -> Column:
     return F.when(v < 0, F.lit(-1)).otherwise(F.lit(1))
 
 
-def _lookup_maps(lexicon: DataFrame, modifiers: DataFrame) -> tuple[Column, Column, Column]:
-    lex_rows = bounded_rows(lexicon.select("term", "valence"), MAX_LEXICON_TERMS, "lexicon")
-    lex: dict[str, str] = {}
-    for r in lex_rows:
-        if r["term"] is not None and r["valence"] is not None and r["term"] not in lex:
-            lex[r["term"]] = repr(float(r["valence"]))
+def _lexicon_lookup(lexicon: DataFrame):
+    """A function from a word column to its valence (or null), as a hashed-bucket literal.
+
+    Terms are spread over a power-of-two number of buckets by ``xxhash64``; a
+    lookup hashes the word, fetches its bucket by index and searches the few
+    terms in it, so each lookup costs the same whatever the lexicon's size.
+    """
+    rows = bounded_rows(
+        lexicon.select("term", "valence", F.xxhash64("term").alias("h")), MAX_LEXICON_TERMS, "lexicon"
+    )
+    seen: set[str] = set()
+    entries = []
+    for r in rows:
+        if r["term"] is not None and r["valence"] is not None and r["term"] not in seen:
+            seen.add(r["term"])
+            entries.append((r["term"], float(r["valence"]), r["h"]))
+    n_buckets = 16
+    while n_buckets < 2 * len(entries):
+        n_buckets *= 2
+    terms: list[list[str]] = [[] for _ in range(n_buckets)]
+    values: list[list[float]] = [[] for _ in range(n_buckets)]
+    for term, valence, h in entries:
+        terms[h % n_buckets].append(term)
+        values[h % n_buckets].append(valence)
+    bucket_terms = F.lit(terms).cast("array<array<string>>")
+    bucket_values = F.lit(values).cast(f"array<array<{_V}>>")
+
+    def lookup(word: Column) -> Column:
+        idx = (F.pmod(F.xxhash64(word), F.lit(n_buckets)) + 1).cast("int")
+        pos = F.array_position(F.element_at(bucket_terms, idx), word)
+        return F.when(pos > 0, F.element_at(F.element_at(bucket_values, idx), pos.cast("int")))
+
+    return lookup
+
+
+def _modifier_lookups(modifiers: DataFrame) -> tuple[Column, Column]:
     mod_rows = bounded_rows(modifiers.select("term", "kind", "weight"), MAX_MODIFIERS, "modifiers")
     boost: dict[str, str] = {}
     negators: list[str] = []
@@ -78,14 +108,11 @@ def _lookup_maps(lexicon: DataFrame, modifiers: DataFrame) -> tuple[Column, Colu
             boost.setdefault(term, repr(float(r["weight"])))
         elif r["kind"] == "negator":
             negators.append(term)
-    lex_map = F.map_from_arrays(
-        F.lit(list(lex)).cast("array<string>"), F.lit(list(lex.values())).cast(f"array<{_V}>")
-    )
     boost_map = F.map_from_arrays(
         F.lit(list(boost)).cast("array<string>"), F.lit(list(boost.values())).cast(f"array<{_V}>")
     )
     neg_arr = F.lit(sorted(set(negators))).cast("array<string>")
-    return lex_map, boost_map, neg_arr
+    return boost_map, neg_arr
 
 
 def with_sentiment_score(
@@ -101,7 +128,8 @@ def with_sentiment_score(
     ``kind`` (``booster``, ``dampener``, ``negator``) and ``weight``.  A text
     without lexicon words scores 0.
     """
-    lex_map, boost_map, neg_arr = _lookup_maps(lexicon, modifiers)
+    valence = _lexicon_lookup(lexicon)
+    boost_map, neg_arr = _modifier_lookups(modifiers)
     w, lw, mx, fb = "_sc_words", "_sc_lower", "_sc_mixed", "_sc_but"
     df = df.withColumn(w, words(F.col(text_col)))
     df = df.withColumn(lw, F.transform(F.col(w), lambda x: F.lower(x)))
@@ -116,7 +144,7 @@ def with_sentiment_score(
         return F.when(shout, (v + _sign(v) * _dec(CAPS_INCREMENT)).cast(_V)).otherwise(v)
 
     # Each step is its own array pass, so no value is looked up twice.
-    values = F.transform(F.col(lw), lambda x: F.try_element_at(lex_map, x))
+    values = F.transform(F.col(lw), valence)
     values = F.transform(values, caps)
     def booster_at(d: int, scale: str):
         def boosted(v: Column, i: Column) -> Column:

@@ -57,6 +57,18 @@ def fold_tables() -> tuple[dict[str, str], dict[str, str]]:
     return single, multi
 
 
+def _char_class(chars) -> str:
+    """A regex character class of non-ASCII characters, written as ranges of code points."""
+    ranges: list[list[int]] = []
+    for cp in sorted(ord(c) for c in chars):
+        if ranges and cp == ranges[-1][1] + 1:
+            ranges[-1][1] = cp
+        else:
+            ranges.append([cp, cp])
+    body = "".join(chr(a) if a == b else f"{chr(a)}-{chr(b)}" for a, b in ranges)
+    return f"[{body}]"
+
+
 def ascii_fold(col: Column) -> Column:
     """Transliterate a string column to ASCII.
 
@@ -70,14 +82,16 @@ def ascii_fold(col: Column) -> Column:
     src = "".join(single)
     dst = "".join(single[c] for c in src)
     multi_map = F.map_from_arrays(F.lit(list(multi)), F.lit(list(multi.values())))
-    multi_class = "[" + "".join(multi) + "]"
-    # Characters that expand to several letters are rare: only texts holding
-    # one are cut around those characters, and each cut-out piece is mapped.
+    multi_class = _char_class(multi)
+    # Characters that expand to several letters are rare: a cheap translate
+    # finds the texts that hold one, and only those are cut around such
+    # characters with each cut-out piece mapped.
+    has_multi = F.length(F.translate(col, "".join(multi), "")) < F.length(col)
     pieces = F.split(col, f"(?={multi_class})|(?<={multi_class})", -1)
     expanded = F.array_join(
         F.transform(pieces, lambda p: F.coalesce(F.try_element_at(multi_map, p), p)), ""
     )
-    step = F.when(col.rlike(multi_class), expanded).otherwise(col)
+    step = F.when(has_multi, expanded).otherwise(col)
     step = F.translate(step, src, dst)
     return F.when(col.rlike("[^\\x00-\\x7F]"), F.regexp_replace(step, "[^\\x00-\\x7F]", "")).otherwise(col)
 

@@ -49,43 +49,36 @@ def validate_feed(feed: DataFrame) -> DataFrame:
     """Parse every record; add the status columns and ``reason`` (null when valid).
 
     Keeps ``kafka_ts`` and the raw ``value``.  One output row per input row;
-    callers remove copies.
+    callers remove copies.  The JSON is parsed once; values used by several
+    checks are computed once in a first projection.
     """
     j = F.from_json("value", STATUS_JSON_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
     df = feed.select("kafka_partition", "kafka_offset", "kafka_ts", "value", j.alias("j"))
     trimmed = F.expr("trim(BOTH ' \\t\\n\\r' FROM value)")
-    is_object = F.left(trimmed, F.lit(1)) == "{"
-    ends_object = F.right(trimmed, F.lit(1)) == "}"
-    malformed = F.col("value").isNull() | F.col("j._corrupt").isNotNull() | ~(is_object & ends_object)
-    missing = (
-        _absent_or_null(F.col("j.id_str"))
-        | _absent_or_null(F.col("j.created_at"))
-        | _absent_or_null(F.col("j.text"))
-        | _absent_or_null(F.col("j.user"))
-    )
+    is_object = (F.left(trimmed, F.lit(1)) == "{") & (F.right(trimmed, F.lit(1)) == "}")
     id_str = _as_string(F.col("j.id_str"))
-    id_num = F.when(id_str.rlike("^[0-9]{1,19}\\z"), F.expr("try_cast(try_variant_get(j.id_str, '$', 'string') AS BIGINT)"))
     created_raw = _as_string(F.col("j.created_at"))
-    instant = feed_instant(created_raw)
-    text_is_string = F.schema_of_variant(F.col("j.text")) == "STRING"
-    user_is_object = F.schema_of_variant(F.col("j.user")).startswith("OBJECT")
-    reason = (
-        F.when(malformed, F.lit("malformed"))
-        .when(missing, F.lit("missing_field"))
-        .when(id_num.isNull(), F.lit("bad_id"))
-        .when(instant.isNull(), F.lit("bad_time"))
-        .when(~F.coalesce(text_is_string & user_is_object, F.lit(False)), F.lit("bad_type"))
-    )
     location = F.try_variant_get(F.col("j.user"), "$.location", "variant")
-    return df.select(
+    df = df.select(
         "kafka_partition",
         "kafka_offset",
         "kafka_ts",
         "value",
-        reason.alias("reason"),
-        id_num.alias("id"),
-        instant.alias("created_at"),
-        feed_local_date(created_raw).alias("created_date"),
+        (F.col("value").isNull() | F.col("j._corrupt").isNotNull() | ~is_object).alias("_malformed"),
+        (
+            _absent_or_null(F.col("j.id_str"))
+            | _absent_or_null(F.col("j.created_at"))
+            | _absent_or_null(F.col("j.text"))
+            | _absent_or_null(F.col("j.user"))
+        ).alias("_missing"),
+        F.when(id_str.rlike("^[0-9]{1,19}\\z"), id_str.try_cast("bigint")).alias("id"),
+        feed_instant(created_raw).alias("created_at"),
+        created_raw.alias("_created_raw"),
+        F.coalesce(
+            (F.schema_of_variant(F.col("j.text")) == "STRING")
+            & F.schema_of_variant(F.col("j.user")).startswith("OBJECT"),
+            F.lit(False),
+        ).alias("_types_ok"),
         _as_string(F.col("j.text")).alias("text"),
         F.try_variant_get(F.col("j.quoted_status"), "$.text", "string").alias("quoted_text"),
         F.try_variant_get(F.col("j.user"), "$.id", "bigint").alias("user_id"),
@@ -97,6 +90,36 @@ def validate_feed(feed: DataFrame) -> DataFrame:
         F.coalesce(F.try_variant_get(F.col("j.retweet_count"), "$", "bigint"), F.lit(0)).alias("retweet_count"),
         F.coalesce(F.try_variant_get(F.col("j.favorite_count"), "$", "bigint"), F.lit(0)).alias("fav_count"),
     )
+    reason = (
+        F.when(F.col("_malformed"), F.lit("malformed"))
+        .when(F.col("_missing"), F.lit("missing_field"))
+        .when(F.col("id").isNull(), F.lit("bad_id"))
+        .when(F.col("created_at").isNull(), F.lit("bad_time"))
+        .when(~F.col("_types_ok"), F.lit("bad_type"))
+    )
+    local_date = F.when(
+        F.col("created_at").isNotNull(),
+        F.try_to_date(
+            F.concat_ws(" ", F.substring("_created_raw", 5, 6), F.substring("_created_raw", -4, 4)), "MMM dd yyyy"
+        ),
+    )
+    return df.select(
+        "kafka_partition",
+        "kafka_offset",
+        "kafka_ts",
+        "value",
+        reason.alias("reason"),
+        "id",
+        "created_at",
+        local_date.alias("created_date"),
+        "text",
+        "quoted_text",
+        "user_id",
+        "user_location",
+        "lang",
+        "retweet_count",
+        "fav_count",
+    )
 
 
 def parse_statuses(feed: DataFrame) -> DataFrame:
