@@ -123,3 +123,84 @@ def corpus_files_read_job(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_dir(spark, "corpus")
     export_corpus(_corpus_groups(table(spark, folder, "posts")), out)
     return read_corpus_documents(spark, out)
+
+
+# DuckDB reference SQL over views named after the tables.
+
+POST_TOKENS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM posts WHERE trim(brand) <> ''),
+elig AS (SELECT brand FROM d GROUP BY brand HAVING count(*) >= 62),
+docs AS (
+  SELECT brand, sentiment, id, min(text) AS text FROM d
+  WHERE sentiment IN ('pos', 'neu', 'neg') AND brand IN (SELECT brand FROM elig)
+  GROUP BY brand, sentiment, id)
+SELECT brand, sentiment, id,
+  list_filter(regexp_split_to_array(lower(text), '[ \\t\\n\\r\\f\\v;,#]'),
+              lambda x: regexp_full_match(x, '[a-z]{4,}')) AS tokens
+FROM docs
+"""
+
+TERM_COUNTS_SQL = f"""
+SELECT brand, sentiment, term, count(*) AS n
+FROM (SELECT brand, sentiment, unnest(tokens) AS term FROM ({POST_TOKENS_SQL}) t) x
+GROUP BY brand, sentiment, term
+"""
+
+TERM_RANKING_SQL = f"""
+SELECT brand, sentiment, term, n,
+  CAST(row_number() OVER (PARTITION BY brand, sentiment ORDER BY n DESC, term) AS INTEGER) AS rank
+FROM ({TERM_COUNTS_SQL}) c
+"""
+
+STOPWORD_THRESHOLD_SQL = f"""
+WITH r AS ({TERM_RANKING_SQL}),
+v AS (SELECT brand, sentiment, count(*) AS n_terms,
+             CAST(least(50, floor(count(*) / 3)) AS INTEGER) AS stop_rank
+      FROM r GROUP BY brand, sentiment)
+SELECT v.brand, v.sentiment, v.n_terms, v.stop_rank, r.n AS threshold
+FROM v JOIN r ON r.brand = v.brand AND r.sentiment = v.sentiment AND r.rank = v.stop_rank
+WHERE v.stop_rank > 0
+"""
+
+VOCABULARY_SQL = f"""
+SELECT c.brand, c.sentiment, c.term, c.n
+FROM ({TERM_COUNTS_SQL}) c JOIN ({STOPWORD_THRESHOLD_SQL}) s USING (brand, sentiment)
+WHERE c.n < s.threshold
+"""
+
+VOCABULARY_INDEX_SQL = f"""
+SELECT brand, sentiment, term, n,
+  CAST(row_number() OVER (PARTITION BY brand, sentiment ORDER BY n DESC, term) - 1 AS INTEGER) AS term_id
+FROM ({VOCABULARY_SQL}) v
+"""
+
+CORPUS_STATS_SQL = f"""
+WITH t AS ({POST_TOKENS_SQL})
+SELECT t.brand, t.sentiment, count(*) AS n_documents, CAST(sum(len(tokens)) AS BIGINT) AS n_tokens,
+  coalesce(max(c.n_terms), 0) AS n_terms, coalesce(max(v.vocab_size), 0) AS vocab_size
+FROM t
+LEFT JOIN (SELECT brand, sentiment, count(*) AS n_terms FROM ({TERM_COUNTS_SQL}) x GROUP BY ALL) c
+  USING (brand, sentiment)
+LEFT JOIN (SELECT brand, sentiment, count(*) AS vocab_size FROM ({VOCABULARY_SQL}) y GROUP BY ALL) v
+  USING (brand, sentiment)
+GROUP BY t.brand, t.sentiment
+"""
+
+DOCUMENT_TERM_COUNTS_SQL = f"""
+SELECT d.brand, d.sentiment, d.id, v.term_id, count(*) AS n
+FROM (SELECT brand, sentiment, id, unnest(tokens) AS term FROM ({POST_TOKENS_SQL}) t) d
+JOIN ({VOCABULARY_INDEX_SQL}) v USING (brand, sentiment, term)
+GROUP BY d.brand, d.sentiment, d.id, v.term_id
+"""
+
+CLUSTER_LABEL_TABLE_SQL = f"""
+WITH tok AS (
+  SELECT brand, sentiment, CAST(id % 3 AS INTEGER) AS topic, unnest(tokens) AS term FROM ({POST_TOKENS_SQL}) t),
+c AS (
+  SELECT tok.brand, tok.sentiment, tok.topic, tok.term, count(*) AS n
+  FROM tok JOIN ({VOCABULARY_SQL}) v USING (brand, sentiment, term)
+  GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY brand, sentiment, topic ORDER BY n DESC, term) AS rk FROM c)
+SELECT brand, sentiment, topic, string_agg(term, '|' ORDER BY rk) || '|' AS topic_words
+FROM r WHERE rk <= 10 GROUP BY brand, sentiment, topic
+"""
