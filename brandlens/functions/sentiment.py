@@ -25,6 +25,8 @@ across a label threshold.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,6 +63,15 @@ def _sign(v: Column) -> Column:
     return F.when(v < 0, F.lit(-1)).otherwise(F.lit(1))
 
 
+def json_literal(value, ddl: str) -> Column:
+    """A constant column of type ``ddl`` from a JSON-able Python value.
+
+    One string literal parsed by ``from_json``, which the optimizer folds into
+    a single constant; far cheaper to plan than thousands of literal nodes.
+    """
+    return F.from_json(F.lit(json.dumps(value)), ddl)
+
+
 def _lexicon_lookup(lexicon: DataFrame):
     """A function from a word column to its valence (or null), as a hashed-bucket literal.
 
@@ -85,8 +96,8 @@ def _lexicon_lookup(lexicon: DataFrame):
     for term, valence, h in entries:
         terms[h % n_buckets].append(term)
         values[h % n_buckets].append(valence)
-    bucket_terms = F.lit(terms).cast("array<array<string>>")
-    bucket_values = F.lit(values).cast(f"array<array<{_V}>>")
+    bucket_terms = json_literal(terms, "array<array<string>>")
+    bucket_values = json_literal(values, f"array<array<{_V}>>")
 
     def lookup(word: Column) -> Column:
         idx = (F.pmod(F.xxhash64(word), F.lit(n_buckets)) + 1).cast("int")
@@ -108,10 +119,8 @@ def _modifier_lookups(modifiers: DataFrame) -> tuple[Column, Column]:
             boost.setdefault(term, repr(float(r["weight"])))
         elif r["kind"] == "negator":
             negators.append(term)
-    boost_map = F.map_from_arrays(
-        F.lit(list(boost)).cast("array<string>"), F.lit(list(boost.values())).cast(f"array<{_V}>")
-    )
-    neg_arr = F.lit(sorted(set(negators))).cast("array<string>")
+    boost_map = json_literal({k: float(v) for k, v in boost.items()}, f"map<string,{_V}>")
+    neg_arr = json_literal(sorted(set(negators)), "array<string>")
     return boost_map, neg_arr
 
 
@@ -132,9 +141,13 @@ def with_sentiment_score(
     boost_map, neg_arr = _modifier_lookups(modifiers)
     w, lw, mx, fb = "_sc_words", "_sc_lower", "_sc_mixed", "_sc_but"
     df = df.withColumn(w, words(F.col(text_col)))
-    df = df.withColumn(lw, F.transform(F.col(w), lambda x: F.lower(x)))
     # Row-level facts, computed once per text rather than once per word.
-    df = df.withColumn(mx, F.exists(F.col(w), lambda x: x.rlike("\\p{L}") & (x != F.upper(x))))
+    df = df.withColumns(
+        {
+            lw: F.transform(F.col(w), lambda x: F.lower(x)),
+            mx: F.exists(F.col(w), lambda x: x.rlike("\\p{L}") & (x != F.upper(x))),
+        }
+    )
     df = df.withColumn(fb, F.array_position(F.col(lw), "but"))
     mixed = F.col(mx)
 
@@ -180,14 +193,13 @@ def with_sentiment_score(
     tot, emph = "_sc_total", "_sc_emph"
     text = F.col(text_col)
     bangs = F.least(F.length(text) - F.length(F.replace(text, F.lit("!"), F.lit(""))), F.lit(MAX_EXCLAMATIONS))
-    df = df.withColumn(tot, total).withColumn(
-        "_sc_bump", F.lit(EXCLAMATION_INCREMENT).cast(_V) * bangs
-    )
+    df = df.withColumns({tot: total, "_sc_bump": F.lit(EXCLAMATION_INCREMENT).cast(_V) * bangs})
     t, bump = F.col(tot), F.col("_sc_bump")
     df = df.withColumn(emph, F.when(t > 0, t + bump).when(t < 0, t - bump).otherwise(t).cast("double"))
     s = F.col(emph)
-    score = F.round(s / F.sqrt(s * s + F.lit(float(NORMALIZATION_ALPHA))), 4)
-    return df.withColumn(out, F.coalesce(score, F.lit(0.0))).drop(w, lw, mx, fb, tot, emph, "_sc_bump")
+    score = F.coalesce(F.round(s / F.sqrt(s * s + F.lit(float(NORMALIZATION_ALPHA))), 4), F.lit(0.0))
+    keep = [F.col(c) for c in df.columns if c not in (w, lw, mx, fb, tot, emph, "_sc_bump")]
+    return df.select(*keep, score.alias(out))
 
 
 def sentiment_label(score: Column) -> Column:

@@ -7,6 +7,7 @@ inside the JVM with no Python per row.
 
 from __future__ import annotations
 
+import json
 import unicodedata
 from functools import lru_cache
 
@@ -81,7 +82,7 @@ def ascii_fold(col: Column) -> Column:
     single, multi = fold_tables()
     src = "".join(single)
     dst = "".join(single[c] for c in src)
-    multi_map = F.map_from_arrays(F.lit(list(multi)), F.lit(list(multi.values())))
+    multi_map = F.from_json(F.lit(json.dumps(multi)), "map<string,string>")
     multi_class = _char_class(multi)
     # Characters that expand to several letters are rare: a cheap translate
     # finds the texts that hold one, and only those are cut around such

@@ -29,7 +29,7 @@ MAX_ITERATIONS = 35
 TERMS_PER_TOPIC = 10
 TOPIC_CONCENTRATION = 1.1
 SEED = 20240319
-PARALLEL_FITS = 4
+PARALLEL_FITS = 8
 
 # Headings of the text report, per label.
 LABEL_NAMES = {"pos": "POSITIVE", "neu": "NEUTRAL", "neg": "NEGATIVE"}
