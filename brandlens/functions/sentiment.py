@@ -19,13 +19,14 @@ score is ``s / sqrt(s*s + 15)`` rounded half away from zero to four decimals.
 
 Scoring is row-local: the lexicon is a size-checked, hashed literal and every step
 is a higher-order array function, so it needs no shuffle and runs unchanged on
-a stream.  Sums are exact decimals, so no summation order can move a score
-across a label threshold.
+a stream.  Sums are exact fixed-point integers, so no summation order can move
+a score across a label threshold.
 """
 
 from __future__ import annotations
 
 import json
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,12 +51,21 @@ POS_THRESHOLD = 0.25
 MAX_LEXICON_TERMS = 200_000
 MAX_MODIFIERS = 10_000
 
-_V = "decimal(24,10)"
-_SUM = "decimal(34,10)"
+# Valences are summed as integers in units of 1e-10: every rule constant has
+# few decimals, so all intermediate values are exact and no summation order
+# can move a score across a label threshold.
+_SCALE = 10**10
+_V = "bigint"
 
 
 def _dec(x: str) -> Column:
-    return F.lit(x).cast(_V)
+    return F.lit(int(Decimal(x) * _SCALE))
+
+
+def _times(v: Column, factor: str) -> Column:
+    """``v * factor`` for a decimal factor, exact for values on the fixed-point grid."""
+    num, den = Decimal(factor).as_integer_ratio()
+    return (v * num / den).cast(_V)
 
 
 def _sign(v: Column) -> Column:
@@ -87,12 +97,12 @@ def _lexicon_lookup(lexicon: DataFrame):
     for r in rows:
         if r["term"] is not None and r["valence"] is not None and r["term"] not in seen:
             seen.add(r["term"])
-            entries.append((r["term"], float(r["valence"]), r["h"]))
+            entries.append((r["term"], int(round(float(r["valence"]) * _SCALE)), r["h"]))
     n_buckets = 16
     while n_buckets < 2 * len(entries):
         n_buckets *= 2
     terms: list[list[str]] = [[] for _ in range(n_buckets)]
-    values: list[list[float]] = [[] for _ in range(n_buckets)]
+    values: list[list[int]] = [[] for _ in range(n_buckets)]
     for term, valence, h in entries:
         terms[h % n_buckets].append(term)
         values[h % n_buckets].append(valence)
@@ -119,7 +129,7 @@ def _modifier_lookups(modifiers: DataFrame) -> tuple[Column, Column]:
             boost.setdefault(term, repr(float(r["weight"])))
         elif r["kind"] == "negator":
             negators.append(term)
-    boost_map = json_literal({k: float(v) for k, v in boost.items()}, f"map<string,{_V}>")
+    boost_map = json_literal({k: int(round(float(v) * _SCALE)) for k, v in boost.items()}, f"map<string,{_V}>")
     neg_arr = json_literal(sorted(set(negators)), "array<string>")
     return boost_map, neg_arr
 
@@ -154,15 +164,15 @@ def with_sentiment_score(
     def caps(v: Column, i: Column) -> Column:
         raw = F.get(F.col(w), i)
         shout = raw.rlike("\\p{L}") & (raw == F.upper(raw)) & mixed
-        return F.when(shout, (v + _sign(v) * _dec(CAPS_INCREMENT)).cast(_V)).otherwise(v)
+        return F.when(shout, v + _sign(v) * _dec(CAPS_INCREMENT)).otherwise(v)
 
     # Each step is its own array pass, so no value is looked up twice.
     values = F.transform(F.col(lw), valence)
     values = F.transform(values, caps)
     def booster_at(d: int, scale: str):
         def boosted(v: Column, i: Column) -> Column:
-            b = F.coalesce(F.try_element_at(boost_map, F.get(F.col(lw), i - d)), _dec("0"))
-            return (v + _sign(v) * b * _dec(scale)).cast(_V)
+            b = F.coalesce(F.try_element_at(boost_map, F.get(F.col(lw), i - d)), F.lit(0).cast(_V))
+            return v + _sign(v) * _times(b, scale)
 
         return boosted
 
@@ -173,29 +183,25 @@ def with_sentiment_score(
         negated = F.lit(False)
         for d in (1, 2, 3):
             negated = negated | F.coalesce(F.array_contains(neg_arr, F.get(F.col(lw), i - d)), F.lit(False))
-        return F.when(negated, (v * _dec(NEGATION_FACTOR)).cast(_V)).otherwise(v)
+        return F.when(negated, _times(v, NEGATION_FACTOR)).otherwise(v)
 
     def contrast(v: Column, i: Column) -> Column:
         first_but, pos = F.col(fb), i + 1
         return (
             F.when(first_but == 0, v)
-            .when(pos < first_but, (v * _dec(BUT_BEFORE)).cast(_V))
-            .when(pos > first_but, (v * _dec(BUT_AFTER)).cast(_V))
+            .when(pos < first_but, _times(v, BUT_BEFORE))
+            .when(pos > first_but, _times(v, BUT_AFTER))
             .otherwise(v)
         )
 
     values = F.transform(F.transform(values, negation), contrast)
-    total = F.aggregate(
-        values,
-        F.lit(0).cast(_SUM),
-        lambda acc, x: (acc + F.coalesce(x, F.lit(0).cast(_V))).cast(_SUM),
-    )
+    total = F.aggregate(values, F.lit(0).cast(_V), lambda acc, x: acc + F.coalesce(x, F.lit(0).cast(_V)))
     tot, emph = "_sc_total", "_sc_emph"
     text = F.col(text_col)
     bangs = F.least(F.length(text) - F.length(F.replace(text, F.lit("!"), F.lit(""))), F.lit(MAX_EXCLAMATIONS))
-    df = df.withColumns({tot: total, "_sc_bump": F.lit(EXCLAMATION_INCREMENT).cast(_V) * bangs})
+    df = df.withColumns({tot: total, "_sc_bump": _dec(EXCLAMATION_INCREMENT) * bangs})
     t, bump = F.col(tot), F.col("_sc_bump")
-    df = df.withColumn(emph, F.when(t > 0, t + bump).when(t < 0, t - bump).otherwise(t).cast("double"))
+    df = df.withColumn(emph, F.when(t > 0, t + bump).when(t < 0, t - bump).otherwise(t).cast("double") / _SCALE)
     s = F.col(emph)
     score = F.coalesce(F.round(s / F.sqrt(s * s + F.lit(float(NORMALIZATION_ALPHA))), 4), F.lit(0.0))
     keep = [F.col(c) for c in df.columns if c not in (w, lw, mx, fb, tot, emph, "_sc_bump")]

@@ -29,7 +29,9 @@ MAX_ITERATIONS = 35
 TERMS_PER_TOPIC = 10
 TOPIC_CONCENTRATION = 1.1
 SEED = 20240319
-PARALLEL_FITS = 8
+PARALLEL_FITS = 16
+# Documents per partition of one group's fit.
+DOCS_PER_PARTITION = 20_000
 
 # Headings of the text report, per label.
 LABEL_NAMES = {"pos": "POSITIVE", "neu": "NEUTRAL", "neg": "NEGATIVE"}
@@ -69,10 +71,21 @@ def pooled_vectors(vocab_index: DataFrame) -> DataFrame:
 
 
 def _fit_one(
-    docs: DataFrame, key: tuple[str, str], vocab: list[str], k: int, max_iter: int, seed: int, vectorized: bool
+    docs: DataFrame,
+    key: tuple[str, str],
+    vocab: list[str],
+    k: int,
+    max_iter: int,
+    seed: int,
+    vectorized: bool,
+    n_docs: int | None = None,
 ) -> GroupModel:
     brand, sentiment = key
     docs = docs.filter((F.col("brand") == brand) & (F.col("sentiment") == sentiment))
+    if n_docs is not None:
+        # Each EM iteration runs a few stages over the group's documents; a
+        # small group in many partitions pays task overhead on every one.
+        docs = docs.coalesce(max(1, -(-n_docs // DOCS_PER_PARTITION)))
     if not vectorized:
         docs = group_vectors(docs, vocab)
     # Documents without a vocabulary token carry no information for the fit.
@@ -121,11 +134,11 @@ def fit_group_models(
     vocabs = group_vocabularies(vocab_index)
     docs = pooled_vectors(vocab_index) if pooled else tokens
     cached = docs.persist()
-    cached.count()
+    sizes = {(r["brand"], r["sentiment"]): r["n"] for r in cached.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("n")).collect()}
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
             futures = [
-                pool.submit(_fit_one, cached, key, vocab, k, max_iter, seed, pooled)
+                pool.submit(_fit_one, cached, key, vocab, k, max_iter, seed, pooled, sizes.get(key))
                 for key, vocab in sorted(vocabs.items())
             ]
             return [f.result() for f in futures]
@@ -134,30 +147,23 @@ def fit_group_models(
 
 
 def topic_distributions(spark: SparkSession, models: list[GroupModel]) -> DataFrame:
-    """Every term's probability in every topic of every model: ``(brand, sentiment, topic, term_id, term, weight)``."""
-    frames = []
+    """Every term's probability in every topic of every model: ``(brand, sentiment, topic, term_id, term, weight)``.
+
+    Read from each fitted model's topic matrix (vocabulary x topics, already
+    held by the model), normalised per topic as the model's own topic
+    description does.
+    """
+    rows = []
     for gm in models:
-        described = gm.model.describeTopics(maxTermsPerTopic=len(gm.vocab))
-        vocab_df = spark.createDataFrame(list(enumerate(gm.vocab)), "term_id int, term string")
-        rows = described.select(
-            F.col("topic").cast("int").alias("topic"),
-            F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("_p", "_tw"),
-        ).select(
-            F.lit(gm.brand).alias("brand"),
-            F.lit(gm.sentiment).alias("sentiment"),
-            "topic",
-            F.col("_tw.termIndices").cast("int").alias("term_id"),
-            F.col("_tw.termWeights").alias("weight"),
-        )
-        frames.append(rows.join(vocab_df, "term_id"))
-    if not frames:
-        return spark.createDataFrame(
-            [], "brand string, sentiment string, topic int, term_id int, term string, weight double"
-        )
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.select(*GROUP, "topic", "term_id", "term", "weight")
+        matrix = gm.model.topicsMatrix().toArray()
+        for topic in range(matrix.shape[1]):
+            column = matrix[:, topic]
+            total = float(column.sum())
+            for term_id, term in enumerate(gm.vocab):
+                rows.append((gm.brand, gm.sentiment, topic, term_id, term, float(column[term_id]) / total))
+    return spark.createDataFrame(
+        rows, "brand string, sentiment string, topic int, term_id int, term string, weight double"
+    )
 
 
 def top_terms(distributions: DataFrame, n: int = TERMS_PER_TOPIC) -> DataFrame:
