@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from brandlens.session import work_dir
+
 
 def row_number_within(
     df: DataFrame,
@@ -29,10 +31,14 @@ def row_number_within(
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) for c in group_cols]
+    work_dir(spark)
     ranged = df.repartitionByRange(n, *keys, *order).withColumn("_rn_part", F.spark_partition_id())
     local_w = Window.partitionBy("_rn_part", *group_cols).orderBy(*order)
-    local = ranged.withColumn("_rn_local", F.row_number().over(local_w))
-    sizes = ranged.groupBy("_rn_part", *group_cols).agg(F.count(F.lit(1)).alias("_rn_size"))
+    # The range boundaries come from a sample; checkpointing the numbered rows
+    # fixes one set of boundaries for both the offsets and the final join, even
+    # if a stage has to be recomputed after losing an executor.
+    local = ranged.withColumn("_rn_local", F.row_number().over(local_w)).checkpoint(eager=True)
+    sizes = local.groupBy("_rn_part", *group_cols).agg(F.count(F.lit(1)).alias("_rn_size"))
     before = Window.partitionBy(*group_cols).orderBy("_rn_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_rn_offset", F.coalesce(F.sum("_rn_size").over(before), F.lit(0))).drop(
         "_rn_size"
