@@ -107,3 +107,74 @@ def posts_merge_job(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_dir(spark, "posts_merged")
     merged.write.partitionBy("created_date").parquet(out)
     return read_posts_table(spark, out).select(*POST_COLUMNS)
+
+
+# DuckDB reference SQL over views named after the tables.  DuckDB's own JSON
+# parser and time parser check the same validation rules independently.
+
+_CHECKED_FEED = r"""
+WITH r AS (SELECT DISTINCT kafka_partition, kafka_offset, kafka_ts, value FROM feed_messages),
+p AS (SELECT *, CASE WHEN json_valid(value) THEN CAST(value AS JSON) END AS j FROM r),
+c AS (
+  SELECT *,
+    coalesce(j IS NULL OR json_type(j) <> 'OBJECT', true) AS malformed,
+    coalesce(json_type(j, '$.id_str'), 'NULL') = 'NULL' OR coalesce(json_type(j, '$.created_at'), 'NULL') = 'NULL'
+      OR coalesce(json_type(j, '$.text'), 'NULL') = 'NULL' OR coalesce(json_type(j, '$.user'), 'NULL') = 'NULL'
+      AS missing,
+    json_extract_string(j, '$.id_str') AS id_str,
+    json_extract_string(j, '$.created_at') AS created_raw
+  FROM p),
+v AS (
+  SELECT *, CASE WHEN malformed THEN 'malformed' WHEN missing THEN 'missing_field'
+    WHEN NOT regexp_full_match(id_str, '[0-9]{1,19}') OR try_cast(id_str AS BIGINT) IS NULL THEN 'bad_id'
+    WHEN NOT regexp_full_match(created_raw, '(Mon|Tue|Wed|Thu|Fri|Sat|Sun) (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}')
+         OR try_strptime(created_raw, '%a %b %d %H:%M:%S %z %Y') IS NULL THEN 'bad_time'
+    WHEN json_type(j, '$.text') <> 'VARCHAR' OR json_type(j, '$.user') <> 'OBJECT' THEN 'bad_type' END AS reason
+  FROM c)
+"""
+
+PARSE_FEED_SQL = _CHECKED_FEED + r"""
+SELECT kafka_partition, kafka_offset, CAST(id_str AS BIGINT) AS id,
+  strptime(created_raw, '%a %b %d %H:%M:%S %z %Y') AS created_at,
+  CAST(strptime(substr(created_raw, 5, 6) || ' ' || right(created_raw, 4), '%b %d %Y') AS DATE) AS created_date,
+  json_extract_string(j, '$.text') AS text,
+  json_extract_string(j, '$.quoted_status.text') AS quoted_text,
+  try_cast(json_extract_string(j, '$.user.id') AS BIGINT) AS user_id,
+  CASE WHEN json_type(j, '$.user.location') IS NULL THEN 'None'
+       WHEN json_type(j, '$.user.location') = 'NULL' THEN NULL
+       ELSE json_extract_string(j, '$.user.location') END AS user_location,
+  json_extract_string(j, '$.lang') AS lang,
+  coalesce(try_cast(json_extract_string(j, '$.retweet_count') AS BIGINT), 0) AS retweet_count,
+  coalesce(try_cast(json_extract_string(j, '$.favorite_count') AS BIGINT), 0) AS fav_count
+FROM v WHERE reason IS NULL
+"""
+
+FEED_QUARANTINE_SQL = _CHECKED_FEED + """
+SELECT kafka_partition, kafka_offset, kafka_ts, value, reason FROM v WHERE reason IS NOT NULL
+"""
+
+TAG_BRAND_SQL = f"""
+WITH s AS ({PARSE_FEED_SQL}),
+t AS (
+  SELECT kafka_partition, kafka_offset, id,
+    (SELECT b.brand FROM tracked_brands b WHERE contains(s.text, b.brand) ORDER BY b.list_order LIMIT 1) AS own,
+    (SELECT b.brand FROM tracked_brands b WHERE contains(s.quoted_text, b.brand) ORDER BY b.list_order LIMIT 1)
+      AS quoted
+  FROM s)
+SELECT kafka_partition, kafka_offset, id, coalesce(own, quoted) AS brand,
+  CASE WHEN own IS NOT NULL THEN false WHEN quoted IS NOT NULL THEN true END AS via_quote
+FROM t
+"""
+
+FEED_DATES_SQL = """
+WITH r AS (SELECT DISTINCT kafka_partition, kafka_offset, value FROM feed_messages),
+p AS (SELECT *, CASE WHEN json_valid(value) THEN CAST(value AS JSON) END AS j FROM r),
+s AS (SELECT kafka_partition, kafka_offset, json_extract_string(j, '$.created_at') AS raw FROM p
+      WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.created_at') = 'VARCHAR'),
+d AS (SELECT *, CASE WHEN regexp_full_match(raw, '(Mon|Tue|Wed|Thu|Fri|Sat|Sun) (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}')
+                      THEN try_strptime(raw, '%a %b %d %H:%M:%S %z %Y') END AS created_at FROM s)
+SELECT kafka_partition, kafka_offset, raw, created_at,
+  CASE WHEN created_at IS NOT NULL
+       THEN CAST(strptime(substr(raw, 5, 6) || ' ' || right(raw, 4), '%b %d %Y') AS DATE) END AS created_date
+FROM d
+"""

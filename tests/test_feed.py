@@ -265,3 +265,18 @@ def test_ingest_one_row_per_id(spark, sf001):
     assert posts.filter(F.col("brand").isNull()).count() == 0
     labels = {r.sentiment for r in posts.select("sentiment").distinct().collect()}
     assert labels <= {"pos", "neu", "neg"}
+
+
+from tests.oracle import assert_same  # noqa: E402
+
+SQL_CASES = [
+    (jobs.parse_feed_job, jobs.PARSE_FEED_SQL),
+    (jobs.feed_quarantine_job, jobs.FEED_QUARANTINE_SQL),
+    (jobs.tag_brand_job, jobs.TAG_BRAND_SQL),
+    (jobs.feed_dates_job, jobs.FEED_DATES_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
+def test_feed_job_matches_sql(spark, sf001, job, sql):
+    assert_same(job(spark, sf001), sf001, sql)
