@@ -130,12 +130,28 @@ def parse_statuses(feed: DataFrame) -> DataFrame:
 
 def quarantine(feed: DataFrame) -> DataFrame:
     """Rejected records with their reason, one row per distinct (kafka_partition, kafka_offset)."""
-    rejected = validate_feed(feed).filter(F.col("reason").isNotNull())
+    return rejected_records(validate_feed(feed))
+
+
+def rejected_records(checked: DataFrame) -> DataFrame:
+    """The quarantine rows of already validated records (the output of :func:`validate_feed`)."""
+    rejected = checked.filter(F.col("reason").isNotNull())
     return rejected.select("kafka_partition", "kafka_offset", "kafka_ts", "value", "reason").dropDuplicates(
         RECORD_KEY
     )
 
 
+def checked_once(feed: DataFrame) -> DataFrame:
+    """Validate the feed for several outputs at once, keeping the raw value only for rejected records.
+
+    Persisted, so the JSON is parsed once for both the posts and the
+    quarantine; valid records keep their parsed columns, not their message.
+    """
+    checked = validate_feed(feed)
+    checked = checked.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+    return checked.persist()
+
+
 def timestamp_readings(feed: DataFrame) -> DataFrame:
     """Every JSON-object record with a string ``created_at``: the raw text, its instant and local date."""
     j = F.from_json("value", "created_at variant, _corrupt string", {"columnNameOfCorruptRecord": "_corrupt"})

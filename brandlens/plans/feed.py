@@ -96,8 +96,15 @@ def ingest_feed_job(spark: SparkSession, folder: str) -> DataFrame:
     """
     base = fresh_dir(spark, "ingest")
     posts_path, quarantine_path = os.path.join(base, "posts"), os.path.join(base, "quarantine")
-    append_posts(classified_feed(spark, folder), posts_path)
-    feed_ops.quarantine(_feed(spark, folder)).write.mode("overwrite").parquet(quarantine_path)
+    brands = brand_list(table(spark, folder, "tracked_brands"))
+    checked = feed_ops.checked_once(_feed(spark, folder))
+    try:
+        valid = checked.filter(F.col("reason").isNull())
+        posts = classify(valid, brands, table(spark, folder, "lexicon"), table(spark, folder, "modifiers"))
+        append_posts(posts, posts_path)
+        feed_ops.rejected_records(checked).write.mode("overwrite").parquet(quarantine_path)
+    finally:
+        checked.unpersist()
     return read_posts_table(spark, posts_path)
 
 

@@ -33,9 +33,9 @@ from brandlens.sources.tables import append_posts, path_exists
 TRIGGER_INTERVAL = "1 second"
 
 
-def _append_quarantine(batch: DataFrame, path: str) -> None:
-    rejected = feed_ops.quarantine(batch)
-    spark = batch.sparkSession
+def _append_quarantine(checked: DataFrame, path: str) -> None:
+    rejected = feed_ops.rejected_records(checked)
+    spark = checked.sparkSession
     if path_exists(spark, path):
         stored = spark.read.parquet(path).select(*feed_ops.RECORD_KEY)
         rejected = rejected.join(stored, feed_ops.RECORD_KEY, "left_anti")
@@ -50,13 +50,13 @@ def ingest_batch(
     def process(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        batch = batch.persist()
+        checked = feed_ops.checked_once(batch)
         try:
-            valid = feed_ops.validate_feed(batch).filter(F.col("reason").isNull())
+            valid = checked.filter(F.col("reason").isNull())
             append_posts(classify(valid, brands, lexicon, modifiers), posts_path)
-            _append_quarantine(batch, quarantine_path)
+            _append_quarantine(checked, quarantine_path)
         finally:
-            batch.unpersist()
+            checked.unpersist()
 
     return process
 
