@@ -39,6 +39,22 @@ def cluster_stats(members: DataFrame) -> DataFrame:
     )
 
 
+def topic_trend(members: DataFrame, posts: DataFrame) -> DataFrame:
+    """Daily volume of each topic cluster: posts, distinct users and mean score per creation date.
+
+    Members take the creation date of their post (the earliest if stored
+    copies differ); members whose post is no longer stored have no date and
+    are left out.  Both sides are aggregated on the post id before the join.
+    """
+    dates = posts.groupBy("id").agg(F.min("created_date").alias("created_date"))
+    rows = cluster_rows(members).join(dates, members["tweet_id"] == dates["id"])
+    return rows.groupBy(*CLUSTER, "created_date").agg(
+        F.count(F.lit(1)).alias("n_posts"),
+        F.count_distinct("user_id").alias("n_users"),
+        F.avg("sentiment_score").alias("avg_score"),
+    )
+
+
 def approx_cluster_users(members: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Per cluster: exact row count and a HyperLogLog++ estimate of distinct users."""
     return cluster_rows(members).groupBy(*CLUSTER).agg(

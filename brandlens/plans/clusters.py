@@ -26,6 +26,20 @@ FROM {_MEMBERS} m GROUP BY brand, sentiment, topic
 """
 
 
+def topic_trend_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily posts, users and mean score per topic cluster."""
+    return clusters.topic_trend(table(spark, folder, "cluster_members"), table(spark, folder, "posts"))
+
+
+TOPIC_TREND_SQL = f"""
+SELECT m.brand, m.sentiment, m.topic, d.created_date, count(*) AS n_posts,
+  count(DISTINCT m.user_id) AS n_users, avg(m.sentiment_score) AS avg_score
+FROM {_MEMBERS} m
+JOIN (SELECT id, min(created_date) AS created_date FROM posts GROUP BY id) d ON d.id = m.tweet_id
+GROUP BY m.brand, m.sentiment, m.topic, d.created_date
+"""
+
+
 def approx_cluster_users_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic cluster: posts and an estimate of distinct users."""
     return clusters.approx_cluster_users(table(spark, folder, "cluster_members"))
