@@ -76,4 +76,4 @@ def stream_cluster_posts_job(spark: SparkSession, folder: str) -> DataFrame:
             feed, brands, lexicon, modifiers, models, members_path, os.path.join(base, "checkpoint")
         )
     )
-    return spark.read.parquet(members_path)
+    return spark.read.parquet(members_path).select("id", "brand", "sentiment", "topic")

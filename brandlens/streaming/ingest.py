@@ -126,8 +126,10 @@ def start_cluster_assignment(
 ) -> StreamingQuery:
     """Start placing each newly ingested post into a topic of its group's model.
 
-    Appends ``(id, brand, sentiment, topic)`` to the member table; ids already
-    there are skipped, so replays add no duplicates.
+    Appends ``(id, brand, sentiment, topic)`` to the member table, partitioned
+    by the post's ``created_date``; ids already there are skipped, so replays
+    add no duplicates.  A redelivered status keeps its creation date, so the
+    check only reads the date partitions the batch touches.
     """
     lexicon, modifiers = lexicon.persist(), modifiers.persist()
 
@@ -136,15 +138,21 @@ def start_cluster_assignment(
             return
         spark = batch.sparkSession
         valid = feed_ops.validate_feed(batch).filter(F.col("reason").isNull())
-        posts = classify(valid, brands, lexicon, modifiers)
-        if path_exists(spark, members_path):
-            posts = posts.join(spark.read.parquet(members_path).select("id"), "id", "left_anti")
-        tokens = posts.select("brand", "sentiment", "id", topic_tokens(F.col("text")).alias("tokens")).persist()
+        posts = classify(valid, brands, lexicon, modifiers).persist()
         try:
-            placed = assign_topics(tokens, models).select("id", "brand", "sentiment", "topic")
-            placed.write.mode("append").parquet(members_path)
-        finally:
+            if path_exists(spark, members_path):
+                dates = [r[0] for r in posts.select("created_date").distinct().collect()]
+                stored = spark.read.parquet(members_path).filter(F.col("created_date").isin(dates))
+                posts = posts.join(stored.select("created_date", "id"), ["created_date", "id"], "left_anti")
+            tokens = posts.select(
+                "brand", "sentiment", "id", "created_date", topic_tokens(F.col("text")).alias("tokens")
+            ).persist()
+            placed = assign_topics(tokens, models).join(tokens.select("id", "created_date"), "id")
+            placed = placed.select("id", "brand", "sentiment", "topic", "created_date")
+            placed.write.mode("append").partitionBy("created_date").parquet(members_path)
             tokens.unpersist()
+        finally:
+            posts.unpersist()
 
     return (
         feed.writeStream.foreachBatch(process)

@@ -99,3 +99,15 @@ def test_running_counts_match_batch(spark, sf001):
         for r in classified_feed(spark, folder).groupBy("brand", "sentiment").count().collect()
     }
     assert got == want
+
+
+def test_stream_cluster_placement(spark, sf001):
+    from brandlens.plans.streams import stream_cluster_posts_job
+
+    placed = stream_cluster_posts_job(spark, sf001)
+    batch = classified_feed(spark, sf001)
+    rows = placed.collect()
+    assert len(rows) == len({r.id for r in rows}) > 0
+    assert {r.topic for r in rows} <= {0, 1, 2, None}
+    by_id = {r.id: (r.brand, r.sentiment) for r in batch.collect()}
+    assert all(by_id[r.id] == (r.brand, r.sentiment) for r in rows)
