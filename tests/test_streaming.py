@@ -111,3 +111,5 @@ def test_stream_cluster_placement(spark, sf001):
     assert {r.topic for r in rows} <= {0, 1, 2, None}
     by_id = {r.id: (r.brand, r.sentiment) for r in batch.collect()}
     assert all(by_id[r.id] == (r.brand, r.sentiment) for r in rows)
+    groups = {(r.brand, r.sentiment) for r in rows}
+    assert {r.id for r in rows} == {i for i, g in by_id.items() if g in groups}
