@@ -81,6 +81,27 @@ def track_and_publish_job(spark: SparkSession, folder: str) -> DataFrame:
     return records
 
 
+def mention_sources_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per brand and creation date: statuses tagged from their own text and from the quoted text.
+
+    One count per status id (its first delivery), so redeliveries count once.
+    Shows how much of a brand's volume comes only through quotes.
+    """
+    brands = brand_list(table(spark, folder, "tracked_brands"))
+    valid = feed_ops.validate_feed(_feed(spark, folder)).filter(F.col("reason").isNull())
+    tagged = feed_ops.tag_brands(valid, brands).filter(F.col("brand").isNotNull())
+    key = F.struct("kafka_ts", "kafka_partition", "kafka_offset")
+    first = tagged.groupBy("id").agg(F.min_by(F.struct("brand", "created_date", "via_quote"), key).alias("_f"))
+    return (
+        first.select("_f.*")
+        .groupBy("brand", "created_date")
+        .agg(
+            F.count_if(~F.col("via_quote")).cast("long").alias("n_own_text"),
+            F.count_if(F.col("via_quote")).cast("long").alias("n_quoted"),
+        )
+    )
+
+
 def classified_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The feed's valid, branded statuses as post rows, one per status id."""
     brands = brand_list(table(spark, folder, "tracked_brands"))
@@ -185,3 +206,17 @@ SELECT kafka_partition, kafka_offset, raw, created_at,
        THEN CAST(strptime(substr(raw, 5, 6) || ' ' || right(raw, 4), '%b %d %Y') AS DATE) END AS created_date
 FROM d
 """
+
+MENTION_SOURCES_SQL = f"""
+WITH t AS ({TAG_BRAND_SQL}),
+s AS ({PARSE_FEED_SQL}),
+k AS (SELECT DISTINCT kafka_partition, kafka_offset, kafka_ts FROM feed_messages),
+f AS (
+  SELECT t.id, arg_min(struct_pack(brand := t.brand, created_date := s.created_date, via_quote := t.via_quote),
+                       struct_pack(ts := k.kafka_ts, p := t.kafka_partition, o := t.kafka_offset)) AS x
+  FROM t JOIN s USING (kafka_partition, kafka_offset) JOIN k USING (kafka_partition, kafka_offset)
+  WHERE t.brand IS NOT NULL GROUP BY t.id)
+SELECT x.brand AS brand, x.created_date AS created_date,
+  count(*) FILTER (WHERE NOT x.via_quote) AS n_own_text, count(*) FILTER (WHERE x.via_quote) AS n_quoted
+FROM f GROUP BY 1, 2
+"""

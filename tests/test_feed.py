@@ -273,6 +273,7 @@ SQL_CASES = [
     (jobs.feed_quarantine_job, jobs.FEED_QUARANTINE_SQL),
     (jobs.tag_brand_job, jobs.TAG_BRAND_SQL),
     (jobs.feed_dates_job, jobs.FEED_DATES_SQL),
+    (jobs.mention_sources_job, jobs.MENTION_SOURCES_SQL),
 ]
 
 
