@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brandlens.llm import decontaminate, language_model, line_runs, mixing, quality, token_shards
+from brandlens.llm import (
+    decontaminate,
+    html_text,
+    jaccard_join,
+    language_model,
+    line_runs,
+    mixing,
+    quality,
+    surrogates,
+    token_shards,
+    toxicity,
+)
 from brandlens.session import fresh_dir
 
 
@@ -63,3 +74,29 @@ def text_scores_job(spark: SparkSession, folder: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def page_text_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the main text of every page."""
+    pages = html_text.extract_text(spark.read.parquet(f"{folder}/pages.parquet"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a classifier trained on three quarters of the labels."""
+    docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    classifier = toxicity.train(docs, labels.where(~held_out))
+    scores = toxicity.score_documents(docs, classifier)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def similar_documents_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents that share at least three quarters of their five-word shingles."""
+    return jaccard_join.similar_documents(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def surrogates_job(spark: SparkSession, folder: str, key: str = "change me") -> DataFrame:
+    """Replace the personal data of every document by surrogates."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return surrogates.replace_personal_data(docs.select("doc_id", "text"), key)
