@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -164,7 +165,7 @@ def _count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """For each set of a bucket: signatures that other chunks' sets have too.  Other rows pass through."""
     chunks = defaultdict(list)
     for batch in batches:
-        plain = batch.filter(pa.compute.is_null(batch.column("bucket")))
+        plain = batch.filter(pc.is_null(batch.column("bucket")))
         if plain.num_rows:
             yield plain
         for i, (b, value) in enumerate(zip(batch.column("bucket").to_pylist(), batch.column("value").to_pylist())):
