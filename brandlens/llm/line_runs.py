@@ -138,4 +138,6 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, batches: int = 4) ->
     part = F.pmod(F.xxhash64("doc_id"), F.lit(batches))
     for i in range(batches):
         runs.add(count_lines(docs.where(part == i)))
-    return drop_lines(docs, runs.counts().where(F.col("n_docs") >= min_docs))
+    # Stored first: a join of two plain inputs is one that Spark can split where a line is very common.
+    runs.counts().where(F.col("n_docs") >= min_docs).write.parquet(f"{runs.folder}/shared")
+    return drop_lines(docs, docs.sparkSession.read.parquet(f"{runs.folder}/shared"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from brandlens.llm.line_runs import LINE, line_keys
 from brandlens.llm.text import SPACE_RUN, SPACES, let, row_key, with_column_names, words
+from brandlens.session import fresh_dir
 
 WINDOW = 8
 
@@ -89,6 +90,10 @@ def host_line_losses(docs: DataFrame, min_docs: int, min_share: float) -> DataFr
         .where(F.col("n_docs") > min_share * F.col("host_docs"))
         .select("host", *LINE)
     )
+    # Stored first: a join of two plain inputs is one that Spark can split where a line is very common.
+    folder = fresh_dir(docs.sparkSession, "host_lines")
+    common.write.parquet(folder)
+    common = docs.sparkSession.read.parquet(folder)
     return lines.join(common, ["host", *LINE]).groupBy("row_key").agg(F.sum("n").alias("lost_chars"))
 
 
