@@ -7,7 +7,7 @@ signatures that has a similar partner shares at least ``q - k`` of them with oth
 
 1. All signatures are counted.  A document that shares fewer with others than that has no partner and
    is left out; this also settles documents that merely hold a common passage.
-2. The documents left are compared with the most typical document behind each of their signatures.
+2. Each document left is compared with the most typical document that a few of its signatures lead to.
 3. Where a signature still joins documents of different groups, those are compared with each other.
 
 Every comparison counts the shingles of both sets, so links are exact.
@@ -30,6 +30,7 @@ from brandlens.session import fresh_dir
 WORDS = 5
 BUCKET_BYTES = 48 << 20  # of text, behind one bucket of signatures
 CHUNK = 2_000_000  # signatures that a task combines before it sends them
+FIRST_LOOK = 24  # signatures that the first search of a set uses
 SMALL = 64  # below this size each shingle is a part of its own
 
 
@@ -184,20 +185,31 @@ def _count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _candidates(percent: int, words: int):
-    """Sets with their shingles and signatures."""
+    """Sets with their shingles and the signatures to search by.
+
+    A pair has at least ``need`` signatures in common.  So in order of their value, it meets in the first
+    ``total - need + 1`` of each set; the other signatures are not searched.
+    """
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [shingles(t, words) for t in as_bytes(batch.column("text"))]
-        marks = [np.concatenate([m for m, _ in signatures(f, percent)]).view(np.int64) for f in found]
+        # Where an id is repeated, only the row that the set was taken from counts.
+        own = [set_key(f) & ~1 == k for f, k in zip(found, batch.column("set").to_pylist())]
+        batch, found = batch.filter(pa.array(own)), [f for f, right in zip(found, own) if right]
+        marks = [np.concatenate([np.sort(m)[: len(m) - need + 1] for m, need in signatures(f, percent)]) for f in found]
+        lists = [pa.array([x.view(np.int64) for x in c], pa.list_(pa.int64())) for c in (found, marks)]
         return pa.RecordBatch.from_arrays(
-            [batch.column("set"), batch.column("lonely"), pa.array([f.view(np.int64) for f in found], pa.list_(pa.int64())),
-             pa.array(marks, pa.list_(pa.int64()))],
-            ["set", "lonely", "shingles", "marks"],
+            [batch.column("set"), batch.column("lonely"), *lists], ["set", "lonely", "shingles", "marks"]
         )
 
     return run
 
 
+def small(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """``df``, a narrow stored table, to be broadcast if it has at most ``rows`` rows."""
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` of sets whose intersection is at least ``percent`` of their union."""
     left = sets.select(F.col("set").alias("a"), F.col("shingles").alias("_a"))
@@ -260,23 +272,30 @@ def similar_documents(docs: DataFrame, percent: int = 75, words: int = WORDS) ->
     left = tally.where("n >= need").groupBy(F.col("member").bitwiseAND(~1).alias("set")).agg(F.min(F.col("total") - F.col("n")).alias("lonely"))
     left.join(first, "set").write.parquet(f"{folder}/left")
 
-    chosen = docs.join(spark.read.parquet(f"{folder}/left"), "doc_id").select("set", "lonely", "text")
-    map_batches(chosen, _candidates(percent, words), "set long, lonely long, shingles array<long>, marks array<long>").dropDuplicates(
-        ["set"]
-    ).write.parquet(f"{folder}/sets")
+    chosen = docs.join(small(spark.read.parquet(f"{folder}/left")), "doc_id").select("set", "lonely", "text")
+    schema = "set long, lonely long, shingles array<long>, marks array<long>"
+    map_batches(chosen, _candidates(percent, words), schema).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
-    members = sets.select("set", "lonely", F.size("shingles").alias("size"), F.explode("marks").alias("mark"))
-    typical = members.groupBy("mark").agg(F.min(F.struct("lonely", "set")).alias("typical"), F.count("*").alias("n"))
-    pairs = members.join(typical.where("n > 1"), "mark").select(F.col("set").alias("a"), F.col("typical.set").alias("b"))
-    similar_pairs(pairs.where("a != b").distinct(), sets, percent).write.parquet(f"{folder}/near")
+    # First look: a few signatures lead each set to the most typical one behind them.
+    few = sets.select("set", "lonely", F.explode(F.slice("marks", 1, FIRST_LOOK)).alias("mark"))
+    typical = few.groupBy("mark").agg(F.min(F.struct("lonely", "set")).alias("typical"), F.count("*").alias("n"))
+    met = few.join(typical.where("n > 1"), "mark").select(F.col("set").alias("a"), F.col("typical.set").alias("b"))
+    best = met.where("a != b").groupBy("a", "b").count().groupBy("a").agg(F.max(F.struct("count", "b")).alias("best"))
+    similar_pairs(best.select("a", "best.b"), sets, percent).write.parquet(f"{folder}/near")
     near = spark.read.parquet(f"{folder}/near")
-    roots = components(near, f"{folder}/first")
-
-    rooted = members.join(roots.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
+    roots = components(near, f"{folder}/first").withColumnRenamed("node", "set")
+
+    # Full search: every signature that still joins sets of different groups.
+    group = F.coalesce("root", "set").alias("root")
+    sized = sets.select("set", "lonely", F.size("shingles").alias("size")).join(roots, "set", "left")
+    sized.select("set", "lonely", "size", group).write.parquet(f"{folder}/sized")
+    sized = small(spark.read.parquet(f"{folder}/sized"))
+    rooted = sets.select("set", F.explode("marks").alias("mark")).join(sized, "set")
     mixed = rooted.groupBy("mark").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    open_rows = rooted.join(mixed.select("mark"), "mark")
-    pairs = open_rows.alias("x").join(open_rows.alias("y"), "mark").where(_may_be_similar(percent))
+    rooted.join(mixed.select("mark"), "mark").write.parquet(f"{folder}/mixed")
+    mixed = spark.read.parquet(f"{folder}/mixed")
+    pairs = mixed.alias("x").join(mixed.alias("y"), "mark").where(_may_be_similar(percent))
     rest = similar_pairs(pairs.select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct(), sets, percent)
     rest.write.parquet(f"{folder}/rest")
     links = near.unionByName(spark.read.parquet(f"{folder}/rest"))
