@@ -185,10 +185,10 @@ def _count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _candidates(percent: int, words: int):
-    """Sets with their shingles and the signatures to search by.
+    """Sets with their shingles, and each band's signatures.
 
-    A pair has at least ``need`` signatures in common.  So in order of their value, it meets in the first
-    ``total - need + 1`` of each set; the other signatures are not searched.
+    A pair has at least ``need`` signatures in common.  So in any one order of all signatures it meets in
+    the first ``total - need + 1`` of each set, which is ``reach``; the others need no search.
     """
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -196,10 +196,13 @@ def _candidates(percent: int, words: int):
         # Where an id is repeated, only the row that the set was taken from counts.
         own = [set_key(f) & ~1 == k for f, k in zip(found, batch.column("set").to_pylist())]
         batch, found = batch.filter(pa.array(own)), [f for f, right in zip(found, own) if right]
-        marks = [np.concatenate([np.sort(m)[: len(m) - need + 1] for m, need in signatures(f, percent)]) for f in found]
-        lists = [pa.array([x.view(np.int64) for x in c], pa.list_(pa.int64())) for c in (found, marks)]
+        bands = [
+            [{"marks": np.sort(m).view(np.int64), "reach": len(m) - need + 1} for m, need in signatures(f, percent)] for f in found
+        ]
+        kind = pa.list_(pa.struct([("marks", pa.list_(pa.int64())), ("reach", pa.int64())]))
+        hashes = pa.array([f.view(np.int64) for f in found], pa.list_(pa.int64()))
         return pa.RecordBatch.from_arrays(
-            [batch.column("set"), batch.column("lonely"), *lists], ["set", "lonely", "shingles", "marks"]
+            [batch.column("set"), batch.column("lonely"), hashes, pa.array(bands, kind)], ["set", "lonely", "shingles", "bands"]
         )
 
     return run
@@ -273,12 +276,12 @@ def similar_documents(docs: DataFrame, percent: int = 75, words: int = WORDS) ->
     left.join(first, "set").write.parquet(f"{folder}/left")
 
     chosen = docs.join(small(spark.read.parquet(f"{folder}/left")), "doc_id").select("set", "lonely", "text")
-    schema = "set long, lonely long, shingles array<long>, marks array<long>"
+    schema = "set long, lonely long, shingles array<long>, bands array<struct<marks: array<long>, reach: long>>"
     map_batches(chosen, _candidates(percent, words), schema).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
     # First look: a few signatures lead each set to the most typical one behind them.
-    few = sets.select("set", "lonely", F.explode(F.slice("marks", 1, FIRST_LOOK)).alias("mark"))
+    few = sets.select("set", "lonely", F.explode(F.slice(F.col("bands")[0]["marks"], 1, FIRST_LOOK)).alias("mark"))
     typical = few.groupBy("mark").agg(F.min(F.struct("lonely", "set")).alias("typical"), F.count("*").alias("n"))
     met = few.join(typical.where("n > 1"), "mark").select(F.col("set").alias("a"), F.col("typical.set").alias("b"))
     best = met.where("a != b").groupBy("a", "b").count().groupBy("a").agg(F.max(F.struct("count", "b")).alias("best"))
@@ -291,7 +294,17 @@ def similar_documents(docs: DataFrame, percent: int = 75, words: int = WORDS) ->
     sized = sets.select("set", "lonely", F.size("shingles").alias("size")).join(roots, "set", "left")
     sized.select("set", "lonely", "size", group).write.parquet(f"{folder}/sized")
     sized = small(spark.read.parquet(f"{folder}/sized"))
-    rooted = sets.select("set", F.explode("marks").alias("mark")).join(sized, "set")
+    # Rare signatures come first.  Those that no other set has are the rarest: they use up reach, and a
+    # document that merely holds common passages has none left for these.
+    by_band = sets.select("set", F.posexplode("bands").alias("band", "x")).select("set", "band", "x.*")
+    marks = by_band.select("set", "band", F.explode("marks").alias("mark"))
+    often = marks.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1")
+    ranked = marks.join(often, "mark").groupBy("set", "band").agg(F.array_sort(F.collect_list(F.struct("n", "mark"))).alias("found"))
+    reach = by_band.select("set", "band", (F.col("reach") - F.size("marks")).alias("spare"))
+    open_marks = F.slice("found", F.lit(1), F.greatest(F.lit(0), F.col("spare") + F.size("found")).cast("int"))
+    searched = ranked.join(reach, ["set", "band"]).select("set", F.explode(F.transform(open_marks, lambda x: x["mark"])).alias("mark"))
+    searched.join(sized, "set").write.parquet(f"{folder}/searched")
+    rooted = spark.read.parquet(f"{folder}/searched")
     mixed = rooted.groupBy("mark").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     rooted.join(mixed.select("mark"), "mark").write.parquet(f"{folder}/mixed")
     mixed = spark.read.parquet(f"{folder}/mixed")
