@@ -129,4 +129,4 @@ def whole_word_pattern(keywords: list[str]) -> str:
     ``Applesauce`` does not.
     """
     alternatives = "|".join("\\Q" + k.replace("\\E", "\\E\\\\E\\Q") + "\\E" for k in keywords)
-    return f"(?i)(?<![\\p{{L}}\\p{{N}}])(?:{alternatives})(?![\\p{{L}}\\p{{N}}])"
+    return f"(?iu)(?<![\\p{{L}}\\p{{N}}])(?:{alternatives})(?![\\p{{L}}\\p{{N}}])"

@@ -37,6 +37,14 @@ PARSED_COLUMNS = [
 ]
 
 
+# Only what the JSON standard allows.
+JSON_OPTIONS = {
+    "columnNameOfCorruptRecord": "_corrupt",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+
+
 def _absent_or_null(v: Column) -> Column:
     return v.isNull() | F.is_variant_null(v)
 
@@ -52,10 +60,12 @@ def validate_feed(feed: DataFrame) -> DataFrame:
     callers remove copies.  The JSON is parsed once; values used by several
     checks are computed once in a first projection.
     """
-    j = F.from_json("value", STATUS_JSON_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
+    j = F.from_json("value", STATUS_JSON_SCHEMA, JSON_OPTIONS)
     df = feed.select("kafka_partition", "kafka_offset", "kafka_ts", "value", j.alias("j"))
     trimmed = F.expr("trim(BOTH ' \\t\\n\\r' FROM value)")
-    is_object = (F.left(trimmed, F.lit(1)) == "{") & (F.right(trimmed, F.lit(1)) == "}")
+    # Text after the object would else go unnoticed.
+    one_value = F.coalesce(F.json_array_length(F.concat(F.lit("["), F.col("value"), F.lit("]"))) == 1, F.lit(False))
+    is_object = (F.left(trimmed, F.lit(1)) == "{") & (F.right(trimmed, F.lit(1)) == "}") & one_value
     id_str = _as_string(F.col("j.id_str"))
     created_raw = _as_string(F.col("j.created_at"))
     location = F.try_variant_get(F.col("j.user"), "$.location", "variant")
@@ -154,14 +164,17 @@ def checked_once(feed: DataFrame) -> DataFrame:
 
 def timestamp_readings(feed: DataFrame) -> DataFrame:
     """Every JSON-object record with a string ``created_at``: the raw text, its instant and local date."""
-    j = F.from_json("value", "created_at variant, _corrupt string", {"columnNameOfCorruptRecord": "_corrupt"})
+    j = F.from_json("value", "created_at variant, _corrupt string", JSON_OPTIONS)
     df = feed.select("kafka_partition", "kafka_offset", "value", j.alias("j"))
     trimmed = F.expr("trim(BOTH ' \\t\\n\\r' FROM value)")
+    # Text after the object would else go unnoticed.
+    one_value = F.coalesce(F.json_array_length(F.concat(F.lit("["), F.col("value"), F.lit("]"))) == 1, F.lit(False))
     is_object = (
         F.col("value").isNotNull()
         & F.col("j._corrupt").isNull()
         & (F.left(trimmed, F.lit(1)) == "{")
         & (F.right(trimmed, F.lit(1)) == "}")
+        & one_value
     )
     is_string = F.schema_of_variant(F.col("j.created_at")) == "STRING"
     raw = _as_string(F.col("j.created_at"))

@@ -133,7 +133,8 @@ def fit_group_models(
     """
     vocabs = group_vocabularies(vocab_index)
     docs = pooled_vectors(vocab_index) if pooled else tokens
-    cached = docs.persist()
+    own_cache = not docs.is_cached
+    cached = docs.persist() if own_cache else docs
     sizes = {(r["brand"], r["sentiment"]): r["n"] for r in cached.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("n")).collect()}
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
@@ -143,7 +144,8 @@ def fit_group_models(
             ]
             return [f.result() for f in futures]
     finally:
-        cached.unpersist()
+        if own_cache:
+            cached.unpersist()
 
 
 def topic_distributions(spark: SparkSession, models: list[GroupModel]) -> DataFrame:

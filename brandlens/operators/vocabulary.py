@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brandlens.functions.text import topic_tokens
-from brandlens.operators.posts import LABELS, branded, distinct_posts, labelled
+from brandlens.operators.posts import LABELS, branded, labelled
 from brandlens.operators.ranking import row_number_within
 from brandlens.operators.reports import MIN_POSTS_FOR_TOPICS, eligible_brands
 
@@ -28,10 +28,22 @@ MAX_STOP_WORDS = 50
 MIN_TOKEN_LENGTH = 4
 
 
+def of_eligible_brands(rows: DataFrame, posts: DataFrame, min_posts: int = MIN_POSTS_FOR_TOPICS, inline: int = 10_000) -> DataFrame:
+    """The ``rows`` whose brand has at least ``min_posts`` distinct posts.
+
+    A list of at most ``inline`` brands becomes a filter, so that no row is shuffled by its brand, of which
+    there may be few; a longer one is joined.
+    """
+    eligible = eligible_brands(posts, min_posts).select("brand")
+    brands = [r.brand for r in eligible.limit(inline + 1).collect()]
+    if len(brands) > inline:
+        return rows.join(eligible, "brand", "left_semi")
+    return rows.filter(F.col("brand").isin(brands))
+
+
 def group_posts(posts: DataFrame, min_posts: int = MIN_POSTS_FOR_TOPICS) -> DataFrame:
     """One row per document: each distinct id of an eligible brand and label, with its smallest text."""
-    eligible = eligible_brands(posts, min_posts).select("brand")
-    docs = labelled(branded(distinct_posts(posts)), LABELS).join(eligible, "brand", "left_semi")
+    docs = of_eligible_brands(labelled(branded(posts), LABELS), posts, min_posts)
     return docs.groupBy("brand", "sentiment", "id").agg(F.min("text").alias("text"))
 
 

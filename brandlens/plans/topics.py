@@ -75,11 +75,11 @@ def cluster_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     run = TopicRun(spark, posts)
     assigned = tp.assign_topics(run.features.tokens, run.models)
     one_row = (
-        posts.groupBy("id")
+        posts.groupBy("id", *GROUP)
         .agg(F.min(F.struct("user_id", "retweet_count", "fav_count", "score")).alias("_p"))
-        .select("id", "_p.*")
+        .select("id", *GROUP, "_p.*")
     )
-    members = assigned.join(one_row, "id", "left").select(
+    members = assigned.join(one_row, ["id", *GROUP], "left").select(
         F.col("id").alias("tweet_id"),
         "user_id",
         *GROUP,

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from brandlens.operators import vocabulary as voc
 from brandlens.operators.posts import LABELS, distinct_posts
-from brandlens.operators.reports import eligible_brands
 from brandlens.operators.topics import report_lines
 from brandlens.session import fresh_dir
 from brandlens.sources.corpus import export_corpus, read_corpus_documents, read_corpus_lines
@@ -102,13 +101,8 @@ def topic_report_text_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _corpus_groups(posts: DataFrame) -> DataFrame:
-    eligible = eligible_brands(posts).select("brand")
-    return (
-        distinct_posts(posts)
-        .filter(F.col("sentiment").isin(LABELS))
-        .join(eligible, "brand", "left_semi")
-        .select("brand", "sentiment", "text")
-    )
+    kept = distinct_posts(posts).filter(F.col("sentiment").isin(LABELS))
+    return voc.of_eligible_brands(kept, posts).select("brand", "sentiment", "text")
 
 
 def corpus_export_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -280,3 +280,13 @@ SQL_CASES = [
 @pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
 def test_feed_job_matches_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
+
+
+def test_only_standard_json_is_valid(spark):
+    # Made-up records: one valid status, then the same as text that is not JSON.
+    good = '{"id_str":"1","created_at":"Tue Mar 19 06:29:57 +0000 2024","text":"a","user":{"id":1,"location":"x"}}'
+    values = [good, good.replace('"', "'"), good.replace(':1,', ":NaN,"), good + ' {"a":1}', good[:-1] + "} junk }"]
+    rows = [(0, i, None, v) for i, v in enumerate(values)]
+    feed = spark.createDataFrame(rows, "kafka_partition int, kafka_offset long, kafka_ts timestamp, value string")
+    found = {r.kafka_offset: r.reason for r in feed_ops.validate_feed(feed).collect()}
+    assert found == {0: None, 1: "malformed", 2: "malformed", 3: "malformed", 4: "malformed"}
