@@ -8,7 +8,8 @@ signatures that has a similar partner shares at least ``q - k`` of them with oth
 1. All signatures are counted.  A document that shares fewer with others than that has no partner and
    is left out; this also settles documents that merely hold a common passage.
 2. Each document left is compared with the most typical document that a few of its signatures lead to.
-3. Where a signature still joins documents of different groups, those are compared with each other.
+3. Where a signature still joins documents of different groups, those are compared with each other if
+   small bitmaps of their shingles leave room for similarity.
 
 Every comparison counts the shingles of both sets, so links are exact.
 """
@@ -31,6 +32,7 @@ WORDS = 5
 BUCKET_BYTES = 48 << 20  # of text, behind one bucket of signatures
 CHUNK = 2_000_000  # signatures that a task combines before it sends them
 FIRST_LOOK = 24  # signatures that the first search of a set uses
+BITMAP = 16  # 64-bit numbers in the bitmap of a set
 SMALL = 64  # below this size each shingle is a part of its own
 
 
@@ -45,6 +47,12 @@ def set_key(found: np.ndarray) -> int:
     return int(np.add.reduce(mix(found + np.uint64(1)), dtype=np.uint64).view(np.int64))
 
 
+def bitmap(found: np.ndarray) -> np.ndarray:
+    """Bits that each shingle of a set flips.  Two sets differ in at least as many shingles as bits."""
+    flips = np.bincount((found % np.uint64(64 * BITMAP)).astype(np.int64), minlength=64 * BITMAP)
+    return np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
+
+
 def signatures(found: np.ndarray, percent: int) -> list[tuple[np.ndarray, int]]:
     """For each band that a similar set can be in: the signatures, and how many a partner shares at least.
 
@@ -185,7 +193,7 @@ def _count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _candidates(percent: int, words: int):
-    """Sets with their shingles, and each band's signatures.
+    """Sets with their shingles and bitmap, and each band's signatures.
 
     A pair has at least ``need`` signatures in common.  So in any one order of all signatures it meets in
     the first ``total - need + 1`` of each set, which is ``reach``; the others need no search.
@@ -201,8 +209,10 @@ def _candidates(percent: int, words: int):
         ]
         kind = pa.list_(pa.struct([("marks", pa.list_(pa.int64())), ("reach", pa.int64())]))
         hashes = pa.array([f.view(np.int64) for f in found], pa.list_(pa.int64()))
+        maps = pa.array([bitmap(f) for f in found], pa.list_(pa.int64()))
         return pa.RecordBatch.from_arrays(
-            [batch.column("set"), batch.column("lonely"), hashes, pa.array(bands, kind)], ["set", "lonely", "shingles", "bands"]
+            [batch.column("set"), batch.column("lonely"), hashes, maps, pa.array(bands, kind)],
+            ["set", "lonely", "shingles", "bitmap", "bands"],
         )
 
     return run
@@ -276,7 +286,7 @@ def similar_documents(docs: DataFrame, percent: int = 75, words: int = WORDS) ->
     left.join(first, "set").write.parquet(f"{folder}/left")
 
     chosen = docs.join(small(spark.read.parquet(f"{folder}/left")), "doc_id").select("set", "lonely", "text")
-    schema = "set long, lonely long, shingles array<long>, bands array<struct<marks: array<long>, reach: long>>"
+    schema = "set long, lonely long, shingles array<long>, bitmap array<long>, bands array<struct<marks: array<long>, reach: long>>"
     map_batches(chosen, _candidates(percent, words), schema).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
@@ -306,7 +316,8 @@ def similar_documents(docs: DataFrame, percent: int = 75, words: int = WORDS) ->
     searched.join(sized, "set").write.parquet(f"{folder}/searched")
     rooted = spark.read.parquet(f"{folder}/searched")
     mixed = rooted.groupBy("mark").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    rooted.join(mixed.select("mark"), "mark").write.parquet(f"{folder}/mixed")
+    bitmaps = sets.select("set", *[F.col("bitmap")[i].alias(f"bits{i}") for i in range(BITMAP)])
+    rooted.join(mixed.select("mark"), "mark").join(small(bitmaps, 200_000), "set").write.parquet(f"{folder}/mixed")
     mixed = spark.read.parquet(f"{folder}/mixed")
     pairs = mixed.alias("x").join(mixed.alias("y"), "mark").where(_may_be_similar(percent))
     rest = similar_pairs(pairs.select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct(), sets, percent)
@@ -323,12 +334,14 @@ def similar_documents(docs: DataFrame, percent: int = 75, words: int = WORDS) ->
 
 
 def _may_be_similar(percent: int) -> Column:
-    """Pairs of different groups that sizes and signatures leave room for similarity.
+    """Pairs of different groups whose sizes, signatures and bitmaps leave room for similarity.
 
-    Each signature that no other set has stands for at least one shingle by which the two sets differ.
+    Each signature that no other set has stands for at least one shingle by which the two sets differ, and
+    so does each bit in which their bitmaps differ.
     """
     x, y = F.col("x.size"), F.col("y.size")
-    differ = F.greatest("x.lonely", "y.lonely")
+    bits = sum((F.bit_count(F.col(f"x.bits{i}").bitwiseXOR(F.col(f"y.bits{i}"))) for i in range(BITMAP)), F.lit(0))
+    differ = F.greatest("x.lonely", "y.lonely", bits)
     return (
         (F.col("x.set") < F.col("y.set"))
         & (F.col("x.root") != F.col("y.root"))
