@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brandlens.llm.text import as_bytes, map_batches, mix, run_hashes, with_column_names, word_hashes
+from brandlens.llm.text import as_bytes, distinct, map_batches, mix, run_hashes, with_column_names, word_hashes
 from brandlens.session import fresh_dir
 
 WORDS = 5
@@ -39,7 +39,7 @@ SMALL = 64  # below this size each shingle is a part of its own
 def shingles(text: bytes, words: int = WORDS) -> np.ndarray:
     """Sorted hashes of the different runs of ``words`` words; of all words if there are fewer."""
     found = word_hashes(text.lower().split())
-    return np.unique(run_hashes(found, max(1, min(words, len(found)))))
+    return distinct(run_hashes(found, max(1, min(words, len(found)))))
 
 
 def set_key(found: np.ndarray) -> int:
@@ -60,6 +60,7 @@ def signatures(found: np.ndarray, percent: int) -> list[tuple[np.ndarray, int]]:
     """
     size, out = len(found), []
     largest = size * 100 // percent
+    mixed = mix(found)
     for band in {size.bit_length(), largest.bit_length()}:
         top = (1 << band) - 1
         if top < SMALL:
@@ -68,7 +69,7 @@ def signatures(found: np.ndarray, percent: int) -> list[tuple[np.ndarray, int]]:
             # The hashes are in order, so each part is a stretch of them.
             parts = ((found >> np.uint64(32)) * np.uint64(top // 2)) >> np.uint64(32)
             edges = np.flatnonzero(np.concatenate([[True], parts[1:] != parts[:-1]]))
-        sums = np.add.reduceat(mix(found), edges)
+        sums = np.add.reduceat(mixed, edges)
         marks = mix(sums + parts[edges] * np.uint64(64) + np.uint64(band))
         both = size + min(top, largest)
         need = len(marks) - both * (100 - percent) // (100 + percent)
@@ -101,7 +102,7 @@ def _described(words: int):
 
 def _groups(marks: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Order by signature, and whether each row's signature belongs to more than one set."""
-    order = np.lexsort((members, marks))
+    order = np.argsort(marks)
     m, s = marks[order], members[order] | 1
     new = np.concatenate([[True], m[1:] != m[:-1]])
     edges = np.flatnonzero(new)
@@ -130,11 +131,10 @@ def _send_signatures(buckets: int, percent: int, words: int):
             send = ~several | first
             marks, members = marks[send], np.where(several, np.int64(0), members)[send]
             bucket = ((marks >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-            order = np.lexsort((members, bucket))
-            edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
+            edges = np.searchsorted(bucket, np.arange(buckets + 1).astype(np.uint64))  # in order, as signatures are
             out = [(None, None, k, shared.get(k, 0), *need) for k, need in zip(keys, needs)]
             for b in range(buckets):
-                i = order[edges[b] : edges[b + 1]]
+                i = edges[b] + np.argsort(members[edges[b] : edges[b + 1]])
                 if len(i):
                     sets, counts = np.unique(members[i], return_counts=True)
                     value = np.int64(len(sets)).tobytes() + sets.tobytes() + counts.astype(np.uint32).tobytes()

@@ -57,6 +57,12 @@ def word_hashes(tokens: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, tokens), np.uint64, len(tokens))
 
 
+def distinct(hashes: np.ndarray) -> np.ndarray:
+    """The different values, in order."""
+    hashes = np.sort(hashes)
+    return hashes[np.concatenate([[True], hashes[1:] != hashes[:-1]])] if len(hashes) else hashes
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (the finaliser of splitmix64)."""
     x = x.astype(np.uint64, copy=True)
@@ -75,8 +81,9 @@ def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
         return np.empty(0, np.uint64)
     out = np.zeros(n, np.uint64)
     for i in range(length):
-        out = mix(out * np.uint64(3) + hashes[i : i + n])
-    return out
+        out *= np.uint64(0x9E3779B97F4A7C15)
+        out += hashes[i : i + n]
+    return mix(out)
 
 
 def map_batches(df: DataFrame, f: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str) -> DataFrame:
