@@ -14,20 +14,41 @@ POST_COLUMNS = [
     "fav_count", "user_id", "user_location", "created_at",
 ]
 
+# Where a delivery stands in the feed; of several deliveries of one status the smallest counts.
+DELIVERY_ORDER = ["kafka_ts", "kafka_partition", "kafka_offset"]
+
 _CARRIED = ["created_at", "created_date", "text", "user_id", "user_location", "retweet_count", "fav_count", "brand"]
 
 
-def first_delivery(statuses: DataFrame) -> DataFrame:
-    """One row per status id: the delivery with the smallest (kafka_ts, kafka_partition, kafka_offset).
+def first_delivery(statuses: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per status id, with ``columns``: the delivery with the smallest (kafka_ts, kafka_partition, kafka_offset).
 
     An aggregation on ``id``, so byte-identical copies collapse in the
     map-side partial aggregate before the shuffle.
     """
-    key = F.struct("kafka_ts", "kafka_partition", "kafka_offset")
-    picked = statuses.groupBy("id").agg(F.min_by(F.struct(*_CARRIED), key).alias("_p"))
+    picked = statuses.groupBy("id").agg(F.min_by(F.struct(*(columns or _CARRIED)), F.struct(*DELIVERY_ORDER)).alias("_p"))
     return picked.select("id", "_p.*")
 
 
+def score_posts(tagged: DataFrame, lexicon: DataFrame, modifiers: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rows of the post table from statuses with their brand, and the columns named in ``keep``."""
+    scored = with_sentiment_score(tagged, "text", lexicon, modifiers, out="score")
+    return scored.select(
+        "id",
+        "brand",
+        ascii_fold(F.col("text")).alias("text"),
+        sentiment_label(F.col("score")).alias("sentiment"),
+        "created_date",
+        "score",
+        "retweet_count",
+        "fav_count",
+        "user_id",
+        "user_location",
+        "created_at",
+        *keep,
+    )
+
+
 def classify(
     statuses: DataFrame,
     brands: list[str],
@@ -44,17 +65,4 @@ def classify(
     tagged = tag_brands(statuses, brands).filter(F.col("brand").isNotNull())
     if dedupe:
         tagged = first_delivery(tagged)
-    scored = with_sentiment_score(tagged, "text", lexicon, modifiers, out="score")
-    return scored.select(
-        "id",
-        "brand",
-        ascii_fold(F.col("text")).alias("text"),
-        sentiment_label(F.col("score")).alias("sentiment"),
-        "created_date",
-        "score",
-        "retweet_count",
-        "fav_count",
-        "user_id",
-        "user_location",
-        "created_at",
-    )
+    return score_posts(tagged, lexicon, modifiers)

@@ -21,7 +21,7 @@ from brandlens.operators.posts import merge_posts
 from brandlens.session import fresh_dir
 from brandlens.sources.feed import feed_table
 from brandlens.sources.publish import publish_values
-from brandlens.sources.tables import POST_COLUMNS, append_posts, read_posts_table, table
+from brandlens.sources.tables import POST_COLUMNS, append_posts, by_date, read_posts_table, table
 
 # Languages the producer keeps.
 TRACK_LANGUAGES = ["en"]
@@ -133,7 +133,7 @@ def posts_merge_job(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the classified feed into the stored post table; write and return the merged table."""
     merged = merge_posts(table(spark, folder, "posts"), classified_feed(spark, folder))
     out = fresh_dir(spark, "posts_merged")
-    merged.write.partitionBy("created_date").parquet(out)
+    by_date(merged).write.partitionBy("created_date").parquet(out)
     return read_posts_table(spark, out).select(*POST_COLUMNS)
 
 

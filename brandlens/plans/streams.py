@@ -18,7 +18,7 @@ from brandlens.operators import topics as tp
 from brandlens.plans.topics import TopicRun
 from brandlens.session import fresh_dir
 from brandlens.sources.feed import feed_stream
-from brandlens.sources.tables import read_posts_table, table
+from brandlens.sources.tables import table
 from brandlens.streaming import ingest as streams
 
 
@@ -46,20 +46,20 @@ def ingest_feed_stream_job(spark: SparkSession, folder: str) -> DataFrame:
             os.path.join(base, "checkpoint"),
         )
     )
-    return read_posts_table(spark, posts_path)
+    return streams.read_ingested_posts(spark, posts_path)
 
 
 def stream_sentiment_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Running counts of distinct ids per brand and label over the streamed feed; return the final counts."""
     feed, brands, lexicon, modifiers = _inputs(spark, folder)
     base = fresh_dir(spark, "stream_counts")
-    counts_path = os.path.join(base, "counts")
+    labels_path = os.path.join(base, "labels")
     _drain(
         streams.start_sentiment_counts(
-            feed, brands, lexicon, modifiers, counts_path, os.path.join(base, "checkpoint")
+            feed, brands, lexicon, modifiers, labels_path, os.path.join(base, "checkpoint")
         )
     )
-    return spark.read.parquet(counts_path)
+    return streams.read_sentiment_counts(spark, labels_path)
 
 
 def stream_cluster_posts_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,4 +76,4 @@ def stream_cluster_posts_job(spark: SparkSession, folder: str) -> DataFrame:
             feed, brands, lexicon, modifiers, models, members_path, os.path.join(base, "checkpoint")
         )
     )
-    return spark.read.parquet(members_path).select("id", "brand", "sentiment", "topic")
+    return streams.read_cluster_members(spark, members_path)

@@ -75,25 +75,33 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def append_posts(posts: DataFrame, path: str, max_records_per_file: int = 1_000_000) -> None:
     """Append classified posts to the post table at ``path``, partitioned by ``created_date``.
 
-    Ids already stored are skipped, so rerunning a batch writes no duplicates.
-    A redelivered status carries its original ``created_at``, so the check
-    only reads the date partitions the batch touches.
+    Ids already stored under any date are skipped, so rerunning a batch writes
+    no duplicates.  The check reads the id column only, and keeps of it what
+    the batch has too.
     """
     spark = posts.sparkSession
-    batch = posts.select(*POST_COLUMNS).persist()
-    new = batch
-    if path_exists(spark, path):
-        stored = spark.read.schema(POSTS_SCHEMA).parquet(path).select("created_date", "id")
-        dates = [r[0] for r in batch.select("created_date").distinct().collect()]
-        stored = stored.filter(F.col("created_date").isin(dates))
-        new = batch.join(stored, ["created_date", "id"], "left_anti").select(*POST_COLUMNS)
+    new = posts.select(*POST_COLUMNS)
+    # The batch is read twice if there is a table; a cache that the caller holds stays as it is.
+    exists = path_exists(spark, path)
+    held = new.persist() if exists and not new.storageLevel.useMemory else None
+    if exists:
+        stored = spark.read.schema(POSTS_SCHEMA).parquet(path).select("id")
+        known = stored.join(new.select("id"), "id", "left_semi")
+        new = new.join(known, "id", "left_anti").select(*POST_COLUMNS)
     (
-        new.write.mode("append")
+        by_date(new)
+        .write.mode("append")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("created_date")
         .parquet(path)
     )
-    batch.unpersist()
+    if held:
+        held.unpersist()
+
+
+def by_date(posts: DataFrame) -> DataFrame:
+    """Bring the posts of a date together before a write by date; a date with many posts is split over tasks."""
+    return posts.hint("rebalance", "created_date")
 
 
 def read_posts_table(spark: SparkSession, path: str) -> DataFrame:

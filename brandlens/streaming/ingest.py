@@ -1,64 +1,57 @@
 """Structured Streaming jobs over the feed.
 
-* :func:`start_ingest` classifies each micro-batch and appends it to the post
-  table (partitioned by ``created_date``) and rejected records to the
-  quarantine.  Writes skip ids and records already stored, so a batch that is
-  replayed after a failure or restart adds nothing twice; progress is kept in
-  the checkpoint.
-* :func:`start_sentiment_counts` keeps running counts per brand and label of
-  distinct status ids, with the seen ids and the counts in checkpointed state.
-* :func:`start_cluster_assignment` places each newly ingested post into a
-  topic of its group's saved model.
-
-Classification is the same DataFrame code as the batch jobs.  Scoring is
-row-local, so the running counts need no per-batch code at all.
+* :func:`start_ingest` classifies the feed and appends posts and rejected
+  records to two tables; :func:`read_ingested_posts` and
+  :func:`read_quarantine` read them.
+* :func:`start_sentiment_counts` keeps the first delivery of every status in
+  checkpointed state; :func:`read_sentiment_counts` adds them up per brand and
+  label.
+* :func:`start_cluster_assignment` places posts into the topics of their
+  group's saved model; :func:`read_cluster_members` reads them.
+
+A status can be delivered again, with other content and in any later batch.
+The streams therefore store every delivery with its place in the feed, and the
+readers take the first one of each status, as batch ingest does.  A batch that
+is replayed after a failure stores the same deliveries once more, which changes
+nothing.  No batch reads what earlier ones stored, and the classifier is part
+of the streaming plan, so it is built once, when the stream starts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from brandlens.functions.sentiment import sentiment_label, with_sentiment_score
 from brandlens.functions.text import topic_tokens
 from brandlens.operators import feed as feed_ops
-from brandlens.operators.classify import classify
+from brandlens.operators.classify import DELIVERY_ORDER, POST_COLUMNS, first_delivery, score_posts
 from brandlens.operators.topics import GroupModel, assign_topics
-from brandlens.sources.tables import append_posts, path_exists
 
 # Micro-batch interval of the ingest stream.
 TRIGGER_INTERVAL = "1 second"
 
 
-def _append_quarantine(checked: DataFrame, path: str) -> None:
-    rejected = feed_ops.rejected_records(checked)
-    spark = checked.sparkSession
-    if path_exists(spark, path):
-        stored = spark.read.parquet(path).select(*feed_ops.RECORD_KEY)
-        rejected = rejected.join(stored, feed_ops.RECORD_KEY, "left_anti")
-    rejected.write.mode("append").parquet(path)
+def _is_post() -> Column:
+    return F.col("reason").isNull()
 
 
-def ingest_batch(
-    brands: list[str], lexicon: DataFrame, modifiers: DataFrame, posts_path: str, quarantine_path: str
-) -> Callable[[DataFrame, int], None]:
-    """The per-micro-batch step of the ingest stream: classify, append posts, quarantine rejects."""
+def classified_stream(feed: DataFrame, brands: list[str], lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
+    """Every branded status as a post, and every rejected record with its ``reason`` and raw ``value``.
+
+    Works on each row alone, so it fits a stream as well as a table.
+    """
+    tagged = feed_ops.tag_brands(feed_ops.validate_feed(feed), brands)
+    rejected = F.col("reason").isNotNull()
+    tagged = tagged.filter(rejected | F.col("brand").isNotNull()).withColumns(
+        {"text": F.when(~rejected, F.col("text")), "value": F.when(rejected, F.col("value"))}
+    )
+    return score_posts(tagged, lexicon, modifiers, keep=(*DELIVERY_ORDER, "value", "reason"))
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        checked = feed_ops.checked_once(batch)
-        try:
-            valid = checked.filter(F.col("reason").isNull())
-            append_posts(classify(valid, brands, lexicon, modifiers), posts_path)
-            _append_quarantine(checked, quarantine_path)
-        finally:
-            checked.unpersist()
 
-    return process
+def _start(rows: DataFrame, process, checkpoint: str, trigger: str, mode: str = "append") -> StreamingQuery:
+    writer = rows.writeStream.outputMode(mode).foreachBatch(process)
+    return writer.option("checkpointLocation", checkpoint).trigger(processingTime=trigger).start()
 
 
 def start_ingest(
@@ -72,21 +65,30 @@ def start_ingest(
     trigger: str = TRIGGER_INTERVAL,
 ) -> StreamingQuery:
     """Start the ingest stream on a streaming feed DataFrame."""
-    lexicon, modifiers = lexicon.persist(), modifiers.persist()
-    return (
-        feed.writeStream.foreachBatch(ingest_batch(brands, lexicon, modifiers, posts_path, quarantine_path))
-        .option("checkpointLocation", checkpoint)
-        .trigger(processingTime=trigger)
-        .start()
-    )
 
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            n_posts, n_rejected = batch.agg(F.count_if(_is_post()), F.count_if(~_is_post())).first()
+            if n_posts:
+                batch.filter(_is_post()).select(*POST_COLUMNS, *DELIVERY_ORDER).write.mode("append").parquet(posts_path)
+            if n_rejected:
+                rejected = batch.filter(~_is_post()).select(*DELIVERY_ORDER, "value", "reason")
+                rejected.write.mode("append").parquet(quarantine_path)
+        finally:
+            batch.unpersist()
 
-def classified_stream(feed: DataFrame, brands: list[str], lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
-    """Stateless classification of a streaming feed: ``(id, brand, sentiment, text)`` per valid branded status."""
-    valid = feed_ops.validate_feed(feed).filter(F.col("reason").isNull())
-    tagged = feed_ops.tag_brands(valid, brands).filter(F.col("brand").isNotNull())
-    scored = with_sentiment_score(tagged, "text", lexicon, modifiers)
-    return scored.select("id", "brand", sentiment_label(F.col("score")).alias("sentiment"), "text")
+    return _start(classified_stream(feed, brands, lexicon, modifiers), process, checkpoint, trigger)
+
+
+def read_ingested_posts(spark: SparkSession, posts_path: str) -> DataFrame:
+    """The posts that :func:`start_ingest` has stored so far, one row per status id."""
+    return first_delivery(spark.read.parquet(posts_path), POST_COLUMNS[1:])
+
+
+def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """The records that :func:`start_ingest` has rejected so far, each once."""
+    return spark.read.parquet(quarantine_path).dropDuplicates(feed_ops.RECORD_KEY)
 
 
 def start_sentiment_counts(
@@ -94,24 +96,29 @@ def start_sentiment_counts(
     brands: list[str],
     lexicon: DataFrame,
     modifiers: DataFrame,
-    counts_path: str,
+    labels_path: str,
     checkpoint: str,
     trigger: str = TRIGGER_INTERVAL,
 ) -> StreamingQuery:
-    """Start running counts of distinct ids per brand and label; each batch rewrites the counts table."""
-    classified = classified_stream(feed, brands, lexicon, modifiers)
-    counts = classified.dropDuplicates(["id"]).groupBy("brand", "sentiment").agg(F.count(F.lit(1)).alias("n_posts"))
-
-    def write(snapshot: DataFrame, batch_id: int) -> None:
-        snapshot.write.mode("overwrite").parquet(counts_path)
-
-    return (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(processingTime=trigger)
-        .start()
-    )
+    """Start keeping the brand and label of each status, by its first delivery so far.
+
+    The state has one small row per status.  Each batch appends the rows of the
+    statuses that it touched, so its cost follows the batch, not the state.
+    """
+    posts = classified_stream(feed, brands, lexicon, modifiers).filter(_is_post())
+    labels = first_delivery(posts, ["brand", "sentiment"])
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(labels_path)
+
+    return _start(labels, process, checkpoint, trigger, mode="update")
+
+
+def read_sentiment_counts(spark: SparkSession, labels_path: str) -> DataFrame:
+    """Distinct statuses per brand and label so far."""
+    latest = F.max_by(F.struct("brand", "sentiment"), "batch").alias("_p")
+    labels = spark.read.parquet(labels_path).groupBy("id").agg(latest).select("_p.*")
+    return labels.groupBy("brand", "sentiment").agg(F.count(F.lit(1)).alias("n_posts"))
 
 
 def start_cluster_assignment(
@@ -124,39 +131,26 @@ def start_cluster_assignment(
     checkpoint: str,
     trigger: str = TRIGGER_INTERVAL,
 ) -> StreamingQuery:
-    """Start placing each newly ingested post into a topic of its group's model.
-
-    Appends ``(id, brand, sentiment, topic)`` to the member table, partitioned
-    by the post's ``created_date``; ids already there are skipped, so replays
-    add no duplicates.  A redelivered status keeps its creation date, so the
-    check only reads the date partitions the batch touches.
-    """
-    lexicon, modifiers = lexicon.persist(), modifiers.persist()
+    """Start placing each newly ingested post into a topic of its group's model."""
+    carried = ["brand", "sentiment", "text", *DELIVERY_ORDER]
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        spark = batch.sparkSession
-        valid = feed_ops.validate_feed(batch).filter(F.col("reason").isNull())
-        posts = classify(valid, brands, lexicon, modifiers).persist()
+        posts = first_delivery(batch, carried)
+        posts = posts.withColumn("tokens", topic_tokens(F.col("text"))).drop("text").persist()
         try:
-            if path_exists(spark, members_path):
-                dates = [r[0] for r in posts.select("created_date").distinct().collect()]
-                stored = spark.read.parquet(members_path).filter(F.col("created_date").isin(dates))
-                posts = posts.join(stored.select("created_date", "id"), ["created_date", "id"], "left_anti")
-            tokens = posts.select(
-                "brand", "sentiment", "id", "created_date", topic_tokens(F.col("text")).alias("tokens")
-            ).persist()
-            placed = assign_topics(tokens, models).join(tokens.select("id", "created_date"), "id")
-            placed = placed.select("id", "brand", "sentiment", "topic", "created_date")
-            placed.write.mode("append").partitionBy("created_date").parquet(members_path)
-            tokens.unpersist()
+            if posts.isEmpty():
+                return
+            placed = assign_topics(posts.select("brand", "sentiment", "id", "tokens"), models)
+            placed = placed.select("id", "topic", F.lit(True).alias("has_model"))
+            # Posts of groups without a model are stored too: one may turn out to be a status's first delivery.
+            posts.drop("tokens").join(placed, "id", "left").write.mode("append").parquet(members_path)
         finally:
             posts.unpersist()
 
-    return (
-        feed.writeStream.foreachBatch(process)
-        .option("checkpointLocation", checkpoint)
-        .trigger(processingTime=trigger)
-        .start()
-    )
+    return _start(classified_stream(feed, brands, lexicon, modifiers).filter(_is_post()), process, checkpoint, trigger)
+
+
+def read_cluster_members(spark: SparkSession, members_path: str) -> DataFrame:
+    """``id, brand, sentiment, topic`` of every status placed so far whose group has a model."""
+    first = first_delivery(spark.read.parquet(members_path), ["brand", "sentiment", "topic", "has_model"])
+    return first.filter("has_model").drop("has_model")
