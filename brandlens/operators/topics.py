@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -55,21 +55,6 @@ def group_vectors(tokens: DataFrame, vocab: list[str]) -> DataFrame:
     return cv.transform(tokens)
 
 
-def pooled_vectors(vocab_index: DataFrame) -> DataFrame:
-    """One document per group holding all of the group's in-vocabulary tokens, as count vectors.
-
-    The pooled document's counts are the vocabulary counts themselves, so the
-    vector is built from the ``(term_id, n)`` rows: one entry per vocabulary
-    term, the size the group's model has anyway.
-    """
-    per_group = vocab_index.groupBy(*GROUP).agg(F.array_sort(F.collect_list(F.struct("term_id", "n"))).alias("_t"))
-    return per_group.select(
-        *GROUP,
-        F.lit(0).cast("long").alias("id"),
-        array_to_vector(F.transform("_t", lambda s: s["n"].cast("double"))).alias("features"),
-    )
-
-
 def _fit_one(
     docs: DataFrame,
     key: tuple[str, str],
@@ -77,7 +62,6 @@ def _fit_one(
     k: int,
     max_iter: int,
     seed: int,
-    vectorized: bool,
     n_docs: int | None = None,
 ) -> GroupModel:
     brand, sentiment = key
@@ -86,8 +70,7 @@ def _fit_one(
         # Each EM iteration runs a few stages over the group's documents; a
         # small group in many partitions pays task overhead on every one.
         docs = docs.coalesce(max(1, -(-n_docs // DOCS_PER_PARTITION)))
-    if not vectorized:
-        docs = group_vectors(docs, vocab)
+    docs = group_vectors(docs, vocab)
     # Documents without a vocabulary token carry no information for the fit.
     vectors = docs.filter(
         F.aggregate(vector_to_array("features"), F.lit(0.0), lambda a, x: a + x) > 0
@@ -117,29 +100,25 @@ def group_vocabularies(vocab_index: DataFrame) -> dict[tuple[str, str], list[str
 
 
 def fit_group_models(
-    tokens: DataFrame | None,
+    tokens: DataFrame,
     vocab_index: DataFrame,
     k: int = N_TOPICS,
     max_iter: int = MAX_ITERATIONS,
     seed: int = SEED,
     parallel: int = PARALLEL_FITS,
-    pooled: bool = False,
 ) -> list[GroupModel]:
     """Fit one LDA model per group that has a vocabulary.
 
     ``tokens`` is ``(brand, sentiment, id, tokens)`` with one row per post.
-    With ``pooled=True`` each group is instead one document of all its
-    in-vocabulary tokens (``tokens`` is not needed).
     """
     vocabs = group_vocabularies(vocab_index)
-    docs = pooled_vectors(vocab_index) if pooled else tokens
-    own_cache = not docs.is_cached
-    cached = docs.persist() if own_cache else docs
+    own_cache = not tokens.is_cached
+    cached = tokens.persist() if own_cache else tokens
     sizes = {(r["brand"], r["sentiment"]): r["n"] for r in cached.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("n")).collect()}
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
             futures = [
-                pool.submit(_fit_one, cached, key, vocab, k, max_iter, seed, pooled, sizes.get(key))
+                pool.submit(_fit_one, cached, key, vocab, k, max_iter, seed, sizes.get(key))
                 for key, vocab in sorted(vocabs.items())
             ]
             return [f.result() for f in futures]

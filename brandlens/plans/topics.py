@@ -18,20 +18,20 @@ from brandlens.sources.tables import table
 class TopicRun:
     """One fit of every group's model on a post table, shared by the topic jobs."""
 
-    def __init__(self, spark: SparkSession, posts: DataFrame, grouped: bool = False):
+    def __init__(self, spark: SparkSession, posts: DataFrame):
         self.spark = spark
         self.features = Features(posts)
         self.features.tokens = self.features.tokens.persist()
         self.vocab_index = self.features.vocab_index().persist()
-        self.models = tp.fit_group_models(self.features.tokens, self.vocab_index, pooled=grouped)
+        self.models = tp.fit_group_models(self.features.tokens, self.vocab_index)
         self.distributions = tp.topic_distributions(spark, self.models)
 
     def top_terms(self, n: int = tp.TERMS_PER_TOPIC) -> DataFrame:
         return tp.top_terms(self.distributions, n)
 
 
-def _run(spark: SparkSession, folder: str, grouped: bool = False) -> TopicRun:
-    return TopicRun(spark, table(spark, folder, "posts"), grouped)
+def _run(spark: SparkSession, folder: str) -> TopicRun:
+    return TopicRun(spark, table(spark, folder, "posts"))
 
 
 def brand_topics_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,12 +45,6 @@ def brand_topics_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(os.path.join(base, "topic_terms"))
 
 
-def brand_topics_grouped_job(spark: SparkSession, folder: str) -> DataFrame:
-    """As the original job: each group's posts pooled into one document before fitting."""
-    run = _run(spark, folder, grouped=True)
-    return run.top_terms().select(*GROUP, "topic", "rank", "term", "weight")
-
-
 def topic_models_job(spark: SparkSession, folder: str) -> DataFrame:
     """Save the fitted models and return every topic's full term distribution."""
     run = _run(spark, folder)
