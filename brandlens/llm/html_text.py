@@ -3,8 +3,9 @@
 Each run of text belongs to a path of tags from the root.  Text on one path of a page is of one kind, so
 lengths and punctuation are added up per path: an article's paragraphs hold long, punctuated text, menus
 and labels do not.  The two figures, each divided by the number of runs on the path and smoothed with the
-paths beside it, are multiplied; paths above a threshold are content.  The main text is that of the
-smallest element which holds nearly all of it, so that headings and short paragraphs inside stay.
+paths beside it, are multiplied; paths above a threshold are content.  Names such as
+"sidebar" lower the score of what they mark, unless that is most of the page.  The main text is that of
+the smallest element which holds all content, so that headings and short paragraphs inside stay.
 """
 
 from __future__ import annotations
@@ -32,14 +33,20 @@ INLINE = set(
     "strong sub sup time tt u var wbr".split()
 )
 # Elements that never hold an article's own text.
-OUTSIDE = set("head nav footer aside form button select menu dialog object".split())
+OUTSIDE = set("head nav footer aside button select menu dialog object".split())
+PAGE = {"", "html", "body"}
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 # Words of class, id and role that mark page furniture, notices, adverts and reader comments.
 FURNITURE = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent "
     "gdpr notice popup modal overlay newsletter subscribe subscription signup login sidebar aside widget nav navbar "
     "navigation menu breadcrumb breadcrumbs footer copyright share sharing social related recommended comment comments "
-    "disqus replies respond hidden search toolbar pagination pager skip".split()
+    "disqus replies respond header hidden search toolbar pagination pager skip".split()
 )
+COMMENTS = set("comment comments disqus replies respond".split())
+# A longer run of text is no better a sign of an article.
+LONG_RUN, MANY_MARKS = 200, 4
+PENALTY = 0.02
 # An end tag that pages leave out: opening one of these closes an open element of the group.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 SCOPES = set("ul ol dl table article section main div body blockquote".split())
@@ -54,6 +61,13 @@ class Element:
     dropped: bool
     link: bool
     article: bool
+    furniture: bool = False  # named like page furniture; what it holds can still be the article
+    comments: bool = False
+
+    @property
+    def chain(self) -> list[Element]:
+        """The element and all around it, innermost first."""
+        return [self, *(self.parent.chain if self.parent else ())]
 
     @property
     def path(self) -> tuple[str, ...]:
@@ -66,17 +80,19 @@ def open_element(tag: str, attributes: str, parent: Element) -> Element:
     names = " ".join(found.get(k, "") for k in ("class", "id", "role")).lower()
     marks = set(re.split(r"[^a-z]+", names))
     article = parent.article or tag in ("article", "main")
-    dropped = (
-        parent.dropped
-        or tag in OUTSIDE
-        or bool(marks & FURNITURE)
-        or (not article and (tag == "header" or "header" in marks))
-        or "hidden" in found
-        or found.get("aria-hidden") == "true"
-        or "display:none" in found.get("style", "").replace(" ", "")
+    whole = tag in PAGE or tag == "main"  # its names tell of the page's layout
+    dropped = parent.dropped or tag in OUTSIDE or (
+        tag not in PAGE
+        and (
+            "hidden" in found
+            or found.get("aria-hidden") == "true"
+            or "display:none" in found.get("style", "").replace(" ", "")
+        )
     )
+    words = marks & FURNITURE - ({"header"} if article else set())
+    furniture = not whole and (bool(words) or tag == "form" or (tag == "header" and not article))
     label = tag + ("." + ".".join(sorted(marks - {""})) if marks - {""} else "")
-    return Element(tag, label, parent, dropped, parent.link or tag == "a", article)
+    return Element(tag, label, parent, dropped, parent.link or tag == "a", article, furniture, bool(marks & COMMENTS))
 
 
 def text_blocks(html: str) -> tuple[Element, list[tuple[Element, str, int]]]:
@@ -143,8 +159,9 @@ def path_scores(blocks: list[tuple[Element, str, int]]) -> list[float]:
     for element, text, linked in blocks:
         path = element.path
         order.append(path)
-        length[path] += max(0, len(text) - linked)
-        marks[path] += len(PUNCTUATION.findall(text)) * (2 * linked < len(text))
+        length[path] += min(LONG_RUN, max(0, len(text) - linked))
+        # One more, since some texts have no punctuation at all.
+        marks[path] += 1 + min(MANY_MARKS, len(PUNCTUATION.findall(text))) * (2 * linked < len(text))
         count[path] += 1
     ratio = [(length[p] / count[p], marks[p] / count[p]) for p in order]
     near = [ratio[max(0, i - 1) : i + 2] for i in range(len(ratio))]
@@ -154,44 +171,61 @@ def path_scores(blocks: list[tuple[Element, str, int]]) -> list[float]:
     ]
 
 
-def main_text(html: str | None, threshold: float = 0.1, share: float = 0.9) -> str:
+def in_furniture(chains: list[list[Element]], sizes: list[int]) -> list[bool]:
+    """Whether each block is page furniture by the names of the elements around it.
+
+    A name does not count on an element that holds more text than all that is not furniture, as long as no
+    other element is the page's article.  Reader comments must hold ten times as much.
+    """
+    inside: dict[int, int] = defaultdict(int)
+    for chain, n in zip(chains, sizes):
+        for at in chain:
+            inside[id(at)] += n
+    while True:
+        outermost = [next((at for at in reversed(chain) if at.furniture), None) for chain in chains]
+        plain = [(chain, n) for chain, n, at in zip(chains, sizes, outermost) if not at]
+        rest = sum(n for _, n in plain)
+        named = {id(at): at for at in outermost if at and inside[id(at)] > rest * (10 if at.comments else 1)}
+        if not named:
+            break
+        most = max(named.values(), key=lambda at: (not at.comments, inside[id(at)]))
+        around = {id(at) for at in most.chain}
+        if any(n and at.tag in ("article", "main") and id(at) not in around for chain, n in plain for at in chain):
+            break
+        most.furniture = False
+    return [at is not None for at in outermost]
+
+
+def main_text(html: str | None, threshold: float = 0.1) -> str:
     """The page's main text, its blocks joined by empty lines; empty if there is none.
 
-    Content paths score at least ``threshold`` times the mean score of the page's text, by character; the
-    chosen element holds at least ``share`` of their text.
+    Content paths score at least ``threshold`` times the mean score of the page's text, by character.
     """
-    root, blocks = text_blocks(html or "")
+    _, blocks = text_blocks(html or "")
     if not blocks:
         return ""
-    scores = path_scores(blocks)
+    chains = [element.chain for element, _, _ in blocks]
     sizes = [max(0, len(text) - linked) for _, text, linked in blocks]
-    mean = sum(s * n for s, n in zip(scores, sizes)) / max(1, sum(sizes))
-    content = [n if s >= threshold * mean else 0 for s, n in zip(scores, sizes)]
-    total = sum(content)
-    inside: dict[int, int] = defaultdict(int)
-    best = root
-    for (element, _, _), n in zip(blocks, content):
-        at = element
-        while n and at:
-            inside[id(at)] += n
-            at = at.parent
-    depth = 0
-    for element, _, _ in blocks:
-        at, chain = element, []
-        while at:
-            chain.append(at)
-            at = at.parent
-        for level, at in enumerate(reversed(chain)):
-            if inside[id(at)] >= share * total and level > depth and at.tag not in ("p", "li", "td"):
-                best, depth = at, level
-    kept = []
-    for element, text, linked in blocks:
-        at = element
-        while at and at is not best:
-            at = at.parent
-        if at and not (linked > 0.8 * len(text) and not PUNCTUATION.search(text) and element.tag == "li"):
-            kept.append(text)
-    return "\n\n".join(kept)
+    furniture = in_furniture(chains, sizes)
+    scores = path_scores(blocks)
+    plain = [(s, n) for s, n, f in zip(scores, sizes, furniture) if not f]
+    least = threshold * sum(s * n for s, n in plain) / max(1, sum(n for _, n in plain))
+    content = [n > 0 and s * (PENALTY if f else 1) >= least for s, n, f in zip(scores, sizes, furniture)]
+    places = [i for i, c in enumerate(content) if c]
+    if not places:
+        return ""
+    shared = set.intersection(*[{id(at) for at in chains[i]} for i in places])
+    around = [at for at in chains[places[0]] if id(at) in shared]
+    best = next((at for at in around if at.tag == "article"), None) or next(
+        at for at in around if at.tag not in ("p", "li", "td")
+    )
+    first, last = places[0], places[-1]
+    if best.tag not in PAGE:
+        held = [i for i, chain in enumerate(chains) if any(at is best for at in chain)]
+        first, last = held[0], held[-1]
+    while first and blocks[first - 1][0].tag in HEADINGS and not furniture[first - 1]:
+        first -= 1
+    return "\n\n".join(blocks[i][1] for i in range(first, last + 1) if content[i] or not furniture[i])
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -181,6 +181,22 @@ def test_main_text():
     assert [html_text.main_text(x) for x in (None, "", "<p></p>", "plain, text")] == ["", "", "", "plain, text"]
 
 
+TEXT = "Rivers carry sand, silt and stones. They leave them where the water slows."
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<body class="right-sidebar"><nav><a>Menu</a></nav><h1>T</h1><p>{TEXT}</p></body>',
+        f'<article class="post social"><h1>T</h1><p>{TEXT}</p></article><div class="ad">Buy, now.</div>',
+        f'<form><ul><li><a href="/">Menu</a></ul><div><h1>T</h1><p>{TEXT}</p></div></form>',
+        f'<article><h1>T</h1><p>{TEXT}</p></article><div class="comments">{f"<p>{TEXT}</p>" * 9}</div>',
+    ],
+)
+def test_names_of_elements_do_not_empty_a_page(page):
+    assert html_text.main_text(page) == f"T\n\n{TEXT}"
+
+
 def test_surrogates(spark):
     # Made-up personal data.
     texts = ["mail jo.doe7@mail.example.com or jo.doe7@mail.example.com", "ip 10.20.30.40, +1 (212) 555-0187", "card 4111111111111111", "v 1.2.3", None, ""]
