@@ -197,6 +197,14 @@ def test_names_of_elements_do_not_empty_a_page(page):
     assert html_text.main_text(page) == f"T\n\n{TEXT}"
 
 
+@pytest.mark.parametrize("tag", ["div", "ul", "blockquote", "pre"])
+def test_main_text_keeps_what_surrounds_a_long_part(tag):
+    links = '<ul><li><a href="/a">A source</a></ul>'
+    page = f"<article><h1>T</h1><p>A lead, short.</p><{tag}>{TEXT * 40}</{tag}><p>An end, short.</p>{links}</article>"
+    for html in (page, page.replace("article", "section")):
+        assert html_text.main_text(html).split("\n\n") == ["T", "A lead, short.", TEXT * 40, "An end, short.", "A source"]
+
+
 def test_surrogates(spark):
     # Made-up personal data.
     texts = ["mail jo.doe7@mail.example.com or jo.doe7@mail.example.com", "ip 10.20.30.40, +1 (212) 555-0187", "card 4111111111111111", "v 1.2.3", None, ""]
