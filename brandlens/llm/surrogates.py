@@ -6,6 +6,9 @@ digit, a vowel a vowel and a consonant a consonant of the same script and case.
 half of the entity by amounts that depend on the other half, so it can be undone with the key.  Hence one
 entity has one surrogate in all documents, different entities never share one, and nothing has to be
 looked up or exchanged between tasks.
+
+A name has any number of words.  Each word has its own surrogate, which also replaces it wherever it
+recurs in the document without a title.  First names get an ending of their gender and script.
 """
 
 from __future__ import annotations
@@ -31,11 +34,20 @@ PHONE = (
     r"(?<![\w(])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}"
     r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\w)"
 )
-TITLE = r"(?:Mr|Mrs|Ms|Herr|Frau|Monsieur|Madame|Señor|Señora|Господин|Госпожа|Κύριος|Κυρία)"
-NAME = rf"(?<=\b{TITLE}\.? )\p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?"
-ENTITY = "|".join((EMAIL, IPV4, CARD, PHONE, NAME))
+MEN = r"(?:Mr|Sir|Herrn?|Monsieur|Señor|Господин|Κύριος)"
+WOMEN = r"(?:Mrs|Ms|Miss|Frau|Madame|Mademoiselle|Señorita|Señora|Госпожа|Κυρία)"
+TITLE = rf"(?:{MEN}|{WOMEN}|Dra?|Professor|Prof|Доктор|Профессор)"
+START, STOP = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+WORD = r"(?:\p{Lu}['’])?\p{Lu}\p{L}+(?:-\p{Lu}\p{L}+)*"
+INITIALS = r"(?:\p{Lu}\. ?)*"
+PARTICLES = r"(?:(?:von|van|der|den|de|del|della|di|da|du|la|le|zu|bin|al) )*"
+TITLED = rf"{START}(?:{TITLE}\.? )+{INITIALS}{PARTICLES}{WORD}(?: {INITIALS}{PARTICLES}{WORD})*"
+TITLES = rf"^(?:{TITLE}\.? )+"
+ENTITY = "|".join((EMAIL, IPV4, CARD, PHONE))
 # What most texts lack can be told faster than the full pattern is searched.
-HINT = rf"@|\d[\d .()-]{{5,}}\d|{TITLE}"
+HINT = rf"@|\d[\d .()-]{{5,}}\d|{TITLE}\.? "
+# Endings of women's and men's first names by script.
+ENDINGS = {r"\p{IsCyrillic}": ("а", "ий"), r"\p{IsGreek}": ("α", "ος"), "": ("a", "o")}
 
 
 def _shift(text: Column, seed: Column) -> Column:
@@ -111,13 +123,49 @@ def _card(text: Column, key: str) -> Column:
     return F.concat(body, last.cast("string"))
 
 
-def surrogate(entity: Column, key: str) -> Column:
-    """The replacement of one found entity."""
+def _name_words(text: Column) -> Column:
+    """``word, first, woman`` of each word of the names behind a title in ``text``.
+
+    All words but a name's last are first names.  Where the title leaves the gender open, the first name's
+    last letter tells it.
+    """
+
+    def of_name(titled: Column) -> Column:
+        words = F.regexp_extract_all(F.regexp_replace(titled, TITLES, ""), F.lit(WORD), F.lit(0))
+        woman, man = titled.rlike(rf"{START}{WOMEN}\.? "), titled.rlike(rf"{START}{MEN}\.? ")
+        return let(words, lambda w: F.transform(w, lambda x, i: F.struct(
+            x.alias("word"), (i < F.size(w) - 1).alias("first"), (woman | (~man & x.rlike("[aeаяαη]$"))).alias("woman"))))
+
+    return F.flatten(F.transform(F.regexp_extract_all(text, F.lit(TITLED), F.lit(0)), of_name))
+
+
+def _name(entity: Column, names: Column, key: str) -> Column:
+    """Replace each word of a name by its own surrogate; a surname keeps its last letter."""
+
+    def ending(word: Column, woman: Column) -> Column:
+        out = F.lit(None).cast("string")
+        for script, (female, male) in reversed(ENDINGS.items()):
+            out = F.when(word.rlike(f"^{script}"), F.when(woman, female).otherwise(male)).otherwise(out)
+        return out
+
+    def one(word: Column) -> Column:
+        # A word that is a first name anywhere in the document is one everywhere in it.
+        known = F.sort_array(F.filter(names, lambda n: n["word"] == word), asc=False)
+        parts = let(F.get(known, F.lit(0)), lambda k: F.when(
+            k["first"], F.struct(word.alias("changed"), ending(word, k["woman"]).alias("end"))
+        ).otherwise(F.struct(F.substring(word, F.lit(1), F.length(word) - 1).alias("changed"), F.right(word, F.lit(1)).alias("end"))))
+        return let(parts, lambda x: F.concat(_permute(x["changed"], key, "name"), x["end"]))
+
+    return F.array_join(F.transform(F.split(entity, " "), one), " ")
+
+
+def surrogate(entity: Column, names: Column, key: str) -> Column:
+    """The replacement of one found entity; ``names`` are the ``_name_words`` of its document."""
     return (
         F.when(entity.contains("@"), _email(entity, key))
         .when(entity.rlike(f"^{IPV4}$"), _ipv4(entity, key))
         .when(entity.rlike(f"^{CARD}$"), _card(entity, key))
-        # A phone number keeps its country code, a name its last letter, which often tells the gender.
+        # A phone number keeps its country code.
         .when(
             entity.rlike(r"^[+(\d]"),
             let(
@@ -125,9 +173,7 @@ def surrogate(entity: Column, key: str) -> Column:
                 lambda code: F.concat(code, _permute(F.substring(entity, F.length(code) + 1, F.length(entity)), key, "phone")),
             ),
         )
-        .otherwise(
-            F.concat(_permute(F.substring(entity, F.lit(1), F.length(entity) - 1), key, "name"), F.right(entity, F.lit(1)))
-        )
+        .otherwise(_name(entity, names, key))
     )
 
 
@@ -137,17 +183,26 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     Adds ``n_private``, the number of replaced places.  ``key`` is a secret of the caller: the same key
     gives the same surrogates in every run.  A null text stays null.
     """
-    found = F.when(F.col("text").rlike(HINT), F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)))
-    between = F.split("text", ENTITY)
 
-    def put_back(entities: Column) -> Column:
+    def replaced(names: Column) -> Column:
+        # Longer words first, so that "Smith-Jones" is not taken for "Smith".
+        words = F.array_distinct(F.transform(names, lambda n: F.struct((-F.length(n["word"])).alias("n"), n["word"].alias("word"))))
+        either = F.array_join(F.transform(F.sort_array(words), lambda w: w["word"]), "|")
+        part = F.concat(F.lit(f"{INITIALS}(?:"), either, F.lit(")"))
+        run = F.concat(F.lit(f"{ENTITY}|{START}"), part, F.lit(f"{STOP}(?: "), part, F.lit(f"{STOP})*"))
+        pattern = F.when(F.size(names) > 0, run).otherwise(ENTITY)
+        return let(pattern, lambda p: let(F.regexp_extract_all("text", p, F.lit(0)), lambda e: F.struct(
+            F.when(F.size(e) > 0, put_back(e, F.split("text", p), names)).otherwise(F.col("text")).alias("text"),
+            F.size(e).alias("n"))))
+
+    def put_back(entities: Column, between: Column, names: Column) -> Column:
         parts = F.transform(
-            between, lambda part, i: F.concat(part, F.coalesce(surrogate(F.get(entities, i), key), F.lit("")))
+            between, lambda part, i: F.concat(part, F.coalesce(let(F.get(entities, i), lambda e: surrogate(e, names, key)), F.lit("")))
         )
         return F.array_join(parts, "")
 
-    text = let(found, lambda e: F.struct(
-        F.when(F.size(e) > 0, put_back(e)).otherwise(F.col("text")).alias("text"), F.greatest(F.size(e), F.lit(0)).alias("n")))
+    unchanged = F.struct(F.col("text").alias("text"), F.lit(0).alias("n"))
+    text = F.when(F.col("text").rlike(HINT), let(_name_words(F.col("text")), replaced)).otherwise(unchanged)
     name = "_private"
     return (
         docs.withColumn(name, text)

@@ -218,6 +218,29 @@ def test_surrogates(spark):
     assert sum(digits[1::2]) % 10 == -sum(2 * d - 9 * (d > 4) for d in digits[::2]) % 10 and digits[0] == 4
 
 
+def test_every_part_of_a_name_is_replaced_wherever_it_recurs(spark):
+    # Made-up mentions of people.
+    texts = [
+        "Mr John Fitzgerald Kennedy came. Kennedy said that John left. Kennedys stay.",
+        "Dr. Weber, Miss Mary Weber and Prof. Dr. Li met; Li and Weber agreed.",
+        "Госпожа Нина Петрова и Господин Иван Петров. Нина ушла.",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = [r.text for r in surrogates.replace_personal_data(docs, "key").orderBy("doc_id").collect()]
+    word = r"(\w+)"
+    john, middle, kennedy, again, john_again = re.fullmatch(
+        rf"Mr {word} {word} {word} came\. {word} said that {word} left\. Kennedys stay\.", found[0]
+    ).groups()
+    assert (again, john_again) == (kennedy, john) and not {"John", "Fitzgerald", "Kennedy"} & {john, middle, kennedy}
+    assert john.endswith("o") and middle.endswith("o")
+    weber, mary, same, li, li_again, last = re.fullmatch(
+        rf"Dr\. {word}, Miss {word} {word} and Prof\. Dr\. {word} met; {word} and {word} agreed\.", found[1]
+    ).groups()
+    assert weber == same == last != "Weber" and li == li_again and mary.endswith("a")
+    nina, _, ivan, _, nina_again = re.fullmatch(rf"Госпожа {word} {word} и Господин {word} {word}\. {word} ушла\.", found[2]).groups()
+    assert nina == nina_again != "Нина" and nina.endswith("а") and ivan.endswith("ий")
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made-up texts; "grumblex" and "snorvik" stand for insults.
     plain = ["the river runs past old stone houses", "bread and cheese on a wooden table", "winter came early over the hills"]
