@@ -103,15 +103,16 @@ def train(
 ) -> Classifier:
     """Train on ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
-    Of each label at most ``sample`` documents are used, drawn by a hash of their id.  Rows without an id
-    or label are left out.  Without toxic or without ordinary examples every text scores 0.
+    The dictionaries come from at most ``sample`` documents of each label, drawn by a hash of their id; the
+    threshold is set on all labelled documents, in their own mix.  Rows without an id or label are left out.  Without toxic or without ordinary examples every text scores 0.
     """
     labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("doc_id is not null")
     drawn = [
         labels.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for kind in (0, 1)
     ]
     chosen = F.broadcast(drawn[0].unionByName(drawn[1]))  # at most twice the sample
-    docs = with_column_names(docs, {"doc_id": F.col("doc_id"), "text": F.col("text")}).join(chosen, "doc_id")
+    every = with_column_names(docs, {"doc_id": F.col("doc_id"), "text": F.col("text")})
+    docs = every.join(chosen, "doc_id")
     sizes = dict(docs.groupBy("toxic").count().collect())
     n0, n1 = sizes.get(0, 0), sizes.get(1, 0)
     if not n0 or not n1:
@@ -155,11 +156,14 @@ def train(
         most(_count(docs.where("toxic = 0"), words), "ordinary", ordinary_words),
         most(_count(docs.where("toxic = 1"), stretches), "toxic", toxic_pieces),
     )
-    return Classifier(classifier.ordinary, classifier.toxic, _threshold(docs, classifier))
+    return Classifier(classifier.ordinary, classifier.toxic, _threshold(every.join(labels.where("toxic in (0, 1)"), "doc_id"), classifier))
 
 
 def _threshold(docs: DataFrame, classifier: Classifier) -> float:
-    """The evidence from which on the labelled documents are told apart with the fewest errors."""
+    """The evidence from which on the labelled documents are told apart with the fewest errors.
+
+    It is above all that was found if any other would reject more ordinary documents than toxic ones.
+    """
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = evidence(as_bytes(batch.column("text")), classifier)
@@ -167,12 +171,13 @@ def _threshold(docs: DataFrame, classifier: Classifier) -> float:
 
     counted = map_batches(docs.select("text", "toxic"), run, "found long, toxic int").where("found > 0")
     levels = counted.groupBy("found").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).orderBy(F.desc("found"))
-    best, threshold, right = 0, None, 0
-    for row in levels.collect():  # no more rows than sampled documents
+    rows = levels.collect()  # one for each number of bytes saved
+    best, threshold, right = 0, rows[0].found + 1 if rows else 1, 0
+    for row in rows:
         right += row.toxic - (row.n - row.toxic)
         if right >= best:
             best, threshold = right, row.found
-    return float(threshold or 1)
+    return float(threshold)
 
 
 def score_documents(docs: DataFrame, classifier: Classifier) -> DataFrame:

@@ -253,6 +253,15 @@ def test_toxicity_on_held_out_texts(spark):
     assert {r.score for r in toxicity.score_documents(docs, untrained).collect()} == {0.0}
 
 
+def test_toxicity_threshold_follows_all_labels(spark):
+    # Made-up texts; "grumblex" stands for an insult that ordinary texts quote more often than toxic ones use it.
+    rows = [(i, f"the river runs past house {i}" + (" grumblex" if i < 40 or i % 20 == 0 else ""), int(i < 40)) for i in range(2040)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    classifier = toxicity.train(docs, docs, sample=40)
+    flagged = {r.doc_id for r in toxicity.score_documents(docs, classifier).where("score >= 0.3").collect()}
+    assert classifier.toxic and len(flagged ^ set(range(40))) <= 40
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     assert line_runs.drop_shared_lines(none).count() == quality.judge_documents(none).count() == 0
