@@ -68,11 +68,11 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     ).select("*", "w.*").drop("w")
 
 
-def host_line_losses(docs: DataFrame, min_docs: int, min_share: float) -> DataFrame:
+def host_line_losses(docs: DataFrame, min_docs: int) -> DataFrame:
     """``row_key, lost_chars``: characters of each document in lines that its host repeats.
 
-    A line is repeated if more than ``min_docs`` documents of the host, and more than ``min_share`` of
-    them, hold it.  Copies of one text count as one document, so that copying alone makes no line common.
+    A line is repeated if more than ``min_docs`` documents of the host hold it, however large the host is.
+    Copies of one text count as one document, so that copying alone makes no line common.
     """
     sized = F.arrays_zip(
         line_keys(F.col("text")).alias("key"),
@@ -83,13 +83,7 @@ def host_line_losses(docs: DataFrame, min_docs: int, min_share: float) -> DataFr
     lines = rows.select("row_key", "host", "copy", F.explode("lines").alias("x")).where("x.key is not null")
     lines = lines.select("row_key", "host", "copy", "x.key.*", "x.n")
     held = lines.select("host", *LINE, "copy").distinct().groupBy("host", *LINE).agg(F.count("*").alias("n_docs"))
-    hosts = rows.select("host", "copy").distinct().groupBy("host").agg(F.count("*").alias("host_docs"))
-    common = (
-        held.where(F.col("n_docs") > min_docs)
-        .join(hosts, "host")
-        .where(F.col("n_docs") > min_share * F.col("host_docs"))
-        .select("host", *LINE)
-    )
+    common = held.where(F.col("n_docs") > min_docs).select("host", *LINE)
     # Stored first: a join of two plain inputs is one that Spark can split where a line is very common.
     folder = fresh_dir(docs.sparkSession, "host_lines")
     common.write.parquet(folder)
@@ -97,9 +91,7 @@ def host_line_losses(docs: DataFrame, min_docs: int, min_share: float) -> DataFr
     return lines.join(common, ["host", *LINE]).groupBy("row_key").agg(F.sum("n").alias("lost_chars"))
 
 
-def judge_documents(
-    docs: DataFrame, min_docs: int = 20, min_share: float = 0.001, max_loss: float = 0.7
-) -> DataFrame:
+def judge_documents(docs: DataFrame, min_docs: int = 20, max_loss: float = 0.7) -> DataFrame:
     """Statistics and verdict of each document (``doc_id, text, source``; other columns are ignored).
 
     ``base_failed``: fewer than 20 words, or over 30 % of them in repeated runs of eight.  ``kept``: not
@@ -114,7 +106,7 @@ def judge_documents(
     )
     lost = F.coalesce("lost_chars", F.lit(0))
     return (
-        found.join(host_line_losses(docs, min_docs, min_share), "row_key", "left")
+        found.join(host_line_losses(docs, min_docs), "row_key", "left")
         .withColumn("lost_chars", lost)
         .withColumn("kept", ~F.col("base_failed") & (F.col("lost_chars") <= max_loss * F.col("n_chars")))
         .drop("row_key")

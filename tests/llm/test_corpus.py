@@ -91,6 +91,14 @@ def test_host_lines_empty_a_document(spark):
     assert {i for i, kept in found.items() if kept} == {99, 100}
 
 
+def test_repeated_lines_count_alike_in_a_large_host(spark):
+    common = " ".join(f"common{i}" for i in range(30))
+    docs = spark.range(31_000).selectExpr(
+        "id as doc_id", f"if(id < 30, concat('{common}\\nrest ', id), concat('own ', id)) as text", "'h' as source"
+    )
+    assert quality.judge_documents(docs).where("n_words > 20 and kept").count() == 0
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, "abc"[min(i % 6, 2)] if i % 7 else None, 1 + i * 37 % 50) for i in range(3000)]
     mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string, size long"))
