@@ -51,13 +51,16 @@ def mix_sources(
 ) -> DataFrame:
     """Decide how often each document enters the mix.
 
-    ``docs`` needs ``doc_id``, ``source`` and ``size``; its other columns stay.  Adds ``source_size``,
-    ``target`` and ``copies`` (0 to ``max_repeat``).  Sources are weighted in order of their name by code
+    ``docs`` needs ``doc_id``, ``source`` and ``size``; its other columns stay, whatever their names.  Adds
+    ``source_size``, ``target`` and ``copies`` (0 to ``max_repeat``), in place of columns so named.  Sources are weighted in order of their name by code
     point, documents without one last.  Repeated rows are documents of their own; those of size 0 are
     sampled like others.  The same table and seed give the same mix.
     """
     spark = docs.sparkSession
     folder = fresh_dir(spark, "mixing")
+    own, added = ("doc_id", "source", "size"), ("source_size", "target", "copies")
+    rest = [c for c in docs.columns if c.lower() not in own + added]
+    docs = docs.select(*own, F.struct(F.lit(0).alias("_"), *rest).alias("_rest"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # One sort by source and size puts a source of any size into as many partitions as it needs.  It is
     # written, so that all later steps see one order even when a lost executor's tasks run again.
@@ -104,7 +107,7 @@ def mix_sources(
     return (
         rows.join(plan, joined)
         .withColumn("copies", copies(F.col("_offset")))
-        .select(*docs.columns, "source_size", "target", "copies")
+        .select(*own, *[F.col("_rest")[c].alias(c) for c in rest], *added)
     )
 
 
