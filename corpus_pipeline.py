@@ -16,10 +16,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of similar ones."""
+    """Keep one document, that with the smallest id, of each group of similar ones.
+
+    Of rows that repeat one id, a single one stays.  Rows without an id and those without a word are
+    similar to nothing and stay.
+    """
     groups = jaccard_join.similar_documents(docs)
     others = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    rows = docs.join(repeated, "doc_id", "left_anti").unionByName(once)
+    return rows.join(others, "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,10 +39,10 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources have their weights."""
-    columns = docs.columns
-    mixed = mixing.mix_sources(docs.withColumn("size", mixing.count_words(F.col("text"))))
-    return mixing.emit_copies(mixed).select(*columns)
+    """Repeat or leave out documents so that the sources have their weights; an empty one counts no word."""
+    size = mixing.count_words(F.col("text")).alias("size")
+    mixed = mixing.mix_sources(docs.select("doc_id", "source", size, F.struct("*").alias("row")))
+    return mixing.emit_copies(mixed).select("row.*")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
