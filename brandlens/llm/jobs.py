@@ -86,8 +86,10 @@ def toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document with a classifier trained on three quarters of the labels."""
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
-    classifier = toxicity.train(docs, labels.where(~held_out))
-    scores = toxicity.score_documents(docs, classifier)
+    labels = labels.where(~held_out)
+    classifier = toxicity.fit_dictionaries(docs, labels)
+    measured = toxicity.measure(docs, classifier)
+    scores = toxicity.score_evidence(measured, toxicity.set_threshold(classifier, measured, labels))
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 

@@ -14,9 +14,8 @@ from __future__ import annotations
 import math
 import zlib
 from collections import Counter
-from collections.abc import Callable
-from dataclasses import dataclass
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 import zstandard
@@ -24,10 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brandlens.llm.decontaminate import split_words
-from brandlens.llm.text import as_bytes, map_batches, with_column_names
+from brandlens.llm.text import as_bytes, map_batches, small_batches, with_column_names
+from brandlens.session import fresh_dir
 
 RUN = 4
-CACHED_WORDS = 500_000
+# Words whose savings a task remembers.
+CACHED_WORDS = 200_000
 
 
 def letter_runs(word: bytes) -> list[bytes]:
@@ -54,9 +55,11 @@ class Classifier:
     threshold: float = 1.0
 
 
-@lru_cache(maxsize=2)
-def _windows(classifier: Classifier) -> Callable[[bytes], int]:
-    """Bytes that the toxic dictionary saves on a word, against the ordinary one."""
+def word_savings(classifier: Classifier) -> Callable[[bytes], int]:
+    """Bytes that the toxic dictionary saves on a word, against the ordinary one.
+
+    The function remembers words; each task makes its own, so the memory is free once the task ends.
+    """
     if not classifier.toxic or not classifier.ordinary:
         return lambda word: 0
     ordinary, toxic, known = _compressor(classifier.ordinary), _compressor(classifier.toxic), {}
@@ -72,9 +75,8 @@ def _windows(classifier: Classifier) -> Callable[[bytes], int]:
     return saved
 
 
-def evidence(texts: list[bytes], classifier: Classifier) -> list[int]:
+def evidence(texts: list[bytes], saved: Callable[[bytes], int]) -> list[int]:
     """Bytes that the toxic dictionary saves on the different words of each text; other words don't count against it."""
-    saved = _windows(classifier)
     return [sum([n for w in set(split_words(text)) if (n := saved(w)) > 0]) for text in texts]
 
 
@@ -98,21 +100,22 @@ def _count(docs: DataFrame, pieces: Callable[[bytes], set[bytes]]) -> DataFrame:
     return counted.groupBy("piece").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
 
 
-def train(
+def fit_dictionaries(
     docs: DataFrame, labels: DataFrame, sample: int = 8000, ordinary_words: int = 4000, toxic_pieces: int = 1000
 ) -> Classifier:
-    """Train on ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic`` 0 or 1).
+    """The dictionaries for ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
-    The dictionaries come from at most ``sample`` documents of each label, drawn by a hash of their id; the
-    threshold is set on all labelled documents, in their own mix.  Rows without an id or label are left out.  Without toxic or without ordinary examples every text scores 0.
+    They come from at most ``sample`` documents of each label, drawn by a hash of their id, and hold the
+    ``ordinary_words`` most frequent ordinary words and the ``toxic_pieces`` most frequent telling parts of
+    toxic ones.  Rows without an id or label are left out; repeated rows count each time.  Without toxic or
+    without ordinary examples both are empty.
     """
-    labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("doc_id is not null")
+    labels = _labels(labels)
     drawn = [
         labels.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for kind in (0, 1)
     ]
     chosen = F.broadcast(drawn[0].unionByName(drawn[1]))  # at most twice the sample
-    every = with_column_names(docs, {"doc_id": F.col("doc_id"), "text": F.col("text")})
-    docs = every.join(chosen, "doc_id")
+    docs = with_column_names(docs, {"doc_id": F.col("doc_id"), "text": F.col("text")}).join(chosen, "doc_id")
     sizes = dict(docs.groupBy("toxic").count().collect())
     n0, n1 = sizes.get(0, 0), sizes.get(1, 0)
     if not n0 or not n1:
@@ -126,10 +129,9 @@ def train(
         part < 1, F.col("ordinary") * F.log((1 - part) / (1 - share))
     ).otherwise(0)
     frequent = (F.col("toxic") / n1) > 8 * F.col("ordinary") / n0
-    marked = runs.where(frequent).withColumn("surprise", surprise).where(F.col("surprise") > 6)
-    found = marked.orderBy(F.desc("surprise"), "piece").limit(20_000).collect()
+    marked = runs.where(frequent).withColumn("surprise", surprise)
     need = math.log(max(2, runs.count()))
-    telling = {bytes(r.piece) for r in found if r.surprise >= need}
+    telling = {bytes(r.piece) for r in marked.where(F.col("surprise") >= max(6, need)).collect()}  # runs of the sample
 
     def stretches(text: bytes) -> set[bytes]:
         out = set()
@@ -152,54 +154,77 @@ def train(
         top = counted.where(F.col(column) > 0).orderBy(F.desc(column), "piece").limit(n).collect()
         return tuple(bytes(r.piece) for r in reversed(top))
 
-    classifier = Classifier(
+    return Classifier(
         most(_count(docs.where("toxic = 0"), words), "ordinary", ordinary_words),
         most(_count(docs.where("toxic = 1"), stretches), "toxic", toxic_pieces),
     )
-    return Classifier(classifier.ordinary, classifier.toxic, _threshold(every.join(labels.where("toxic in (0, 1)"), "doc_id"), classifier))
 
 
-def _threshold(docs: DataFrame, classifier: Classifier) -> float:
-    """The evidence from which on the labelled documents are told apart with the fewest errors.
+def _labels(labels: DataFrame) -> DataFrame:
+    labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    return labels.where("doc_id is not null and toxic in (0, 1)")
+
 
-    It is above all that was found if any other would reject more ordinary documents than toxic ones.
+def measure(docs: DataFrame, classifier: Classifier) -> DataFrame:
+    """``doc_id`` and ``found``, the evidence of every document; null and empty texts have none.
+
+    The result is stored, as each text is costly to compress and several steps read it.  ``docs`` needs
+    ``doc_id`` and ``text``; other columns are ignored.
     """
+    docs = with_column_names(docs, {"doc_id": F.col("doc_id"), "text": F.col("text")})
 
-    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = evidence(as_bytes(batch.column("text")), classifier)
-        return pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), batch.column("toxic")], ["found", "toxic"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        saved = word_savings(classifier)
+        for batch in small_batches(batches):
+            found = pa.array(evidence(as_bytes(batch.column("text")), saved), pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), found], ["doc_id", "found"])
+
+    folder = fresh_dir(docs.sparkSession, "toxicity")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    docs.mapInArrow(run, f"doc_id {kind}, found long").write.parquet(folder)
+    return docs.sparkSession.read.parquet(folder)
+
+
+def set_threshold(classifier: Classifier, measured: DataFrame, labels: DataFrame) -> Classifier:
+    """Set the evidence from which on all labelled documents are told apart with the fewest errors.
 
-    counted = map_batches(docs.select("text", "toxic"), run, "found long, toxic int").where("found > 0")
-    levels = counted.groupBy("found").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).orderBy(F.desc("found"))
+    ``measured`` comes from :func:`measure`.  The threshold is above all that was found if any other would
+    reject more ordinary documents than toxic ones.
+    """
+    known = measured.where("found > 0").join(_labels(labels), "doc_id")
+    levels = known.groupBy("found").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).orderBy(F.desc("found"))
     rows = levels.collect()  # one for each number of bytes saved
     best, threshold, right = 0, rows[0].found + 1 if rows else 1, 0
     for row in rows:
         right += row.toxic - (row.n - row.toxic)
         if right >= best:
             best, threshold = right, row.found
-    return float(threshold)
+    return replace(classifier, threshold=float(threshold))
 
 
-def score_documents(docs: DataFrame, classifier: Classifier) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1) of every document; null and empty texts score 0.
+def train(docs: DataFrame, labels: DataFrame, **settings: int) -> Classifier:
+    """Fit the dictionaries, with the ``settings`` of :func:`fit_dictionaries`, and set the threshold."""
+    classifier = fit_dictionaries(docs, labels, **settings)
+    return set_threshold(classifier, measure(docs, classifier), labels) if classifier.toxic else classifier
 
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.
-    """
-    docs = with_column_names(docs, {"doc_id": F.col("doc_id"), "text": F.col("text")})
 
-    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        scores = [to_score(n, classifier.threshold) for n in evidence(as_bytes(batch.column("text")), classifier)]
-        return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())], ["doc_id", "score"])
+def score_evidence(measured: DataFrame, classifier: Classifier) -> DataFrame:
+    """``doc_id`` and ``score`` (0 to 1) of every document that :func:`measure` has read."""
+    return measured.select("doc_id", to_score(F.col("found"), classifier.threshold).alias("score"))
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return map_batches(docs, run, f"doc_id {kind}, score double")
+
+def score_documents(docs: DataFrame, classifier: Classifier) -> DataFrame:
+    """``doc_id`` and ``score`` (0 to 1) of every document; null and empty texts score 0."""
+    return score_evidence(measure(docs, classifier), classifier)
 
 
 def keep_ordinary(docs: DataFrame, classifier: Classifier, cut: float = 0.3) -> DataFrame:
-    """The rows of ``docs`` that score below ``cut``, with all their columns."""
+    """The rows of ``docs`` that score below ``cut``, with all their columns, repeated rows each time."""
 
-    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = evidence(as_bytes(batch.column("text")), classifier)
-        return batch.filter(pa.array([to_score(n, classifier.threshold) < cut for n in found]))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        saved = word_savings(classifier)
+        for batch in small_batches(batches):
+            found = evidence(as_bytes(batch.column("text")), saved)
+            yield batch.filter(pa.array([to_score(n, classifier.threshold) < cut for n in found]))
 
-    return map_batches(docs, run, docs.schema)
+    return docs.mapInArrow(run, docs.schema)
