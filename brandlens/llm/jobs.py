@@ -9,13 +9,16 @@ from brandlens.llm import (
     decontaminate,
     html_text,
     jaccard_join,
+    language,
     language_model,
     line_runs,
     mixing,
     quality,
+    search,
     surrogates,
     token_shards,
     toxicity,
+    whitening,
 )
 from brandlens.session import fresh_dir
 
@@ -102,3 +105,37 @@ def surrogates_job(spark: SparkSession, folder: str, key: str = "change me") ->
     """Replace the personal data of every document by surrogates."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     return surrogates.replace_personal_data(docs.select("doc_id", "text"), key)
+
+
+def ranked_search_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents for each benchmark item."""
+    docs, benchmark = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "benchmark"))
+    return search.search_documents(docs, benchmark, k=10)
+
+
+def whitened_embeddings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight whitened components of every embedding, one row each, with measures of the whole fit."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    columns = "vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error"
+    fit = whitening.fit_whitening(vectors, components=8)
+    if fit is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    explained = F.array(*[F.lit(float(e / fit.total_variance)) for e in fit.variances])
+    rows = whitening.whiten(vectors, fit).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(fit.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        F.get(explained, F.col("place")).alias("explained"),
+        F.lit(whitening.identity_error(vectors, fit)).alias("identity_error"),
+    ).select(*columns)
+
+
+def language_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Name the language of every document, with a model of two thirds of them."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    found = language.predict_language(docs, language.train(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
