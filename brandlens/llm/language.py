@@ -2,7 +2,9 @@
 
 For each language a tree holds the bytes that followed every context of up to ``ORDER`` bytes in its
 training texts.  A byte is coded from the longest context that knows it; every longer context that does
-not adds the cost of its escape.  The language whose tree codes a text in the fewest bits is the one named.
+not adds the cost of its escape.  The language whose tree codes a text in the fewest bits is the one named,
+with a limit on what a single word counts against a language: a passage quoted in another one, which is very
+dear to code, does not outweigh the text around it.
 The trees don't change while they score, so the cost of each byte in each context is worked out beforehand
 and a text is scored by table lookups.
 
@@ -61,6 +63,7 @@ def _grams(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray, np.n
     grams = np.zeros(len(stream), np.uint64)
     for i in range(order + 1):
         grams[order:] |= stream[order - i : len(stream) - i].astype(np.uint64) << np.uint64(8 * i)
+    grams[:order] = 32
     return grams, ends - sizes + order, ends
 
 
@@ -138,12 +141,15 @@ def train(docs: DataFrame, sample: int = 3000, order: int = ORDER) -> LanguageMo
     return build_model(languages, counts, order) if languages else LanguageModel((), ())
 
 
-def code_lengths(texts: list[bytes], model: LanguageModel) -> np.ndarray:
-    """Bits that each language's tree needs for each text."""
+def code_lengths(texts: list[bytes], model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """Bits that each language's tree needs for each word, and the place of each text's first word."""
     order = len(model.levels) - 1
     grams, starts, ends = _grams(texts, order)
     bits = np.zeros((len(grams), len(model.languages)), np.float32)
-    open_ = np.arange(len(grams))
+    inside = np.zeros(len(grams) + 1, np.int8)
+    inside[starts] += 1
+    inside[ends] -= 1
+    open_ = np.flatnonzero(np.cumsum(inside[:-1]))  # all bytes but those between two texts
     for level, length in zip(model.levels, range(order, -1, -1)):
         keys = grams[open_] & np.uint64((1 << 8 * (length + 1)) - 1)
         at, known = _place(level.grams, keys)
@@ -152,13 +158,16 @@ def code_lengths(texts: list[bytes], model: LanguageModel) -> np.ndarray:
         at, known = _place(level.contexts, keys >> np.uint64(8))
         bits[open_[known]] += level.escapes[at[known]]
     bits[open_] += 8  # bytes that no language has seen
-    return np.add.reduceat(bits.astype(np.float64), np.column_stack([starts, ends]).ravel())[::2]
+    # A word ends with its space.
+    words = np.concatenate([[0], np.flatnonzero((grams & np.uint64(255)) == 32)[:-1] + 1])
+    return np.add.reduceat(bits, words), np.searchsorted(words, starts)
 
 
-def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def predict_language(docs: DataFrame, model: LanguageModel, most: float = 8.0) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` of every document.
 
-    ``score`` is the probability of the language if all are equally likely beforehand.  Ties go to the
+    No word counts more than ``most`` bits against a language.  ``score`` is the probability of the language
+    if all are equally likely beforehand.  Ties go to the
     first language by name.  A text that is null or has no letter is ``und`` with score 0, as is every
     text if no language was learned.  ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.
     """
@@ -172,7 +181,9 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
             names, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
             real = np.flatnonzero([bool(t) for t in texts])
             if model.languages and len(real):
-                bits = code_lengths([texts[i] for i in real], model)
+                bits, first = code_lengths([texts[i] for i in real], model)
+                excess = np.minimum(bits - bits.min(1, keepdims=True), most)
+                bits = np.add.reduceat(excess.astype(float), first)
                 best = bits.argmin(1)
                 names[real] = np.array(model.languages, object)[best]
                 scores[real] = 1 / np.exp2(bits.min(1)[:, None] - bits).sum(1)

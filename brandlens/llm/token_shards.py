@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brandlens.llm.text import as_bytes, mix, with_column_names
+from brandlens.llm.text import as_bytes, mix, small_batches, with_column_names
 
 END, PAD = b"\xff", b"\xfe"
 
@@ -80,7 +80,7 @@ def pack_sequences(docs: DataFrame, plan: dict, length: int, key: int, with_toke
                 columns.append(pa.array([stream[i * length : (i + 1) * length] for i in range(n)], pa.binary()))
             return pa.RecordBatch.from_arrays(columns, ["slot", "doc_ids", "tokens"][: len(columns)])
 
-        for batch in batches:
+        for batch in small_batches(batches):
             ids_type = batch.column("doc_id").type
             ids = pa.concat_arrays([pa.array(rest_ids, ids_type), batch.column("doc_id")])
             texts = as_bytes(batch.column("text"))

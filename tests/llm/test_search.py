@@ -108,6 +108,7 @@ SENTENCES = {
 def test_language_of_held_out_texts(spark):
     draws = random.Random(1)
     rows = [(i, " ".join(draws.choices(SENTENCES[lang].split(), k=20)), lang) for i in range(300) for lang in [[*SENTENCES][i % 3]]]
+    rows.append((499, rows[0][1] + " " + " ".join(SENTENCES["de"].split()[:7]), "en"))  # quotes another language
     odd = [(500, None, None), (501, "", "en"), (502, "12 - 34!", "de"), (503, "THE MONEY OF THE MAN " * 9000, None), (504, "Ж", None)]
     docs = spark.createDataFrame([(*r, 1.0) for r in rows + odd], "doc_id long, text string, lang string, score double")
     model = language.train(docs.where("doc_id % 3 != 1 or doc_id % 2 = 0"), sample=150)
@@ -128,7 +129,7 @@ def test_code_lengths_are_exact():
         counts.append((found, n.astype(float)))
     model = language.build_model([*texts], counts, order)
     asked = [b"abrand", b"xyz", b"a"]
-    bits = language.code_lengths(asked, model)
+    bits = np.add.reduceat(*language.code_lengths(asked, model))
     for i, own in enumerate(texts.values()):
         followed = {}
         for text in own:
