@@ -45,6 +45,11 @@ JSON_OPTIONS = {
 }
 
 
+def allow_repeated_keys(feed: DataFrame) -> None:
+    """Let the session's JSON values repeat a key, which JSON permits; the last value counts."""
+    feed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def _absent_or_null(v: Column) -> Column:
     return v.isNull() | F.is_variant_null(v)
 
@@ -60,6 +65,7 @@ def validate_feed(feed: DataFrame) -> DataFrame:
     callers remove copies.  The JSON is parsed once; values used by several
     checks are computed once in a first projection.
     """
+    allow_repeated_keys(feed)
     j = F.from_json("value", STATUS_JSON_SCHEMA, JSON_OPTIONS)
     df = feed.select("kafka_partition", "kafka_offset", "kafka_ts", "value", j.alias("j"))
     trimmed = F.expr("trim(BOTH ' \\t\\n\\r' FROM value)")
@@ -162,24 +168,41 @@ def checked_once(feed: DataFrame) -> DataFrame:
     return checked.persist()
 
 
-def timestamp_readings(feed: DataFrame) -> DataFrame:
-    """Every JSON-object record with a string ``created_at``: the raw text, its instant and local date."""
-    j = F.from_json("value", "created_at variant, _corrupt string", JSON_OPTIONS)
+def _objects(feed: DataFrame, schema: str) -> DataFrame:
+    """Records whose value is a JSON object, with its fields of ``schema`` as ``j``."""
+    allow_repeated_keys(feed)
+    j = F.from_json("value", f"{schema}, _corrupt string", JSON_OPTIONS)
     df = feed.select("kafka_partition", "kafka_offset", "value", j.alias("j"))
     trimmed = F.expr("trim(BOTH ' \\t\\n\\r' FROM value)")
     # Text after the object would else go unnoticed.
     one_value = F.coalesce(F.json_array_length(F.concat(F.lit("["), F.col("value"), F.lit("]"))) == 1, F.lit(False))
-    is_object = (
+    return df.filter(
         F.col("value").isNotNull()
         & F.col("j._corrupt").isNull()
         & (F.left(trimmed, F.lit(1)) == "{")
         & (F.right(trimmed, F.lit(1)) == "}")
         & one_value
     )
+
+
+def withdrawn_ids(feed: DataFrame) -> DataFrame:
+    """``id`` of every status that a delete notice withdraws, once each.
+
+    A notice is a JSON object with the text ``delete.status.id_str``, 1 to 19 ASCII digits within BIGINT.
+    """
+    named = F.try_variant_get(F.col("j.delete"), "$.status.id_str", "variant")
+    digits = F.when(F.schema_of_variant(named) == "STRING", _as_string(named))
+    ids = _objects(feed, "delete variant").select(F.when(digits.rlike("^[0-9]{1,19}\\z"), digits.try_cast("bigint")).alias("id"))
+    return ids.where("id is not null").distinct()
+
+
+def timestamp_readings(feed: DataFrame) -> DataFrame:
+    """Every JSON-object record with a string ``created_at``: the raw text, its instant and local date."""
     is_string = F.schema_of_variant(F.col("j.created_at")) == "STRING"
     raw = _as_string(F.col("j.created_at"))
     return (
-        df.filter(is_object & F.coalesce(is_string, F.lit(False)))
+        _objects(feed, "created_at variant")
+        .filter(F.coalesce(is_string, F.lit(False)))
         .select(
             "kafka_partition",
             "kafka_offset",

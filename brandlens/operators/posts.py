@@ -35,12 +35,34 @@ def in_date_range(posts: DataFrame, start: str, end: str) -> DataFrame:
     return posts.filter(F.col("created_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
 
 
-def brand_slice(posts: DataFrame, brand: str, sentiment: str | None = None) -> DataFrame:
-    """One brand's posts, optionally of one label; brands compare exactly."""
-    out = posts.filter(F.col("brand") == brand)
+def brand_posts(
+    posts: DataFrame,
+    members: DataFrame,
+    brand: str | None = None,
+    sentiment: str | None = None,
+    topic: int | None = None,
+    start: str | None = None,
+    end: str | None = None,
+) -> DataFrame:
+    """The distinct posts behind a figure of the reports; a condition left out restricts nothing.
+
+    Brand and sentiment compare exactly, and both dates are included.  With a ``topic``, ``members`` must list
+    the post in it under the post's own brand and sentiment.
+    """
+    # The conditions come first, so that repeats are removed among the chosen posts only.
+    chosen = posts.select(*POST_COLUMNS)
+    if brand is not None:
+        chosen = chosen.filter(F.col("brand") == brand)
     if sentiment is not None:
-        out = out.filter(F.col("sentiment") == sentiment)
-    return out
+        chosen = chosen.filter(F.col("sentiment") == sentiment)
+    if start is not None:
+        chosen = chosen.filter(F.col("created_date") >= F.lit(start).cast("date"))
+    if end is not None:
+        chosen = chosen.filter(F.col("created_date") <= F.lit(end).cast("date"))
+    if topic is not None:
+        listed = members.filter(F.col("topic") == topic).select(F.col("tweet_id").alias("id"), "brand", "sentiment")
+        chosen = chosen.join(listed, ["id", "brand", "sentiment"], "left_semi")
+    return chosen.distinct().select(*POST_COLUMNS)
 
 
 def one_row_per_id(posts: DataFrame) -> DataFrame:

@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from brandlens.functions.brands import all_brands
 from brandlens.functions.sentiment import sentiment_label
-from brandlens.operators.posts import LABELS, branded, distinct_posts, in_date_range, report_posts
+from brandlens.operators.posts import LABELS, branded, distinct_posts, in_date_range, labelled, report_posts
 
 # Date range of the dashboard's default view, both ends included.
 DEFAULT_START = "2024-01-08"
@@ -161,3 +162,22 @@ def sentiment_labels(posts: DataFrame) -> DataFrame:
         label.alias("label"),
         F.coalesce(F.col("sentiment") == label, F.lit(False)).alias("agrees"),
     )
+
+
+def brand_comparisons(posts: DataFrame, brands: list[str]) -> DataFrame:
+    """Per pair of brands named in one post, the first in list order first: posts, labels and mean score.
+
+    Counts posts with one of the three labels, whatever brand they are stored under; a post that names three
+    brands counts for three pairs.
+    """
+    named = labelled(distinct_posts(posts)).select("sentiment", "score", all_brands(F.col("text"), brands).alias("named"))
+    pairs = F.flatten(
+        F.transform(
+            "named", lambda a, i: F.transform(F.slice("named", i + 2, F.size("named")), lambda b: F.struct(a.alias("a"), b.alias("b")))
+        )
+    )
+    rows = named.where(F.size("named") > 1).select("sentiment", "score", F.explode(pairs).alias("pair"))
+    labels = [F.count_if(F.col("sentiment") == label).cast("long").alias(f"{label}_count") for label in LABELS]
+    return rows.groupBy(F.col("pair.a").alias("brand_a"), F.col("pair.b").alias("brand_b")).agg(
+        F.count(F.lit(1)).alias("n_posts"), *labels, F.avg("score").alias("avg_score")
+    )

@@ -3,10 +3,12 @@
 One latent Dirichlet allocation model is fitted per brand and sentiment
 group, with expectation-maximisation (3 topics, 35 iterations, document
 concentration ``50/3 + 1``, topic concentration 1.1, fixed seed).  Each fit is
-a distributed MLlib job over that group's documents; fits of different groups
-run concurrently from a small thread pool.  Only group keys and each group's
-vocabulary reach the driver; the vocabulary becomes the count vectoriser of
-the group, whose size the model itself (topics x terms) already implies.
+a distributed MLlib job; fits of different groups run concurrently from a small
+thread pool.
+
+Documents are stored as sparse vectors of term ids, in one folder per group, so
+that a fit or an assignment reads its own group's files only.  Term ids turn into
+terms in a join; no vocabulary passes through Python.
 """
 
 from __future__ import annotations
@@ -16,10 +18,13 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import LDA, LocalLDAModel
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from brandlens.session import fresh_dir
 
 GROUP = ["brand", "sentiment"]
 
@@ -30,8 +35,17 @@ TERMS_PER_TOPIC = 10
 TOPIC_CONCENTRATION = 1.1
 SEED = 20240319
 PARALLEL_FITS = 16
-# Documents per partition of one group's fit.
-DOCS_PER_PARTITION = 20_000
+# Partitions of a fit.  The start values of a fit depend on it, so it is a setting and not a function of the data.
+FIT_PARTITIONS = 4
+
+VECTOR_SCHEMA = T.StructType(
+    [
+        T.StructField("id", T.LongType()),
+        T.StructField("features", VectorUDT()),
+        T.StructField("brand", T.StringType()),
+        T.StructField("sentiment", T.StringType()),
+    ]
+)
 
 # Headings of the text report, per label.
 LABEL_NAMES = {"pos": "POSITIVE", "neu": "NEUTRAL", "neg": "NEGATIVE"}
@@ -39,111 +53,89 @@ LABEL_NAMES = {"pos": "POSITIVE", "neu": "NEUTRAL", "neg": "NEGATIVE"}
 
 @dataclass
 class GroupModel:
+    """The model of one group, over the term ids of its vocabulary."""
+
     brand: str
     sentiment: str
-    vocab: list[str]
     model: LocalLDAModel
 
+    def of_group(self, rows: DataFrame) -> DataFrame:
+        return rows.filter((F.col("brand") == self.brand) & (F.col("sentiment") == self.sentiment))
+
 
 def doc_concentration(k: int = N_TOPICS) -> float:
     return 50.0 / k + 1.0
 
 
-def group_vectors(tokens: DataFrame, vocab: list[str]) -> DataFrame:
-    """Count vectors of one group's documents over its vocabulary (term id = list position)."""
-    cv = CountVectorizerModel.from_vocabulary(vocab, inputCol="tokens", outputCol="features")
-    return cv.transform(tokens)
-
-
-def _fit_one(
-    docs: DataFrame,
-    key: tuple[str, str],
-    vocab: list[str],
-    k: int,
-    max_iter: int,
-    seed: int,
-    n_docs: int | None = None,
-) -> GroupModel:
-    brand, sentiment = key
-    docs = docs.filter((F.col("brand") == brand) & (F.col("sentiment") == sentiment))
-    if n_docs is not None:
-        # Each EM iteration runs a few stages over the group's documents; a
-        # small group in many partitions pays task overhead on every one.
-        docs = docs.coalesce(max(1, -(-n_docs // DOCS_PER_PARTITION)))
-    docs = group_vectors(docs, vocab)
-    # Documents without a vocabulary token carry no information for the fit.
-    vectors = docs.filter(
-        F.aggregate(vector_to_array("features"), F.lit(0.0), lambda a, x: a + x) > 0
-    )
-    lda = LDA(
-        k=k,
-        maxIter=max_iter,
-        optimizer="em",
-        seed=seed,
-        docConcentration=[doc_concentration(k)],
-        topicConcentration=TOPIC_CONCENTRATION,
-        featuresCol="features",
-    )
-    model = lda.fit(vectors)
-    return GroupModel(brand, sentiment, vocab, model.toLocal())
+def term_vectors(counts: DataFrame, vocab_index: DataFrame, folder: str | None = None) -> DataFrame:
+    """Store documents as sparse vectors: ``id, features, brand, sentiment``, one folder per group.
 
-
-def group_vocabularies(vocab_index: DataFrame) -> dict[tuple[str, str], list[str]]:
-    """Each modelled group's vocabulary, ordered by term id."""
-    rows = (
-        vocab_index.groupBy(*GROUP)
-        .agg(F.array_sort(F.collect_list(F.struct("term_id", "term"))).alias("_t"))
-        .select(*GROUP, F.transform("_t", lambda s: s["term"]).alias("terms"))
-        .collect()
+    ``counts`` has ``brand, sentiment, id, term_id, n``.  Documents without a vocabulary term have no row.
+    """
+    spark = counts.sparkSession
+    folder = folder or fresh_dir(spark, "term_vectors")
+    sizes = vocab_index.groupBy(*GROUP).agg((F.max("term_id") + 1).alias("_size"))
+    terms = F.array_sort(F.collect_list(F.struct("term_id", "n")))
+    docs = counts.groupBy(*GROUP, "id").agg(terms.alias("_terms")).join(F.broadcast(sizes), GROUP)  # one row per group
+    # The fields in which MLlib stores a sparse vector.
+    vector = F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.col("_size").cast("int").alias("size"),
+        F.col("_terms.term_id").cast("array<int>").alias("indices"),
+        F.col("_terms.n").cast("array<double>").alias("values"),
     )
-    return {(r["brand"], r["sentiment"]): list(r["terms"]) for r in rows}
+    docs = docs.select("id", vector.alias("features"), *GROUP).hint("rebalance", *GROUP)
+    docs.write.partitionBy(*GROUP).parquet(folder)
+    return spark.read.schema(VECTOR_SCHEMA).parquet(folder)
 
 
 def fit_group_models(
-    tokens: DataFrame,
-    vocab_index: DataFrame,
+    vectors: DataFrame,
     k: int = N_TOPICS,
     max_iter: int = MAX_ITERATIONS,
     seed: int = SEED,
     parallel: int = PARALLEL_FITS,
+    partitions: int = FIT_PARTITIONS,
 ) -> list[GroupModel]:
-    """Fit one LDA model per group that has a vocabulary.
+    """Fit one LDA model per group of :func:`term_vectors`.
 
-    ``tokens`` is ``(brand, sentiment, id, tokens)`` with one row per post.
-    """
-    vocabs = group_vocabularies(vocab_index)
-    own_cache = not tokens.is_cached
-    cached = tokens.persist() if own_cache else tokens
-    sizes = {(r["brand"], r["sentiment"]): r["n"] for r in cached.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("n")).collect()}
-    try:
-        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-            futures = [
-                pool.submit(_fit_one, cached, key, vocab, k, max_iter, seed, sizes.get(key))
-                for key, vocab in sorted(vocabs.items())
-            ]
-            return [f.result() for f in futures]
-    finally:
-        if own_cache:
-            cached.unpersist()
-
-
-def topic_distributions(spark: SparkSession, models: list[GroupModel]) -> DataFrame:
-    """Every term's probability in every topic of every model: ``(brand, sentiment, topic, term_id, term, weight)``.
-
-    Read from each fitted model's topic matrix (vocabulary x topics, already
-    held by the model), normalised per topic as the model's own topic
-    description does.
+    The same vectors, seed and ``partitions`` give the same start; raise ``partitions`` for groups too large for
+    so few tasks.
     """
-    rows = []
-    for gm in models:
-        matrix = gm.model.topicsMatrix().toArray()
-        for topic in range(matrix.shape[1]):
-            column = matrix[:, topic]
-            total = float(column.sum())
-            for term_id, term in enumerate(gm.vocab):
-                rows.append((gm.brand, gm.sentiment, topic, term_id, term, float(column[term_id]) / total))
-    return spark.createDataFrame(
-        rows, "brand string, sentiment string, topic int, term_id int, term string, weight double"
+    groups = sorted(map(tuple, vectors.select(*GROUP).distinct().collect()))
+
+    def fit(group: tuple[str, str]) -> GroupModel:
+        docs = vectors.filter((F.col("brand") == group[0]) & (F.col("sentiment") == group[1]))
+        lda = LDA(
+            k=k,
+            maxIter=max_iter,
+            optimizer="em",
+            seed=seed,
+            docConcentration=[doc_concentration(k)],
+            topicConcentration=TOPIC_CONCENTRATION,
+            featuresCol="features",
+        )
+        return GroupModel(*group, lda.fit(docs.repartition(partitions, "id").sortWithinPartitions("id")).toLocal())
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        return list(pool.map(fit, groups))
+
+
+def topic_distributions(vocab_index: DataFrame, models: list[GroupModel]) -> DataFrame:
+    """Every term's probability in every topic of every model: ``(brand, sentiment, topic, term_id, term, weight)``."""
+    spark, folder = vocab_index.sparkSession, fresh_dir(vocab_index.sparkSession, "topic_weights")
+    schema = "topic int, term_id int, weight double, brand string, sentiment string"
+    for i, own in enumerate(models):
+        topics = own.model.describeTopics(own.model.vocabSize())
+        pairs = F.explode(F.arrays_zip("termIndices", "termWeights")).alias("t")
+        rows = topics.select("topic", pairs).select(
+            "topic", F.col("t.termIndices").alias("term_id"), F.col("t.termWeights").alias("weight"),
+            F.lit(own.brand).alias("brand"), F.lit(own.sentiment).alias("sentiment"),
+        )
+        rows.write.parquet(f"{folder}/{i:05d}")
+    weights = spark.read.schema(schema).parquet(f"{folder}/*") if models else spark.createDataFrame([], schema)
+    return weights.join(vocab_index.select(*GROUP, "term_id", "term"), [*GROUP, "term_id"]).select(
+        *GROUP, "topic", "term_id", "term", "weight"
     )
 
 
@@ -157,54 +149,57 @@ def top_terms(distributions: DataFrame, n: int = TERMS_PER_TOPIC) -> DataFrame:
     )
 
 
-def assign_topics(tokens: DataFrame, models: list[GroupModel]) -> DataFrame:
+def topic_mixes(vectors: DataFrame, models: list[GroupModel]) -> DataFrame:
+    """``brand, sentiment, id, mix``: the share of each topic in every document of a modelled group."""
+    out = vectors.sparkSession.createDataFrame([], "brand string, sentiment string, id bigint, mix array<double>")
+    for own in models:
+        scored = own.model.transform(own.of_group(vectors))
+        out = out.unionByName(scored.select(*GROUP, "id", vector_to_array("topicDistribution").alias("mix")))
+    return out
+
+
+def assign_topics(documents: DataFrame, vectors: DataFrame, models: list[GroupModel]) -> DataFrame:
     """Most probable topic of every document of a modelled group (lowest index on ties).
 
-    Documents without a vocabulary token get a null topic and probability.
+    ``documents`` has ``brand, sentiment, id``; those without a vector get a null topic and probability.
     """
-    frames = []
-    for gm in models:
-        docs = tokens.filter((F.col("brand") == gm.brand) & (F.col("sentiment") == gm.sentiment))
-        vec = group_vectors(docs, gm.vocab)
-        scored = gm.model.transform(vec)
-        theta = vector_to_array("topicDistribution")
-        has_terms = F.aggregate(vector_to_array("features"), F.lit(0.0), lambda a, x: a + x) > 0
-        frames.append(
-            scored.select(
-                *GROUP,
-                "id",
-                F.when(has_terms, (F.array_position(theta, F.array_max(theta)) - 1).cast("int")).alias("topic"),
-                F.when(has_terms, F.array_max(theta)).alias("probability"),
-            )
-        )
-    if not frames:
-        return tokens.sparkSession.createDataFrame(
-            [], "brand string, sentiment string, id bigint, topic int, probability double"
-        )
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    modelled = documents.sparkSession.createDataFrame([(m.brand, m.sentiment) for m in models], "brand string, sentiment string")
+    documents = documents.select(*GROUP, "id").join(F.broadcast(modelled), GROUP, "left_semi")  # one row per group
+    topic = (F.array_position("mix", F.array_max("mix")) - 1).cast("int")
+    mixes = topic_mixes(vectors, models).select(*GROUP, "id", topic.alias("topic"), F.array_max("mix").alias("probability"))
+    return documents.join(mixes, [*GROUP, "id"], "left")
+
 
+def held_out_perplexity(mixes: DataFrame, distributions: DataFrame, held_out: DataFrame) -> DataFrame:
+    """Per group: ``n_predicted`` held-out tokens and the ``perplexity`` of their documents' mixes on them.
 
-def save_models(spark: SparkSession, models: list[GroupModel], path: str) -> None:
-    """Save each model and a manifest ``(brand, sentiment, model_path, vocab)`` for later reuse."""
-    rows = []
-    for i, gm in enumerate(models):
+    ``held_out`` has ``brand, sentiment, id, term_id, n``.
+    """
+    by_topic = F.array_sort(F.collect_list(F.struct("topic", "weight")))
+    weights = distributions.groupBy(*GROUP, "term_id").agg(by_topic.alias("_w")).select(*GROUP, "term_id", F.col("_w.weight").alias("weights"))
+    likelihood = F.aggregate(F.zip_with("mix", "weights", lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x)
+    tokens = held_out.join(weights, [*GROUP, "term_id"]).join(mixes, [*GROUP, "id"])
+    return tokens.groupBy(*GROUP).agg(
+        F.sum("n").cast("long").alias("n_predicted"), F.exp(-F.sum(F.col("n") * F.log(likelihood)) / F.sum("n")).alias("perplexity")
+    )
+
+
+def save_models(vocab_index: DataFrame, models: list[GroupModel], path: str) -> None:
+    """Save each model, a manifest ``(brand, sentiment, model_path)`` and the vocabulary for later reuse."""
+    spark, rows = vocab_index.sparkSession, []
+    for i, own in enumerate(models):
         model_path = os.path.join(path, "models", f"group-{i:05d}")
-        gm.model.write().overwrite().save(model_path)
-        rows.append((gm.brand, gm.sentiment, model_path, gm.vocab))
-    manifest = spark.createDataFrame(rows, "brand string, sentiment string, model_path string, vocab array<string>")
-    manifest.write.mode("overwrite").parquet(os.path.join(path, "manifest"))
-
-
-def load_models(spark: SparkSession, path: str) -> list[GroupModel]:
-    """Load models saved by :func:`save_models`."""
-    manifest = spark.read.parquet(os.path.join(path, "manifest")).collect()
-    return [
-        GroupModel(r["brand"], r["sentiment"], list(r["vocab"]), LocalLDAModel.load(r["model_path"]))
-        for r in manifest
-    ]
+        own.model.write().save(model_path)
+        rows.append((own.brand, own.sentiment, model_path))
+    spark.createDataFrame(rows, "brand string, sentiment string, model_path string").write.parquet(f"{path}/manifest")
+    vocab_index.write.parquet(f"{path}/vocabulary")
+
+
+def load_models(spark: SparkSession, path: str) -> tuple[DataFrame, list[GroupModel]]:
+    """The vocabulary and the models saved by :func:`save_models`."""
+    manifest = spark.read.parquet(f"{path}/manifest").collect()
+    models = [GroupModel(r.brand, r.sentiment, LocalLDAModel.load(r.model_path)) for r in manifest]
+    return spark.read.parquet(f"{path}/vocabulary"), models
 
 
 def _strip_zeros(s):

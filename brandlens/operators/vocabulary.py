@@ -100,12 +100,33 @@ def vocabulary_index(vocab: DataFrame) -> DataFrame:
     return ranked.withColumn("term_id", (F.col("_rank") - 1).cast("int")).drop("_rank")
 
 
-def document_term_counts(tokens: DataFrame, vocab_index: DataFrame) -> DataFrame:
+def stop_words(counts: DataFrame, thresholds: DataFrame, max_stop: int = MAX_STOP_WORDS) -> DataFrame:
+    """``brand, sentiment, stop_words``: each group's most frequent terms at or above its threshold, at most ``max_stop``."""
+    w = Window.partitionBy(*GROUP).orderBy(F.col("n").desc(), F.col("term").asc())
+    top = counts.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= max_stop)
+    top = top.join(thresholds.select(*GROUP, "threshold"), GROUP).filter(F.col("n") >= F.col("threshold"))
+    return top.groupBy(*GROUP).agg(F.collect_set("term").alias("stop_words"))
+
+
+def without_stop_words(tokens: DataFrame, stops: DataFrame) -> DataFrame:
+    """Drop the stop words of each document's group from its tokens.
+
+    They make up much of the text and would crowd into a few tasks of any join by term.
+    """
+    joined = tokens.join(F.broadcast(stops), GROUP, "left")  # a few dozen words per group
+    kept = F.filter("tokens", lambda t: ~F.array_contains("stop_words", t))
+    return joined.select(*GROUP, "id", F.when(F.col("stop_words").isNull(), F.col("tokens")).otherwise(kept).alias("tokens"))
+
+
+def document_term_counts(tokens: DataFrame, vocab_index: DataFrame, stops: DataFrame | None = None) -> DataFrame:
     """Sparse term counts of each document over its group's vocabulary, in long form.
 
     Counts are taken per document and term first (map-side combined), then
-    joined to the vocabulary; out-of-vocabulary tokens drop out in the join.
+    joined to the vocabulary; out-of-vocabulary tokens drop out in the join,
+    most of them before it if the groups' ``stops`` are given.
     """
+    if stops is not None:
+        tokens = without_stop_words(tokens, stops)
     per_doc = (
         tokens.select(*GROUP, "id", F.explode("tokens").alias("term"))
         .groupBy(*GROUP, "id", "term")
@@ -146,9 +167,9 @@ def stand_in_topics(tokens: DataFrame, vocab: DataFrame, n_topics: int = 3, n_te
     """
     per_topic = (
         tokens.select(*GROUP, (F.col("id") % n_topics).cast("int").alias("topic"), F.explode("tokens").alias("term"))
-        .join(vocab.select(*GROUP, "term"), [*GROUP, "term"], "left_semi")
         .groupBy(*GROUP, "topic", "term")
         .agg(F.count(F.lit(1)).alias("n"))
+        .join(vocab.select(*GROUP, "term"), [*GROUP, "term"], "left_semi")
     )
     w = Window.partitionBy(*GROUP, "topic").orderBy(F.col("n").desc(), F.col("term").asc())
     totals = per_topic.groupBy(*GROUP, "topic").agg(F.sum("n").alias("_total"))

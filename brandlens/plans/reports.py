@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from brandlens.functions.brands import brand_list
 from brandlens.operators import posts as post_ops
 from brandlens.operators import reports
 from brandlens.session import fresh_dir
@@ -186,3 +187,41 @@ def posts_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_dir(spark, "posts_dedup")
     post_ops.one_row_per_id(table(spark, folder, "posts")).write.parquet(out)
     return spark.read.parquet(out).select(*POST_COLUMNS)
+
+
+def brand_posts_job(
+    spark: SparkSession,
+    folder: str,
+    brand: str | None = "Apple",
+    sentiment: str | None = "pos",
+    topic: int | None = 0,
+    start: str | None = reports.DEFAULT_START,
+    end: str | None = reports.DEFAULT_END,
+) -> DataFrame:
+    """The posts behind a figure: one brand, label, topic and date range; pass None to leave a condition out."""
+    posts, members = table(spark, folder, "posts"), table(spark, folder, "cluster_members")
+    return post_ops.brand_posts(posts, members, brand, sentiment, topic, start, end)
+
+
+BRAND_POSTS_SQL = """
+SELECT DISTINCT * FROM posts p
+WHERE brand = 'Apple' AND sentiment = 'pos' AND created_date BETWEEN DATE '2024-01-08' AND DATE '2024-01-21'
+  AND EXISTS (SELECT 1 FROM cluster_members m
+              WHERE m.tweet_id = p.id AND m.brand = p.brand AND m.sentiment = p.sentiment AND m.topic = 0)
+"""
+
+
+def brand_comparisons_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts that name two tracked brands together, with their labels and mean score."""
+    return reports.brand_comparisons(table(spark, folder, "posts"), brand_list(table(spark, folder, "tracked_brands")))
+
+
+BRAND_COMPARISONS_SQL = """
+SELECT a.brand AS brand_a, b.brand AS brand_b, count(*) AS n_posts,
+  count(*) FILTER (WHERE sentiment = 'pos') AS pos_count, count(*) FILTER (WHERE sentiment = 'neu') AS neu_count,
+  count(*) FILTER (WHERE sentiment = 'neg') AS neg_count, avg(score) AS avg_score
+FROM (SELECT DISTINCT * FROM posts WHERE sentiment IN ('pos', 'neu', 'neg')) p
+JOIN tracked_brands a ON contains(p.text, a.brand)
+JOIN tracked_brands b ON contains(p.text, b.brand) AND a.list_order < b.list_order
+GROUP BY a.brand, b.brand
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandlens.operators import vocabulary as voc
+from brandlens.operators.drivers import sentiment_drivers
 from brandlens.operators.posts import LABELS, distinct_posts
 from brandlens.operators.topics import report_lines
 from brandlens.session import fresh_dir
@@ -33,6 +34,9 @@ class Features:
     def vocab_index(self) -> DataFrame:
         return voc.vocabulary_index(self.vocab)
 
+    def document_terms(self, vocab_index: DataFrame) -> DataFrame:
+        return voc.document_term_counts(self.tokens, vocab_index, voc.stop_words(self.counts, self.thresholds))
+
     def stats(self) -> DataFrame:
         return voc.corpus_stats(self.tokens, self.counts, self.vocab)
 
@@ -79,7 +83,12 @@ def corpus_stats_job(spark: SparkSession, folder: str) -> DataFrame:
 def document_term_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per-document term counts over the group vocabulary, in long form."""
     f = _features(spark, folder)
-    return voc.document_term_counts(f.tokens, f.vocab_index())
+    return f.document_terms(f.vocab_index())
+
+
+def sentiment_drivers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per brand, the word stems that set negative posts apart from positive ones."""
+    return sentiment_drivers(_features(spark, folder).tokens)
 
 
 def cluster_label_table_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -72,6 +72,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def stored_rows(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The rows stored at ``path``; none if nothing was written there yet."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def append_posts(posts: DataFrame, path: str, max_records_per_file: int = 1_000_000) -> None:
     """Append classified posts to the post table at ``path``, partitioned by ``created_date``.
 

@@ -2,7 +2,8 @@
 
 * :func:`start_ingest` classifies the feed and appends posts and rejected
   records to two tables; :func:`read_ingested_posts` and
-  :func:`read_quarantine` read them.
+  :func:`read_quarantine` read them, and ``plans.upkeep.compact_deliveries``
+  merges the posts into a table with one row per status.
 * :func:`start_sentiment_counts` keeps the first delivery of every status in
   checkpointed state; :func:`read_sentiment_counts` adds them up per brand and
   label.
@@ -26,11 +27,21 @@ from pyspark.sql.streaming import StreamingQuery
 from brandlens.functions.text import topic_tokens
 from brandlens.operators import feed as feed_ops
 from brandlens.operators.classify import DELIVERY_ORDER, POST_COLUMNS, first_delivery, score_posts
-from brandlens.operators.topics import GroupModel, assign_topics
+from brandlens.operators.topics import GroupModel, assign_topics, term_vectors
+from brandlens.operators.vocabulary import document_term_counts
+from brandlens.session import fresh_dir, remove_dir
+from brandlens.sources.tables import POSTS_SCHEMA, stored_rows
 
 # Micro-batch interval of the ingest stream.
 TRIGGER_INTERVAL = "1 second"
 
+# What the streams store.
+PLACE = "kafka_ts timestamp, kafka_partition int, kafka_offset long"
+DELIVERIES_SCHEMA = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in POSTS_SCHEMA.fields]) + f", {PLACE}"
+QUARANTINE_SCHEMA = f"{PLACE}, value string, reason string"
+LABELS_SCHEMA = "id long, brand string, sentiment string, batch long"
+MEMBERS_SCHEMA = f"id long, brand string, sentiment string, {PLACE}, topic int, has_model boolean"
+
 
 def _is_post() -> Column:
     return F.col("reason").isNull()
@@ -81,14 +92,19 @@ def start_ingest(
     return _start(classified_stream(feed, brands, lexicon, modifiers), process, checkpoint, trigger)
 
 
+def read_deliveries(spark: SparkSession, posts_path: str) -> DataFrame:
+    """Every delivery of a post that :func:`start_ingest` has stored so far, with its place in the feed."""
+    return stored_rows(spark, posts_path, DELIVERIES_SCHEMA)
+
+
 def read_ingested_posts(spark: SparkSession, posts_path: str) -> DataFrame:
     """The posts that :func:`start_ingest` has stored so far, one row per status id."""
-    return first_delivery(spark.read.parquet(posts_path), POST_COLUMNS[1:])
+    return first_delivery(read_deliveries(spark, posts_path), POST_COLUMNS[1:])
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
     """The records that :func:`start_ingest` has rejected so far, each once."""
-    return spark.read.parquet(quarantine_path).dropDuplicates(feed_ops.RECORD_KEY)
+    return stored_rows(spark, quarantine_path, QUARANTINE_SCHEMA).dropDuplicates(feed_ops.RECORD_KEY)
 
 
 def start_sentiment_counts(
@@ -117,7 +133,7 @@ def start_sentiment_counts(
 def read_sentiment_counts(spark: SparkSession, labels_path: str) -> DataFrame:
     """Distinct statuses per brand and label so far."""
     latest = F.max_by(F.struct("brand", "sentiment"), "batch").alias("_p")
-    labels = spark.read.parquet(labels_path).groupBy("id").agg(latest).select("_p.*")
+    labels = stored_rows(spark, labels_path, LABELS_SCHEMA).groupBy("id").agg(latest).select("_p.*")
     return labels.groupBy("brand", "sentiment").agg(F.count(F.lit(1)).alias("n_posts"))
 
 
@@ -126,6 +142,7 @@ def start_cluster_assignment(
     brands: list[str],
     lexicon: DataFrame,
     modifiers: DataFrame,
+    vocab_index: DataFrame,
     models: list[GroupModel],
     members_path: str,
     checkpoint: str,
@@ -140,10 +157,13 @@ def start_cluster_assignment(
         try:
             if posts.isEmpty():
                 return
-            placed = assign_topics(posts.select("brand", "sentiment", "id", "tokens"), models)
+            scratch = fresh_dir(batch.sparkSession, "batch_vectors")
+            vectors = term_vectors(document_term_counts(posts, vocab_index), vocab_index, scratch)
+            placed = assign_topics(posts, vectors, models)
             placed = placed.select("id", "topic", F.lit(True).alias("has_model"))
             # Posts of groups without a model are stored too: one may turn out to be a status's first delivery.
             posts.drop("tokens").join(placed, "id", "left").write.mode("append").parquet(members_path)
+            remove_dir(batch.sparkSession, scratch)
         finally:
             posts.unpersist()
 
@@ -152,5 +172,5 @@ def start_cluster_assignment(
 
 def read_cluster_members(spark: SparkSession, members_path: str) -> DataFrame:
     """``id, brand, sentiment, topic`` of every status placed so far whose group has a model."""
-    first = first_delivery(spark.read.parquet(members_path), ["brand", "sentiment", "topic", "has_model"])
+    first = first_delivery(stored_rows(spark, members_path, MEMBERS_SCHEMA), ["brand", "sentiment", "topic", "has_model"])
     return first.filter("has_model").drop("has_model")

@@ -43,7 +43,7 @@ def test_models_obey_laws(spark, run):
 
 
 def test_assignment_laws(spark, run):
-    assigned = tp.assign_topics(run.features.tokens, run.models)
+    assigned = run.assign_topics()
     counts = voc.document_term_counts(run.features.tokens, run.vocab_index).select("brand", "sentiment", "id").distinct()
     joined = assigned.join(counts.withColumn("has", F.lit(True)), ["brand", "sentiment", "id"], "left").collect()
     assert joined
@@ -87,6 +87,6 @@ def test_planted_topics_are_recovered(spark):
     for r in top:
         found.setdefault(r.topic, set()).add(r.term)
     assert sorted(sorted(v) for v in found.values()) == sorted(sorted(s) for s in sets)
-    assigned = {r.id: r.topic for r in tp.assign_topics(run.features.tokens, run.models).collect()}
+    assigned = {r.id: r.topic for r in run.assign_topics().collect()}
     for k in range(3):
         assert len({assigned[i] for i in range(k, 300, 3)}) == 1
