@@ -11,7 +11,7 @@ the smallest element which holds all content, so that headings and short paragra
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from html import unescape
 
@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 
 from brandlens.llm.text import map_batches, with_column_names
 
+# A quote opens a value only right behind "=".  What lacks its end goes on to the end of the page, so that no
+# part of a page is searched for ends twice.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>",
+    r"|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?>=\s*+\"[^\"]*\"|=\s*+'[^']*'|[^>])*+)(?:>|\Z)",
     re.S | re.I,
 )
 ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
@@ -47,6 +49,8 @@ COMMENTS = set("comment comments disqus replies respond".split())
 # A longer run of text is no better a sign of an article.
 LONG_RUN, MANY_MARKS = 200, 4
 PENALTY = 0.02
+# Elements nested deeper than this count as part of the one at this depth; their text stays.
+DEEPEST = 128
 # An end tag that pages leave out: opening one of these closes an open element of the group.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 SCOPES = set("ul ol dl table article section main div body blockquote".split())
@@ -63,15 +67,21 @@ class Element:
     article: bool
     furniture: bool = False  # named like page furniture; what it holds can still be the article
     comments: bool = False
+    depth: int = 0
+    shown: Element | None = None  # the element that stands for one nested too deeply
 
     @property
     def chain(self) -> list[Element]:
         """The element and all around it, innermost first."""
-        return [self, *(self.parent.chain if self.parent else ())]
+        at, found = self.shown or self, []
+        while at:
+            found.append(at)
+            at = at.parent
+        return found
 
     @property
     def path(self) -> tuple[str, ...]:
-        return (*(self.parent.path if self.parent else ()), self.label)
+        return tuple([at.label for at in self.chain])
 
 
 def open_element(tag: str, attributes: str, parent: Element) -> Element:
@@ -91,42 +101,48 @@ def open_element(tag: str, attributes: str, parent: Element) -> Element:
     )
     words = marks & FURNITURE - ({"header"} if article else set())
     furniture = not whole and (bool(words) or tag == "form" or (tag == "header" and not article))
+    around = (parent.shown or parent) if parent.depth >= DEEPEST else None
     label = tag + ("." + ".".join(sorted(marks - {""})) if marks - {""} else "")
-    return Element(tag, label, parent, dropped, parent.link or tag == "a", article, furniture, bool(marks & COMMENTS))
+    return Element(tag, label, parent, dropped, parent.link or tag == "a", article, furniture, bool(marks & COMMENTS), parent.depth + 1, around)
 
 
 def text_blocks(html: str) -> tuple[Element, list[tuple[Element, str, int]]]:
-    """The root, and in page order each block's element, text and characters inside links."""
+    """The root, and in page order each block's element, text and letters inside links; spaces don't count."""
     root = Element("", "", None, False, False, False)
-    here, blocks, parts, linked, owner = root, [], [], 0, root
+    here, blocks, parts, linked, owner = root, [], [], [], root
+    open_tags: Counter[str] = Counter()
 
     def close_block() -> None:
         nonlocal parts, linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            blocks.append((owner, text, linked))
-        parts, linked = [], 0
+            blocks.append((owner, text, len("".join(unescape("".join(linked)).split()))))
+        parts, linked = [], []
 
     def add(text: str) -> None:
-        nonlocal linked, owner
+        nonlocal owner
         if text and not here.dropped:
             if not parts:
                 owner = here
                 while owner.tag in INLINE and owner.parent:
                     owner = owner.parent
             parts.append(text)
-            linked += len(text) * here.link
+            if here.link:
+                linked.append(text)
 
     def leave(tags: set[str], scopes: set[str]) -> None:
         """Close the innermost open element of ``tags``, unless an element of ``scopes`` is in between."""
         nonlocal here
+        if not any(open_tags[t] for t in tags):
+            return
         at = here
         while at.parent and at.tag not in tags:
             if at.tag in scopes:
                 return
             at = at.parent
-        if at.parent:
-            here = at.parent
+        while here is not at.parent:
+            open_tags[here.tag] -= 1
+            here = here.parent
 
     done = 0
     for token in TOKEN.finditer(html):
@@ -148,18 +164,24 @@ def text_blocks(html: str) -> tuple[Element, list[tuple[Element, str, int]]]:
             leave(CLOSES[tag], SCOPES)
         if tag not in VOID and not token[4].endswith("/"):
             here = open_element(tag, token[4], here)
+            open_tags[tag] += 1
     add(html[done:])
     close_block()
     return root, blocks
 
 
+def own_letters(text: str, linked: int) -> int:
+    """Letters of a block outside links."""
+    return max(0, len(text) - text.count(" ") - linked)
+
+
 def path_scores(blocks: list[tuple[Element, str, int]]) -> list[float]:
     """Fused, smoothed ratio of each block's path."""
     length, marks, count, order = defaultdict(int), defaultdict(int), defaultdict(int), []
     for element, text, linked in blocks:
         path = element.path
         order.append(path)
-        length[path] += min(LONG_RUN, max(0, len(text) - linked))
+        length[path] += min(LONG_RUN, own_letters(text, linked))
         # One more, since some texts have no punctuation at all.
         marks[path] += 1 + min(MANY_MARKS, len(PUNCTUATION.findall(text))) * (2 * linked < len(text))
         count[path] += 1
@@ -205,7 +227,7 @@ def main_text(html: str | None, threshold: float = 0.1) -> str:
     if not blocks:
         return ""
     chains = [element.chain for element, _, _ in blocks]
-    sizes = [max(0, len(text) - linked) for _, text, linked in blocks]
+    sizes = [own_letters(text, linked) for _, text, linked in blocks]
     furniture = in_furniture(chains, sizes)
     scores = path_scores(blocks)
     plain = [(s, n) for s, n, f in zip(scores, sizes, furniture) if not f]
@@ -232,7 +254,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """Main text of every page.
 
     ``pages`` needs ``page_id``, ``url`` and ``html``; other columns are ignored.  Returns ``page_id``,
-    ``url`` and ``text``; a page that is null, empty or without an article has an empty text.
+    ``url`` and ``text``; a page that is null, empty or without an article has an empty text.  Repeated rows
+    stay repeated, and pages of any length and depth are read whole.
     """
     pages = with_column_names(pages, {c: F.col(c) for c in ("page_id", "url", "html")})
 

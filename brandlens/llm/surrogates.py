@@ -1,7 +1,7 @@
 """Replace personal data with keyed surrogates of the same kind and format.
 
-Found are e-mail addresses, phone numbers, payment card numbers, IPv4 addresses and names behind a
-title.  A surrogate is a keyed permutation of the entity's own characters' classes: a digit becomes a
+Found are e-mail addresses, phone numbers, payment card and bank account numbers, social security numbers,
+IPv4 addresses and names behind a title.  A surrogate is a keyed permutation of the entity's own characters' classes: a digit becomes a
 digit, a vowel a vowel and a consonant a consonant of the same script and case.  Each round changes one
 half of the entity by amounts that depend on the other half, so it can be undone with the key.  Hence one
 entity has one surrogate in all documents, different entities never share one, and nothing has to be
@@ -13,18 +13,32 @@ recurs in the document without a title.  First names get an ending of their gend
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brandlens.llm.text import let
 
+
+
+def _marked_latin(vowels: bool, lower: bool) -> str:
+    """The Latin letters beyond ASCII that are, or derive from, vowels or consonants."""
+    out = ""
+    for char in map(chr, range(0xC0, 0x250)):
+        kind, _, letter = unicodedata.name(char, "").partition(" LETTER ")
+        if kind == ("LATIN SMALL" if lower else "LATIN CAPITAL") and (letter[0] in "AEIOUY") == vowels:
+            out += char
+    return out
+
+
 # Characters that may stand for one another.
 ALPHABETS = (
     "0123456789",
     "aeiouy", "bcdfghjklmnpqrstvwxz", "AEIOUY", "BCDFGHJKLMNPQRSTVWXZ",
-    "äöüéèêàâáíóúñçß", "ÄÖÜÉÈÊÀÂÁÍÓÚÑÇ",
-    "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЫЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ",
-    "αεηιουω", "βγδζθκλμνξπρσςτφχψ", "ΑΕΗΙΟΥΩ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ",
+    *[_marked_latin(vowels, lower) for vowels in (True, False) for lower in (True, False)],
+    "аеёиоуыэюяєії", "бвгґджзйклмнпрстфхцчшщъь", "АЕЁИОУЫЭЮЯЄІЇ", "БВГҐДЖЗЙКЛМНПРСТФХЦЧШЩЪЬ",
+    "αεηιουωάέήίόύώ", "βγδζθκλμνξπρσςτφχψ", "ΑΕΗΙΟΥΩΆΈΉΊΌΎΏ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ",
 )
 EMAIL = r"(?<![\w.+-])[\w.+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
@@ -32,8 +46,10 @@ IPV4 = rf"(?<![\w.])(?:{OCTET}\.){{3}}{OCTET}(?![\w]|\.\d)"
 CARD = r"(?<![\w-])(?:\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}|3[47]\d{2}([ -]?)\d{6}\2\d{5})(?![\w-])"
 PHONE = (
     r"(?<![\w(])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}"
-    r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\w)"
+    r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}([ .-])\d{3}\3\d{4}|0\d{2,4}[ /-]\d{5,8})(?!\w)"
 )
+SOCIAL = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
+BANK = r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){3,7}(?: ?[A-Z\d]{1,3})?(?!\w)"
 MEN = r"(?:Mr|Sir|Herrn?|Monsieur|Señor|Господин|Κύριος)"
 WOMEN = r"(?:Mrs|Ms|Miss|Frau|Madame|Mademoiselle|Señorita|Señora|Госпожа|Κυρία)"
 TITLE = rf"(?:{MEN}|{WOMEN}|Dra?|Professor|Prof|Доктор|Профессор)"
@@ -43,9 +59,9 @@ INITIALS = r"(?:\p{Lu}\. ?)*"
 PARTICLES = r"(?:(?:von|van|der|den|de|del|della|di|da|du|la|le|zu|bin|al) )*"
 TITLED = rf"{START}(?:{TITLE}\.? )+{INITIALS}{PARTICLES}{WORD}(?: {INITIALS}{PARTICLES}{WORD})*"
 TITLES = rf"^(?:{TITLE}\.? )+"
-ENTITY = "|".join((EMAIL, IPV4, CARD, PHONE))
+ENTITY = "|".join((EMAIL, IPV4, CARD, PHONE, SOCIAL, BANK))
 # What most texts lack can be told faster than the full pattern is searched.
-HINT = rf"@|\d[\d .()-]{{5,}}\d|{TITLE}\.? "
+HINT = rf"@|\d[\d .()/-]{{5,}}\d|[A-Z]{{2}}\d\d ?[A-Z\d]{{4}}|{TITLE}\.? "
 # Endings of women's and men's first names by script.
 ENDINGS = {r"\p{IsCyrillic}": ("а", "ий"), r"\p{IsGreek}": ("α", "ος"), "": ("a", "o")}
 
@@ -65,17 +81,36 @@ def _shift(text: Column, seed: Column) -> Column:
     return F.array_join(F.transform(F.split(text, ""), one), "")
 
 
-def _permute(text: Column, key: str, kind: str) -> Column:
-    """Replace all characters of ``text`` within their alphabets; different texts stay different."""
+def _next(text: Column) -> Column:
+    """Each character replaced by the one after it in its alphabet."""
+
+    def one(char: Column) -> Column:
+        out = char
+        for letters in ALPHABETS:
+            after = F.translate(char, letters, letters[1:] + letters[0])
+            out = F.when(F.instr(F.lit(letters), char) > 0, after).otherwise(out)
+        return F.when(char == "", char).otherwise(out)
+
+    return F.array_join(F.transform(F.split(text, ""), one), "")
+
+
+def _permute(text: Column, key: str, kind: str | Column) -> Column:
+    """Replace all characters of ``text`` within their alphabets, so that it never stays as it is.
+
+    Different texts of a kind stay different, but for the few that the key would leave alone: those take the
+    next character each, which another text's surrogate may equal.
+    """
+    kind = F.lit(kind) if isinstance(kind, str) else kind
     half = F.floor(F.length(text) / 2).cast("int")
     start = F.struct(F.substring(text, F.lit(1), half).alias("a"), F.substring(text, half + 1, F.length(text)).alias("b"))
 
     def step(pair: Column, turn: Column) -> Column:
-        moved = _shift(pair["a"], F.xxhash64(F.lit(key), F.lit(kind), turn, pair["b"]))
+        moved = _shift(pair["a"], F.xxhash64(F.lit(key), kind, F.length(text), turn, pair["b"]))
         return F.struct(pair["b"].alias("a"), moved.alias("b"))
 
     turns = F.array(*[F.lit(i) for i in range(4)])
-    return F.aggregate(turns, start, step, lambda pair: F.concat(pair["a"], pair["b"]))
+    changed = F.aggregate(turns, start, step, lambda pair: F.concat(pair["a"], pair["b"]))
+    return let(changed, lambda c: F.when(c == text, _next(text)).otherwise(c))
 
 
 def _email(text: Column, key: str) -> Column:
@@ -152,9 +187,11 @@ def _name(entity: Column, names: Column, key: str) -> Column:
         # A word that is a first name anywhere in the document is one everywhere in it.
         known = F.sort_array(F.filter(names, lambda n: n["word"] == word), asc=False)
         parts = let(F.get(known, F.lit(0)), lambda k: F.when(
-            k["first"], F.struct(word.alias("changed"), ending(word, k["woman"]).alias("end"))
-        ).otherwise(F.struct(F.substring(word, F.lit(1), F.length(word) - 1).alias("changed"), F.right(word, F.lit(1)).alias("end"))))
-        return let(parts, lambda x: F.concat(_permute(x["changed"], key, "name"), x["end"]))
+            k["first"], F.struct(word.alias("changed"), ending(word, k["woman"]).alias("end"), F.lit("first name").alias("kind"))
+        ).otherwise(F.struct(
+            F.substring(word, F.lit(1), F.length(word) - 1).alias("changed"), F.right(word, F.lit(1)).alias("end"), F.lit("surname").alias("kind")
+        )))
+        return let(parts, lambda x: F.concat(_permute(x["changed"], key, x["kind"]), x["end"]))
 
     return F.array_join(F.transform(F.split(entity, " "), one), " ")
 
@@ -165,6 +202,8 @@ def surrogate(entity: Column, names: Column, key: str) -> Column:
         F.when(entity.contains("@"), _email(entity, key))
         .when(entity.rlike(f"^{IPV4}$"), _ipv4(entity, key))
         .when(entity.rlike(f"^{CARD}$"), _card(entity, key))
+        # A bank account keeps its country.
+        .when(entity.rlike(r"^[A-Z]{2}\d{2}"), F.concat(F.left(entity, F.lit(2)), _permute(F.substring(entity, F.lit(3), F.length(entity)), key, "bank")))
         # A phone number keeps its country code.
         .when(
             entity.rlike(r"^[+(\d]"),
@@ -178,9 +217,9 @@ def surrogate(entity: Column, names: Column, key: str) -> Column:
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
-    """Replace personal data in ``text``; all other columns and texts stay as they are.
+    """Replace personal data in ``text``; all other columns and texts stay as they are, repeated rows too.
 
-    Adds ``n_private``, the number of replaced places.  ``key`` is a secret of the caller: the same key
+    Adds ``n_private``, the number of replaced places, in place of a column so named.  ``key`` is a secret of the caller: the same key
     gives the same surrogates in every run.  A null text stays null.
     """
 
@@ -203,7 +242,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
     unchanged = F.struct(F.col("text").alias("text"), F.lit(0).alias("n"))
     text = F.when(F.col("text").rlike(HINT), let(_name_words(F.col("text")), replaced)).otherwise(unchanged)
-    name = "_private"
+    name = max([*docs.columns, ""], key=len) + "_private"  # no column's name
     return (
         docs.withColumn(name, text)
         .withColumn("text", F.col(name)["text"])

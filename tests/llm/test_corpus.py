@@ -213,6 +213,46 @@ def test_main_text_keeps_what_surrounds_a_long_part(tag):
         assert html_text.main_text(html).split("\n\n") == ["T", "A lead, short.", TEXT * 40, "An end, short.", "A source"]
 
 
+def test_main_text_of_broken_and_deep_pages():
+    article = f"<p title=it's>{TEXT}</p><p>Second: {TEXT}</p><p>Third, it's {TEXT}</p>"
+    assert html_text.main_text(article) == f"{TEXT}\n\nSecond: {TEXT}\n\nThird, it's {TEXT}"
+    assert html_text.main_text("<div>" * 20_000 + f"<p>{TEXT}</p>") == TEXT
+    assert len(html_text.main_text("<div><p>a b, c.</p>" * 5_000).split("\n\n")) == 5_000
+    # Each of these took minutes if every start were searched for an end.
+    for broken in ("<a " * 100_000, "<!x " * 100_000, "<i>" * 50_000 + "</section>" * 50_000, '<a b="' * 100_000):
+        assert html_text.main_text(f"<p>{TEXT}</p>{broken}") == TEXT
+
+
+def test_main_text_without_telling_names():
+    menu = '<div class="q1"><a href="/">Home</a> <a href="/n">News</a> <a href="/c">Contact us</a></div>'
+    assert html_text.main_text(f'<body>{menu}<div class="q2"><h1>T</h1>{f"<p>{TEXT}</p>" * 3}</div>{menu}</body>') == "\n\n".join(["T", *[TEXT] * 3])
+
+
+def test_pages_through_spark(spark):
+    rows = [(1, "u", f"<p>{TEXT}</p>", "x"), (1, "u", f"<p>{TEXT}</p>", "x"), (2, None, None, None), (3, "", "", "")]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string, text string")
+    assert sorted(tuple(r)[::2] for r in html_text.extract_text(pages).collect()) == [(1, TEXT), (1, TEXT), (2, ""), (3, "")]
+    assert html_text.extract_text(pages.where("false")).count() == 0
+
+
+def test_no_entity_keeps_its_text_under_any_key(spark):
+    # Made-up personal data.
+    entities = ["Mr Li", "Ms Wu", "Mr Łoś", "Frau Ğül", "078-05-1120", "DE89 3704 0044 0532 0130 00", "030 1234567", "212 555 0187", "a@b.org"]
+    docs = spark.createDataFrame([(i, f"see {e} here", 1) for i, e in enumerate(entities)], "doc_id int, text string, _private int").coalesce(1)
+    found = None
+    for i in range(12):
+        own = surrogates.replace_personal_data(docs, f"key{i}")
+        found = own if found is None else found.union(own)
+    for r in found.collect():
+        own, new = (x.removeprefix("see ").removesuffix(" here").split(" ") for x in (f"see {entities[r.doc_id]} here", r.text))
+        assert own != new and len(own) == len(new) and r.n_private == 1 and r._private == 1, r
+        if r.doc_id < 4:
+            assert own[0] == new[0] and not set(own[1][:-1]) & {"Ł", "Ğ"} & set(new[1]), r
+    same = spark.createDataFrame([(1, "Mr John Smith and Mr Johno")], "doc_id int, text string")
+    first, _, last = re.fullmatch(r"Mr (\w+) (\w+) and Mr (\w+)", surrogates.replace_personal_data(same, "key1").first().text).groups()
+    assert first != last and surrogates.replace_personal_data(same.where("false"), "k").count() == 0
+
+
 def test_surrogates(spark):
     # Made-up personal data.
     texts = ["mail jo.doe7@mail.example.com or jo.doe7@mail.example.com", "ip 10.20.30.40, +1 (212) 555-0187", "card 4111111111111111", "v 1.2.3", None, ""]
