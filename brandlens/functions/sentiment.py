@@ -48,9 +48,6 @@ NORMALIZATION_ALPHA = 15
 NEG_THRESHOLD = -0.25
 POS_THRESHOLD = 0.25
 
-MAX_LEXICON_TERMS = 200_000
-MAX_MODIFIERS = 10_000
-
 # Valences are summed as integers in units of 1e-10: every rule constant has
 # few decimals, so all intermediate values are exact and no summation order
 # can move a score across a label threshold.
@@ -82,7 +79,7 @@ def json_literal(value, ddl: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), ddl)
 
 
-def _lexicon_lookup(lexicon: DataFrame):
+def _lexicon_lookup(lexicon: DataFrame, most: int):
     """A function from a word column to its valence (or null), as a hashed-bucket literal.
 
     Terms are spread over a power-of-two number of buckets by ``xxhash64``; a
@@ -90,7 +87,7 @@ def _lexicon_lookup(lexicon: DataFrame):
     terms in it, so each lookup costs the same whatever the lexicon's size.
     """
     rows = bounded_rows(
-        lexicon.select("term", "valence", F.xxhash64("term").alias("h")), MAX_LEXICON_TERMS, "lexicon"
+        lexicon.select("term", "valence", F.xxhash64("term").alias("h")), most, "lexicon"
     )
     seen: set[str] = set()
     entries = []
@@ -117,8 +114,8 @@ def _lexicon_lookup(lexicon: DataFrame):
     return lookup
 
 
-def _modifier_lookups(modifiers: DataFrame) -> tuple[Column, Column]:
-    mod_rows = bounded_rows(modifiers.select("term", "kind", "weight"), MAX_MODIFIERS, "modifiers")
+def _modifier_lookups(modifiers: DataFrame, most: int) -> tuple[Column, Column]:
+    mod_rows = bounded_rows(modifiers.select("term", "kind", "weight"), most, "modifiers")
     boost: dict[str, str] = {}
     negators: list[str] = []
     for r in mod_rows:
@@ -140,15 +137,18 @@ def with_sentiment_score(
     lexicon: DataFrame,
     modifiers: DataFrame,
     out: str = "score",
+    most_terms: int = 200_000,
+    most_modifiers: int = 10_000,
 ) -> DataFrame:
     """Add the compound sentiment score of ``text_col`` as column ``out``.
 
     ``lexicon`` has ``term`` and ``valence``; ``modifiers`` has ``term``,
     ``kind`` (``booster``, ``dampener``, ``negator``) and ``weight``.  A text
-    without lexicon words scores 0.
+    without lexicon words scores 0.  Both tables go into the plan of every task, so tables of more than
+    ``most_terms`` and ``most_modifiers`` rows are refused; raise these for larger ones.
     """
-    valence = _lexicon_lookup(lexicon)
-    boost_map, neg_arr = _modifier_lookups(modifiers)
+    valence = _lexicon_lookup(lexicon, most_terms)
+    boost_map, neg_arr = _modifier_lookups(modifiers, most_modifiers)
     w, lw, mx, fb = "_sc_words", "_sc_lower", "_sc_mixed", "_sc_but"
     df = df.withColumn(w, words(F.col(text_col)))
     # Row-level facts, computed once per text rather than once per word.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brandlens.functions.brands import first_brand
 from brandlens.functions.sentiment import sentiment_label, with_sentiment_score
 from brandlens.functions.text import ascii_fold
 from brandlens.operators.feed import tag_brands
@@ -66,3 +67,25 @@ def classify(
     if dedupe:
         tagged = first_delivery(tagged)
     return score_posts(tagged, lexicon, modifiers)
+
+
+def compare_full_texts(statuses: DataFrame, brands: list[str], lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
+    """What the full text of cut-off statuses changes: brand, score and label of both texts, one row per status.
+
+    ``statuses`` have ``text``, ``full_text`` and ``quoted_text``; the first delivery of each counts.
+    """
+    rows = first_delivery(statuses, ["text", "full_text", "quoted_text"])
+    quoted = first_brand(F.col("quoted_text"), brands)
+    for text, prefix in (("text", ""), ("full_text", "full_")):
+        rows = rows.withColumn(f"{prefix}brand", F.coalesce(first_brand(F.col(text), brands), quoted))
+        rows = with_sentiment_score(rows, text, lexicon, modifiers, out=f"{prefix}score")
+        rows = rows.withColumn(f"{prefix}sentiment", sentiment_label(F.col(f"{prefix}score")))
+    same = F.col("brand").eqNullSafe(F.col("full_brand")) & (F.col("sentiment") == F.col("full_sentiment"))
+    columns = ["id", *[f"{prefix}{c}" for c in ("brand", "score", "sentiment") for prefix in ("", "full_")]]
+    return rows.select(*columns, (~same).alias("changed"))
+
+
+def rescore_posts(posts: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
+    """Stored posts with a new score and label of their stored text; rows that are then equal become one."""
+    scored = with_sentiment_score(posts.drop("score"), "text", lexicon, modifiers, out="score")
+    return scored.withColumn("sentiment", sentiment_label(F.col("score"))).select(*POST_COLUMNS).distinct()

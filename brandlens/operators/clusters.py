@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brandlens.operators.posts import LABELS
-from brandlens.operators.reports import brand_totals, sentiment_pivot
+from brandlens.operators.reports import brand_figures
 
 CLUSTER = ["brand", "sentiment", "topic"]
 # Sample post ids shown per cluster.
@@ -155,13 +155,8 @@ def brand_report(posts: DataFrame, members: DataFrame, labels: DataFrame) -> Dat
         F.array_sort(F.collect_list(F.struct(F.col("list_position").alias("_pos"), entry.alias("_e")))).alias("_c")
     )
     clusters = clusters.select("brand", F.transform("_c", lambda s: s["_e"]).alias("clusters"))
-    totals = brand_totals(posts)
-    pivot = sentiment_pivot(posts)
-    out = totals.join(pivot, "brand", "left").join(clusters, "brand", "left")
-    per_label = []
-    for label in LABELS:
-        per_label.append(F.coalesce(F.col(f"{label}_count"), F.lit(0)).cast("long").alias(f"{label}_count"))
-        per_label.append(F.coalesce(F.col(f"{label}_avg"), F.lit(0.0)).alias(f"{label}_avg"))
+    out = brand_figures(posts).join(clusters, "brand", "left")
+    per_label = [f"{label}_{figure}" for label in LABELS for figure in ("count", "avg")]
     return out.select(
         "brand",
         F.col("n_posts").alias("total_posts"),

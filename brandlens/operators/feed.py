@@ -242,3 +242,15 @@ def track_filter(statuses: DataFrame, keywords: list[str], languages: list[str]
     if languages is not None:
         out = out.filter(F.col("lang").isin(languages))
     return out
+
+
+def with_full_text(checked: DataFrame) -> DataFrame:
+    """Valid statuses that carry their full text beside the one that was cut off, as ``full_text``.
+
+    ``checked`` is the output of :func:`validate_feed`.
+    """
+    extended = F.from_json("value", "extended_tweet variant", JSON_OPTIONS)["extended_tweet"]
+    full = F.try_variant_get(extended, "$.full_text", "variant")
+    valid = checked.filter(F.col("reason").isNull()).withColumn("_full", full)
+    is_string = F.coalesce(F.schema_of_variant("_full") == "STRING", F.lit(False))
+    return valid.filter(is_string).withColumn("full_text", _as_string(F.col("_full"))).drop("_full")

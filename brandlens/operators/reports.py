@@ -9,7 +9,7 @@ already-aggregated rows or behind a per-group limit.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brandlens.functions.brands import all_brands
@@ -48,28 +48,38 @@ def sentiment_breakdown(posts: DataFrame) -> DataFrame:
     )
 
 
-def sentiment_pivot(posts: DataFrame) -> DataFrame:
-    """One row per brand: count and mean score of each label, 0 where a label has none."""
+def _label_figures() -> list[Column]:
+    """Count and mean score of each label, 0 where a label has none."""
     aggs = []
     for label in LABELS:
         is_label = F.col("sentiment") == label
         aggs.append(F.count_if(is_label).cast("long").alias(f"{label}_count"))
         aggs.append(F.coalesce(F.avg(F.when(is_label, F.col("score"))), F.lit(0.0)).alias(f"{label}_avg"))
-    return report_posts(posts).groupBy("brand").agg(*aggs)
+    return aggs
+
+
+def _totals() -> list[Column]:
+    return [
+        F.count(F.lit(1)).alias("n_posts"),
+        F.sum(F.coalesce(F.col("retweet_count"), F.lit(0))).cast("long").alias("total_retweets"),
+        F.sum(F.coalesce(F.col("fav_count"), F.lit(0))).cast("long").alias("total_favs"),
+        F.avg("score").alias("avg_score"),
+    ]
+
+
+def sentiment_pivot(posts: DataFrame) -> DataFrame:
+    """One row per brand: count and mean score of each label, 0 where a label has none."""
+    return report_posts(posts).groupBy("brand").agg(*_label_figures())
 
 
 def brand_totals(posts: DataFrame) -> DataFrame:
     """Per brand, over every label: posts, total retweets and favourites, mean score."""
-    return (
-        branded(distinct_posts(posts))
-        .groupBy("brand")
-        .agg(
-            F.count(F.lit(1)).alias("n_posts"),
-            F.sum(F.coalesce(F.col("retweet_count"), F.lit(0))).cast("long").alias("total_retweets"),
-            F.sum(F.coalesce(F.col("fav_count"), F.lit(0))).cast("long").alias("total_favs"),
-            F.avg("score").alias("avg_score"),
-        )
-    )
+    return branded(distinct_posts(posts)).groupBy("brand").agg(*_totals())
+
+
+def brand_figures(posts: DataFrame) -> DataFrame:
+    """The columns of :func:`brand_totals` and :func:`sentiment_pivot` from one pass, for every brand of the first."""
+    return branded(distinct_posts(posts)).groupBy("brand").agg(*_totals(), *_label_figures())
 
 
 def latest_posts(posts: DataFrame, n: int = LATEST_N) -> DataFrame:

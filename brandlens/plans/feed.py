@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from brandlens.functions.brands import brand_list
 from brandlens.functions.sentiment import with_sentiment_score
 from brandlens.operators import feed as feed_ops
-from brandlens.operators.classify import classify
+from brandlens.operators.classify import classify, compare_full_texts, rescore_posts
 from brandlens.operators.posts import merge_posts
 from brandlens.session import fresh_dir
 from brandlens.sources.feed import feed_table
@@ -137,6 +137,21 @@ def posts_merge_job(spark: SparkSession, folder: str) -> DataFrame:
     return read_posts_table(spark, out).select(*POST_COLUMNS)
 
 
+def cut_off_statuses_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Statuses that arrived cut off: what their full text changes in brand and label."""
+    statuses = feed_ops.with_full_text(feed_ops.validate_feed(_feed(spark, folder)))
+    brands = brand_list(table(spark, folder, "tracked_brands"))
+    return compare_full_texts(statuses, brands, table(spark, folder, "lexicon"), table(spark, folder, "modifiers"))
+
+
+def rescore_posts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Score and label the whole post table anew; write and return it."""
+    out = fresh_dir(spark, "posts_rescored")
+    rescored = rescore_posts(table(spark, folder, "posts"), table(spark, folder, "lexicon"), table(spark, folder, "modifiers"))
+    by_date(rescored).write.partitionBy("created_date").parquet(out)
+    return read_posts_table(spark, out)
+
+
 # DuckDB reference SQL over views named after the tables.  DuckDB's own JSON
 # parser and time parser check the same validation rules independently.
 

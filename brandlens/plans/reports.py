@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brandlens.functions.brands import brand_list
 from brandlens.operators import posts as post_ops
-from brandlens.operators import reports
+from brandlens.operators import reports, trends
 from brandlens.session import fresh_dir
 from brandlens.sources.tables import POST_COLUMNS, table
 
@@ -225,3 +225,40 @@ JOIN tracked_brands a ON contains(p.text, a.brand)
 JOIN tracked_brands b ON contains(p.text, b.brand) AND a.list_order < b.list_order
 GROUP BY a.brand, b.brand
 """
+
+
+def trending_terms_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per brand and day, the terms that appear in far more posts than in the week before."""
+    return trends.trending_terms(table(spark, folder, "posts"))
+
+
+TRENDING_TERMS_SQL = r"""
+WITH d AS (SELECT brand, created_date, id, min(text) AS text FROM posts WHERE trim(brand) <> '' GROUP BY ALL),
+t AS (SELECT DISTINCT brand, created_date, id, unnest(regexp_split_to_array(lower(text), '[ \t\n\r\f\v;,#]')) AS term FROM d),
+c AS (SELECT brand, created_date, term, count(*) AS n_posts FROM t WHERE regexp_full_match(term, '[a-z]{4,}') GROUP BY ALL),
+s AS (SELECT brand, created_date, count(*) AS n FROM d GROUP BY ALL),
+b AS (SELECT c.*, s.n,
+        (SELECT coalesce(sum(n_posts), 0) FROM c x WHERE x.brand = c.brand AND x.term = c.term
+           AND x.created_date BETWEEN c.created_date - 7 AND c.created_date - 1) AS n_before,
+        (SELECT sum(n) FROM s x WHERE x.brand = c.brand AND x.created_date BETWEEN c.created_date - 7 AND c.created_date - 1) AS before
+      FROM c JOIN s USING (brand, created_date))
+SELECT brand, created_date, term, n_posts, CAST(n_before AS BIGINT) AS n_before, n * (n_before + 1) / before AS expected
+FROM b WHERE before > 0 AND created_date >= (SELECT min(created_date) + 7 FROM posts)
+  AND n_posts - n * (n_before + 1) / before - 3 * sqrt(n * (n_before + 1) / before) > 1e-9
+"""
+
+
+def brand_voices_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How accounts, each with one voice, judge each brand."""
+    return trends.brand_voices(table(spark, folder, "posts"))
+
+
+BRAND_VOICES_SQL = """
+WITH u AS (
+  SELECT brand, user_id, count(*) AS n, count(*) FILTER (WHERE sentiment = 'pos') AS pos, count(*) FILTER (WHERE sentiment = 'neg') AS neg
+  FROM (SELECT DISTINCT * FROM posts WHERE trim(brand) <> '' AND sentiment IN ('pos', 'neu', 'neg')) p GROUP BY brand, user_id)
+SELECT brand, count(*) AS n_users, count(*) FILTER (WHERE pos > neg) AS pos_users, count(*) FILTER (WHERE pos = neg) AS neu_users,
+  count(*) FILTER (WHERE pos < neg) AS neg_users, CAST(sum(n) AS BIGINT) AS n_posts, max(n) AS top_posts,
+  sum(sign(pos - neg)) / count(*) AS user_balance, sum(pos - neg) / sum(n) AS post_balance
+FROM u GROUP BY brand
+"""

@@ -106,13 +106,18 @@ def cluster_refresh_job(spark: SparkSession, folder: str, target: str | None = N
     return store.read("cluster_members")
 
 
-def topic_count_search_job(spark: SparkSession, folder: str, candidates: tuple[int, ...] = (2, 3, 5, 8)) -> DataFrame:
+def topic_count_search_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Find how many topics suit each brand and sentiment."""
+    return search_topic_counts(spark, table(spark, folder, "posts"))
+
+
+def search_topic_counts(spark: SparkSession, posts: DataFrame, candidates: tuple[int, ...] = (2, 3, 5, 8)) -> DataFrame:
     """Per group and number of topics: how well topics fitted on four fifths of the posts predict the others.
 
     In each post kept out, every other vocabulary token tells its mix of topics and the rest are predicted.
     The number with the lowest perplexity is marked, the smallest on ties.
     """
-    features = Features(table(spark, folder, "posts"))
+    features = Features(posts)
     features.tokens = features.tokens.persist()
     vocab_index = _stored(features.vocab_index(), "vocabulary")
     held_out = F.col("id") % 5 == 0
