@@ -38,8 +38,8 @@ def source_mix_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_rules_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Text statistics of every document, and whether it stays."""
-    return quality.judge_documents(spark.read.parquet(f"{folder}/documents.parquet"))
+    """Text statistics of every document, and whether it stays once its host's common lines are gone."""
+    return quality.judge_documents(spark.read.parquet(f"{folder}/documents.parquet")).drop("text")
 
 
 def benchmark_passages_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -91,6 +91,17 @@ class LineRuns:
         return counts
 
 
+def without_lines(text: Column, dropped: Column) -> Column:
+    """``text`` less the lines at the places ``dropped``, counted from 0; null places drop none."""
+    kept = let(
+        F.split(text, "\n"),
+        lambda lines: F.transform(
+            F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped), lambda i: F.get(lines, i)
+        ),
+    )
+    return F.when(dropped.isNull(), text).otherwise(F.array_join(kept, "\n"))
+
+
 def drop_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """Take every line listed in ``lines`` (``line_a, line_b``) out of the documents.
 
@@ -110,21 +121,12 @@ def drop_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
         .groupBy("row_key")
         .agg(F.collect_set("pos").alias("dropped"))
     )
-    split = F.split(F.coalesce(F.col("text"), F.lit("")), "\n")
-    kept = let(
-        split,
-        lambda all_lines: F.transform(
-            F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), F.col("dropped")),
-            lambda i: F.get(all_lines, i),
-        ),
-    )
+    text = F.coalesce(F.col("text"), F.lit(""))
     return rows.join(dropped, "row_key", "left").select(
         "doc_id",
-        F.size(split).cast("long").alias("n_lines"),
+        F.size(F.split(text, "\n")).cast("long").alias("n_lines"),
         F.when(F.col("dropped").isNull(), 0).otherwise(F.size("dropped")).cast("long").alias("n_dropped"),
-        F.when(F.col("dropped").isNull(), F.coalesce("text", F.lit("")))
-        .otherwise(F.array_join(kept, "\n"))
-        .alias("text"),
+        without_lines(text, F.col("dropped")).alias("text"),
     )
 
 

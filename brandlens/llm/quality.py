@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brandlens.llm.line_runs import LINE, line_keys
+from brandlens.llm.line_runs import LINE, line_keys, without_lines
 from brandlens.llm.text import SPACE_RUN, SPACES, let, row_key, with_column_names, words
 from brandlens.session import fresh_dir
 
@@ -47,7 +47,7 @@ def repeated_words(tokens: Column, window: int = WINDOW) -> Column:
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
-    """``row_key, doc_id, source`` and each document's counts; null text counts as empty.
+    """``row_key, doc_id, source, text`` and each document's counts; null text counts as empty.
 
     ``n_words``; ``word_chars``, code points inside words; ``n_symbols``, characters of ``#*$%&|<>``;
     ``n_dup_lines``, lines with a word that equal an earlier line; ``n_repeat_words``, see
@@ -59,6 +59,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "row_key",
         "doc_id",
         "source",
+        text.alias("text"),
         let(words(F.col("text")), lambda w: F.struct(
             F.size(w).cast("long").alias("n_words"), repeated_words(w).alias("n_repeat_words"))).alias("w"),
         F.length(text).cast("long").alias("n_chars"),
@@ -68,8 +69,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     ).select("*", "w.*").drop("w")
 
 
-def host_line_losses(docs: DataFrame, min_docs: int) -> DataFrame:
-    """``row_key, lost_chars``: characters of each document in lines that its host repeats.
+def host_lines(docs: DataFrame, min_docs: int) -> DataFrame:
+    """``row_key, lost``: place and length of each line of a document that its host repeats.
 
     A line is repeated if more than ``min_docs`` documents of the host hold it, however large the host is.
     Copies of one text count as one document, so that copying alone makes no line common.
@@ -80,34 +81,37 @@ def host_line_losses(docs: DataFrame, min_docs: int) -> DataFrame:
     )
     host = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("")).alias("host")
     rows = docs.select("row_key", host, F.xxhash64("text").alias("copy"), sized.alias("lines"))
-    lines = rows.select("row_key", "host", "copy", F.explode("lines").alias("x")).where("x.key is not null")
-    lines = lines.select("row_key", "host", "copy", "x.key.*", "x.n")
+    lines = rows.select("row_key", "host", "copy", F.posexplode("lines").alias("place", "x"))
+    lines = lines.where("x.key is not null").select("row_key", "host", "copy", "place", "x.key.*", "x.n")
     held = lines.select("host", *LINE, "copy").distinct().groupBy("host", *LINE).agg(F.count("*").alias("n_docs"))
     common = held.where(F.col("n_docs") > min_docs).select("host", *LINE)
     # Stored first: a join of two plain inputs is one that Spark can split where a line is very common.
     folder = fresh_dir(docs.sparkSession, "host_lines")
     common.write.parquet(folder)
     common = docs.sparkSession.read.parquet(folder)
-    return lines.join(common, ["host", *LINE]).groupBy("row_key").agg(F.sum("n").alias("lost_chars"))
+    return lines.join(common, ["host", *LINE]).groupBy("row_key").agg(F.collect_set(F.struct("place", "n")).alias("lost"))
 
 
 def judge_documents(docs: DataFrame, min_docs: int = 20, max_loss: float = 0.7) -> DataFrame:
-    """Statistics and verdict of each document (``doc_id, text, source``; other columns are ignored).
-
-    ``base_failed``: fewer than 20 words, or over 30 % of them in repeated runs of eight.  ``kept``: not
-    failed, and lines that the host repeats (see ``host_line_losses``) hold at most ``max_loss`` of the
-    characters.  ``source`` names the host; documents without one share a host of their own.  Repeated
-    rows each get a row; null and empty texts fail.
+    """Take out the lines that a host repeats, and judge what is left of each document.
+
+    ``docs`` needs ``doc_id, text, source``; other columns are ignored.  ``text`` comes back without the
+    lines that more than ``min_docs`` documents of its ``source``, the host, hold; the other columns describe
+    the whole text.  ``base_failed``: fewer than 20 words, or over 30 % of them in repeated runs of eight.
+    ``kept``: not failed, and the lines taken out (``lost_chars``) held at most ``max_loss`` of the characters.
+    Documents without a source share a host of their own.  Repeated rows each get a row; null and empty
+    texts fail and come back empty.
     """
     docs = with_column_names(docs, {c: F.col(c) for c in ("doc_id", "text", "source")})
     docs = docs.withColumn("row_key", row_key(F.col("doc_id"), F.col("text")))
     found = text_statistics(docs).withColumn(
         "base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     )
-    lost = F.coalesce("lost_chars", F.lit(0))
+    lost = F.aggregate("lost", F.lit(0), lambda total, line: total + line["n"])
     return (
-        found.join(host_line_losses(docs, min_docs), "row_key", "left")
-        .withColumn("lost_chars", lost)
+        found.join(host_lines(docs, min_docs), "row_key", "left")
+        .withColumn("lost_chars", F.coalesce(lost, F.lit(0)).cast("long"))
         .withColumn("kept", ~F.col("base_failed") & (F.col("lost_chars") <= max_loss * F.col("n_chars")))
-        .drop("row_key")
+        .withColumn("text", without_lines(F.col("text"), F.col("lost.place")))
+        .drop("row_key", "lost")
     )

@@ -91,6 +91,17 @@ def test_host_lines_empty_a_document(spark):
     assert {i for i, kept in found.items() if kept} == {99, 100}
 
 
+def test_host_lines_are_taken_out(spark):
+    menu, own = "Home  News", " ".join(f"own{i}" for i in range(25))
+    rows = [(i, f"{menu}\n{own} {i}\n\n home  news", "h") for i in range(4)] + [(9, f"{menu}\n{own}", "other"), (10, None, "h")]
+    rows += rows[:1]  # a repeated row
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = quality.judge_documents(docs, min_docs=3).collect()
+    own_lines = [(i, f"{own} {i}\n", 21, True) for i in (0, 0, 1, 2, 3)]
+    expected = [*own_lines, (9, f"{menu}\n{own}", 0, True), (10, "", 0, False)]
+    assert sorted((r.doc_id, r.text, r.lost_chars, r.kept) for r in found) == expected
+
+
 def test_repeated_lines_count_alike_in_a_large_host(spark):
     common = " ".join(f"common{i}" for i in range(30))
     docs = spark.range(31_000).selectExpr(
