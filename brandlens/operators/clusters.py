@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from brandlens.functions.text import topic_tokens
 from brandlens.operators.posts import LABELS
 from brandlens.operators.reports import brand_figures
 
@@ -71,6 +72,39 @@ def cluster_samples(members: DataFrame, n: int = SAMPLE_IDS) -> DataFrame:
     return lowest.groupBy(*CLUSTER).agg(F.sort_array(F.collect_list("tweet_id")).alias("sample_ids"))
 
 
+def typical_posts(members: DataFrame, posts: DataFrame, n: int = SAMPLE_IDS) -> DataFrame:
+    """Per cluster: the ``n`` posts whose words lie closest to those of the whole cluster, best first.
+
+    Words weigh more the fewer posts of their brand and sentiment hold them; every post counts alike, however
+    long.  ``similarity`` is the cosine between a post and the sum of its cluster.  Posts of a cluster with the
+    same words equally often stand once, as the highest id; those without a telling word are left out.
+    """
+    group, post = ["brand", "sentiment"], ["brand", "sentiment", "id"]
+    listed = members.filter(F.col("topic").isNotNull()).select(*CLUSTER, F.col("tweet_id").alias("id")).distinct()
+    docs = posts.join(listed, post, "left_semi").groupBy(*post).agg(F.min("text").alias("text"))
+    docs = docs.select(*post, "text", F.sort_array(topic_tokens(F.col("text"))).alias("tokens"))
+
+    counts = docs.select(*post, F.explode("tokens").alias("term")).groupBy(*post, "term").agg(F.count("*").alias("tf"))
+    held = counts.groupBy(*group, "term").agg(F.count("*").alias("held"))
+    sizes = docs.groupBy(*group).agg(F.count("*").alias("size"))
+    weights = held.join(sizes, group).select(*group, "term", F.log(F.col("size") / F.col("held")).alias("weight"))
+    weights = counts.join(weights.where("weight > 0"), [*group, "term"]).withColumn("weight", F.col("tf") * F.col("weight"))
+    lengths = weights.groupBy(*post).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
+    vectors = weights.join(lengths, post).select(*post, "term", (F.col("weight") / F.col("length")).alias("weight"))
+
+    placed = listed.join(vectors, post)
+    centres = placed.groupBy(*CLUSTER, "term").agg(F.sum("weight").alias("centre"))
+    norms = centres.groupBy(*CLUSTER).agg(F.sqrt(F.sum(F.col("centre") ** 2)).alias("norm"))
+    words = F.sha2(F.array_join("tokens", " "), 256).alias("words")
+    single = listed.join(docs.select(*post, words), post).groupBy(*CLUSTER, "words").agg(F.max("id").alias("id")).drop("words")
+    near = placed.join(single, [*CLUSTER, "id"], "left_semi").join(centres, [*CLUSTER, "term"])
+    near = near.groupBy(*CLUSTER, "id").agg(F.sum(F.col("weight") * F.col("centre")).alias("dot")).join(norms, CLUSTER)
+    near = near.select(*CLUSTER, "id", F.round(F.col("dot") / F.col("norm"), 9).alias("similarity"))
+    best = Window.partitionBy(*CLUSTER).orderBy(F.desc("similarity"), F.desc("id"))
+    top = near.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= n)
+    return top.join(docs.select(*post, "text"), post).select(*CLUSTER, "rank", "id", "text", "similarity")
+
+
 def topic_words(labels: DataFrame) -> DataFrame:
     """Each label row's word list: drop the trailing delimiter, split on ``|``, keep pieces verbatim.
 

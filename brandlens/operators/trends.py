@@ -1,4 +1,4 @@
-"""What people newly talk about, and how people, rather than posts, judge each brand."""
+"""What people newly talk about, how people, rather than posts, judge each brand, and who turns to a rival."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ from brandlens.operators.posts import branded, report_posts
 
 # Days before a day that its terms are compared with.
 BASELINE_DAYS = 7
+# Days after a complaint in which praise of a rival counts as a move to it.
+SWITCH_DAYS = 14
 
 
 def trending_terms(posts: DataFrame) -> DataFrame:
@@ -61,3 +63,43 @@ def brand_voices(posts: DataFrame) -> DataFrame:
         (F.sum(lean) / F.count("*")).alias("user_balance"),
         (F.sum(F.col("pos") - F.col("neg")) / F.sum("n")).alias("post_balance"),
     )
+
+
+def brand_switchers(posts: DataFrame, days: int = SWITCH_DAYS) -> DataFrame:
+    """Per ordered pair of brands: complaints about the first whose author praises the second within ``days`` days.
+
+    A complaint counts once for each brand praised after it, however often; ``share`` is the part of all who
+    complain about the first brand, and ``avg_days`` the mean time until the first praise.
+
+    Complaints and praise never meet pair by pair.  Time is cut into periods of ``days`` days, and each complaint
+    meets only the brands that its author praises in its own period or the next; one ordered pass per author,
+    praised brand and period then finds the first praise after each.  So a very busy account costs no more per post.
+    """
+    span = days * 86_400_000_000
+    said = branded(posts).select("user_id", "brand", "id", F.unix_micros("created_at").alias("at"), "sentiment")
+    complaints = said.where("sentiment = 'neg'").drop("sentiment").distinct()
+    complaints = complaints.withColumn("period", F.floor(F.col("at") / F.lit(span)))
+    own = F.floor(F.col("at") / F.lit(span))
+    praise = said.where("sentiment = 'pos'").select("user_id", F.col("brand").alias("to_brand"), "at").distinct()
+    praise = praise.withColumn("period", F.explode(F.array(own - 1, own)))
+    author = ["user_id", "period"]
+    open_pairs = complaints.join(praise.select(*author, "to_brand").distinct(), author).where("brand != to_brand")
+    rows = open_pairs.withColumn("praised_at", F.lit(None).cast("long")).unionByName(
+        praise.withColumn("praised_at", F.col("at")), allowMissingColumns=True
+    )
+    later = Window.partitionBy(*author, "to_brand").orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, -1)
+    waits = rows.withColumn("wait", F.min("praised_at").over(later) - F.col("at")).where(
+        F.col("brand").isNotNull() & (F.col("wait") <= span)
+    )
+    authors = complaints.groupBy("brand").agg(F.count_distinct("user_id").alias("n_authors"))
+    found = waits.groupBy("brand", "to_brand").agg(
+        F.count_distinct("user_id").alias("n_users"), F.count("*").alias("n_complaints"), F.avg("wait").alias("wait")
+    )
+    return found.join(authors, "brand").select(
+        F.col("brand").alias("from_brand"),
+        "to_brand",
+        "n_users",
+        "n_complaints",
+        (F.col("n_users") / F.col("n_authors")).alias("share"),
+        (F.col("wait") / 86_400_000_000).alias("avg_days"),
+    )

@@ -121,3 +121,34 @@ def brand_report_json_job(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_dir(spark, "brand_reports")
     docs.write.partitionBy("brand").text(out)
     return spark.read.schema("value string, brand string").text(out).select("brand", F.col("value").alias("json"))
+
+
+def typical_posts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The three posts that best show what each topic cluster is about."""
+    return clusters.typical_posts(table(spark, folder, "cluster_members"), table(spark, folder, "posts"))
+
+
+TYPICAL_POSTS_SQL = r"""
+WITH m AS (SELECT DISTINCT brand, sentiment, topic, tweet_id AS id FROM cluster_members WHERE topic IS NOT NULL),
+d AS (
+  SELECT brand, sentiment, id, min(text) AS text,
+    list_sort(list_filter(regexp_split_to_array(lower(min(text)), '[ \t\n\r\f\v;,#]'), lambda x: regexp_full_match(x, '[a-z]{4,}'))) AS tokens
+  FROM posts WHERE (brand, sentiment, id) IN (SELECT (brand, sentiment, id) FROM m) GROUP BY ALL),
+t AS (SELECT brand, sentiment, id, term, count(*) AS tf FROM (SELECT *, unnest(tokens) AS term FROM d) x GROUP BY ALL),
+w AS (
+  SELECT t.*, tf * ln(n / count(*) OVER (PARTITION BY t.brand, t.sentiment, term)) AS w
+  FROM t JOIN (SELECT brand, sentiment, count(*) AS n FROM d GROUP BY ALL) s USING (brand, sentiment)),
+v AS (SELECT brand, sentiment, id, term, w / sqrt(sum(w * w) OVER (PARTITION BY brand, sentiment, id)) AS v FROM w WHERE w > 0),
+c AS (SELECT brand, sentiment, topic, term, sum(v) AS c FROM m JOIN v USING (brand, sentiment, id) GROUP BY ALL),
+s AS (
+  SELECT brand, sentiment, topic, id, sum(v * c) / any_value(norm) AS similarity
+  FROM m JOIN v USING (brand, sentiment, id) JOIN c USING (brand, sentiment, topic, term)
+  JOIN (SELECT brand, sentiment, topic, sqrt(sum(c * c)) AS norm FROM c GROUP BY ALL) n USING (brand, sentiment, topic)
+  GROUP BY ALL),
+r AS (
+  SELECT brand, sentiment, topic, max(id) AS id, round(arg_max(similarity, id), 9) AS similarity
+  FROM s JOIN d USING (brand, sentiment, id) GROUP BY brand, sentiment, topic, tokens)
+SELECT r.brand, r.sentiment, topic, id, text, similarity,
+  CAST(row_number() OVER (PARTITION BY r.brand, r.sentiment, topic ORDER BY similarity DESC, id DESC) AS INTEGER) AS rank
+FROM r JOIN d USING (brand, sentiment, id) QUALIFY rank <= 3
+"""

@@ -262,3 +262,22 @@ SELECT brand, count(*) AS n_users, count(*) FILTER (WHERE pos > neg) AS pos_user
   sum(sign(pos - neg)) / count(*) AS user_balance, sum(pos - neg) / sum(n) AS post_balance
 FROM u GROUP BY brand
 """
+
+
+def brand_switchers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Who complains about a brand and praises a rival within the next two weeks."""
+    return trends.brand_switchers(table(spark, folder, "posts"))
+
+
+BRAND_SWITCHERS_SQL = """
+WITH c AS (SELECT DISTINCT user_id, brand, id, created_at FROM posts WHERE sentiment = 'neg' AND trim(brand) <> ''),
+l AS (
+  SELECT c.*, p.brand AS to_brand, min(p.created_at) AS praised_at FROM c
+  JOIN posts p ON p.user_id = c.user_id AND p.sentiment = 'pos' AND trim(p.brand) <> '' AND p.brand <> c.brand
+    AND p.created_at > c.created_at AND p.created_at <= c.created_at + INTERVAL 336 HOUR
+  GROUP BY ALL)
+SELECT l.brand AS from_brand, to_brand, count(DISTINCT user_id) AS n_users, count(*) AS n_complaints,
+  count(DISTINCT user_id) / (SELECT count(DISTINCT user_id) FROM c WHERE c.brand = l.brand) AS share,
+  avg(epoch_us(praised_at) - epoch_us(created_at)) / 86400e6 AS avg_days
+FROM l GROUP BY l.brand, to_brand
+"""

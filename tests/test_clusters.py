@@ -6,8 +6,9 @@ import pytest
 
 from brandlens.operators import clusters
 from brandlens.plans import clusters as jobs
-from brandlens.sources.tables import CLUSTER_LABELS_SCHEMA, CLUSTER_MEMBERS_SCHEMA
+from brandlens.sources.tables import CLUSTER_LABELS_SCHEMA, CLUSTER_MEMBERS_SCHEMA, POSTS_SCHEMA
 from tests.oracle import assert_same
+from tests.test_upkeep import post
 
 CASES = [
     (jobs.cluster_stats_job, jobs.CLUSTER_STATS_SQL),
@@ -16,6 +17,7 @@ CASES = [
     (jobs.cluster_numbering_job, jobs.CLUSTER_NUMBERING_SQL),
     (jobs.cluster_summary_job, jobs.CLUSTER_SUMMARY_SQL),
     (jobs.topic_trend_job, jobs.TOPIC_TREND_SQL),
+    (jobs.typical_posts_job, jobs.TYPICAL_POSTS_SQL),
 ]
 
 
@@ -54,3 +56,16 @@ def test_stats_samples_and_words(spark):
     assert words == {("pos", 1): ["a", "Sugar ", " b"], ("neg", 0): []}
     summary = clusters.cluster_summary(members, labels.filter("sentiment = 'neg'")).first()
     assert summary.words == [] and summary.sample_ids == [2, 3, 5]
+
+
+def test_typical_posts(spark):
+    # Made-up posts: 1 and 2 hold the same words, 5 only one that all posts hold, 6 no word, 7 is not stored.
+    texts = {1: "nike shoes laces", 2: "Laces, nike shoes", 3: "nike shoes", 4: "nike recall", 5: "nike"}
+    posts = [post(i, f"{t} nike") for i, t in texts.items()] + [post(6, "no", sentiment="neg")]
+    posts = spark.createDataFrame(posts, POSTS_SCHEMA)
+    members = [(i, 1, "Nike", "neg" if i == 6 else "pos", int(i == 4), 0, 0, 0.5) for i in range(1, 8)]
+    members += [(3, 1, "Nike", "pos", None, 0, 0, 0.5)]
+    found = clusters.typical_posts(spark.createDataFrame(members * 2, CLUSTER_MEMBERS_SCHEMA), posts).collect()
+    assert sorted((r.topic, r["rank"], r.id) for r in found) == [(0, 1, 2), (0, 2, 3), (1, 1, 4)]
+    assert {r.id: r.text for r in found}[2] == "Laces, nike shoes nike" and [r.similarity for r in found if r.topic == 1] == [1.0]
+    assert clusters.typical_posts(spark.createDataFrame([], CLUSTER_MEMBERS_SCHEMA), posts).count() == 0

@@ -12,6 +12,7 @@ from brandlens.sources.tables import POSTS_SCHEMA
 from tests.oracle import assert_same
 
 CASES = [
+    (jobs.brand_switchers_job, jobs.BRAND_SWITCHERS_SQL),
     (jobs.sentiment_counts_job, jobs.SENTIMENT_COUNTS_SQL),
     (jobs.sentiment_share_job, jobs.SENTIMENT_SHARE_SQL),
     (jobs.sentiment_breakdown_job, jobs.SENTIMENT_BREAKDOWN_SQL),

@@ -8,7 +8,7 @@ from brandlens.operators.classify import compare_full_texts, rescore_posts
 from brandlens.operators.clusters import approx_cluster_users, brand_report
 from brandlens.operators.feed import validate_feed, with_full_text
 from brandlens.operators.posts import merge_posts, one_row_per_id
-from brandlens.operators.trends import brand_voices, trending_terms
+from brandlens.operators.trends import brand_switchers, brand_voices, trending_terms
 from brandlens.plans.topics import search_topic_counts
 from brandlens.sources.tables import CLUSTER_LABELS_SCHEMA, CLUSTER_MEMBERS_SCHEMA, POSTS_SCHEMA, table
 from tests.test_upkeep import feed_of, post, status
@@ -35,6 +35,22 @@ def test_an_account_has_one_voice(spark):
     assert [tuple(r) for r in brand_voices(posts_of(spark, rows + rows[:1])).collect()] == [("Nike", 4, 1, 2, 1, 9, 5, 0.0, 4 / 9)]
 
 
+def test_moves_to_a_rival(spark):
+    start = dt.datetime(2024, 1, 9)
+
+    def said(i, user, brand, sentiment, hours):
+        return (*post(i, brand=brand, sentiment=sentiment)[:8], user, "X", start + dt.timedelta(hours=hours))
+
+    rows = [
+        said(1, 1, "Nike", "neg", 0), said(2, 1, "Nike", "neg", 24), said(3, 1, "Puma", "pos", 48), said(4, 1, "Puma", "pos", 50),
+        said(5, 2, "Nike", "neg", 0), said(6, 2, "Puma", "pos", 336), said(7, 2, "Coke", "pos", 337), said(8, 2, "Nike", "pos", 1),
+        said(9, 3, "Nike", "neg", 5), said(10, 3, "Puma", "pos", 5), said(11, 3, " ", "pos", 6), said(12, 4, "Puma", "pos", 6),
+    ]
+    found = brand_switchers(posts_of(spark, rows + rows[:3])).collect()
+    assert [tuple(r) for r in found] == [("Nike", "Puma", 2, 3, 2 / 3, (2 + 1 + 14) / 3)]
+    assert brand_switchers(posts_of(spark, [])).count() == 0
+
+
 def test_brand_report_with_known_values(spark):
     posts = [post(1, score=0.5), post(1, score=0.5), post(2, sentiment="neg", score=-0.5), post(3, sentiment="odd", score=None), post(4, brand="Coke", sentiment="neu", score=0.0)]
     members = [(1, 7, "Nike", "pos", 2, 1, 2, 0.5), (1, 7, "Nike", "pos", 2, 1, 2, 0.5), (2, 8, "Nike", "neg", 0, 3, None, -0.5)]
