@@ -3,17 +3,22 @@
 An item is cut into windows of ten words.  A document that contains a window contains every word of
 it, so it is enough to look at the places of the window's rarest word.  At each such place the window
 must fit between the ends of the document, and its words are then compared.
+
+Windows are kept as sorted arrays of hashes beside their places in the items' text: about 30 bytes each.
 """
 
 from __future__ import annotations
 
+from array import array
 from collections import Counter, defaultdict
+from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brandlens.llm.text import as_bytes, map_batches, row_key, with_column_names
+from brandlens.llm.text import as_bytes, map_batches, row_key, with_column_names, word_hashes
 
 WINDOW = 10
 # Separators are ASCII characters other than letters and digits; A-Z become a-z.
@@ -25,36 +30,67 @@ def split_words(text: bytes) -> list[bytes]:
     return text.translate(WORD_BYTES).split()
 
 
-def item_windows(words: list[bytes], length: int) -> set[tuple[bytes, ...]]:
-    """All runs of ``length`` words; the whole text if it is shorter, nothing if it has no word."""
-    if not words:
-        return set()
-    return {tuple(words[i : i + length]) for i in range(max(1, len(words) - length + 1))}
-
-
-def window_index(items: list[tuple], counts: dict[bytes, int], length: int) -> dict:
-    """For the rarest word of each window: ``{(offset, window length): {window: [item ids]}}``."""
-    index: dict = defaultdict(lambda: defaultdict(lambda: defaultdict(list)))
-    for item, words in items:
-        for window in item_windows(words, length):
-            rank = [(counts.get(w, 0), w) for w in window]
-            offset = rank.index(min(rank))
-            index[window[offset]][offset, len(window)][window].append(item)
-    return {word: {k: dict(v) for k, v in places.items()} for word, places in index.items()}
-
-
-def find_windows(words: list[bytes], index: dict) -> tuple[list[int], list]:
+@dataclass(frozen=True)
+class WindowIndex:
+    """The windows of some items; all but ``places`` and ``text`` have one value for each."""
+
+    places: dict[bytes, tuple[tuple[int, int], ...]]  # of a rarest word: where it stands in windows, their lengths
+    text: bytes
+    keys: np.ndarray  # sorted hashes
+    ids: list
+    begin: np.ndarray
+    end: np.ndarray
+
+
+def window_index(items: list[tuple], counts: dict[bytes, int], length: int) -> WindowIndex:
+    """Index all runs of ``length`` words of each item, or its whole text if it is shorter but holds a word."""
+    places, pairs = defaultdict(set), {}
+    text, item, begin, end = bytearray(), array("I"), array("Q"), array("Q")
+    for number, (_, words) in enumerate(items):
+        size = min(length, len(words))
+        starts = len(text) + np.cumsum([0, *[len(w) + 1 for w in words]])
+        text += b" ".join([*words, b""])
+        rank = [(counts.get(w, 0), w) for w in words]
+        for i in range(len(words) - size + 1 if words else 0):
+            rarest = min(range(i, i + size), key=rank.__getitem__)
+            place = (rarest - i, size)
+            places[words[rarest]].add(pairs.setdefault(place, place))
+            item.append(number)
+            begin.append(starts[i])
+            end.append(starts[i + size] - 1)
+    text = bytes(text)
+    keys = word_hashes([text[b:e] for b, e in zip(begin, end)])
+    item, begin, end = (np.array(x, np.int64) for x in (item, begin, end))
+    order = np.lexsort((item, keys))
+    # A window that an item repeats stands once.
+    new = np.diff(keys[order], prepend=0).astype(bool) | (np.diff(item[order], prepend=-1) != 0)
+    order = order[new]
+    ids = [items[i][0] for i in item[order]]
+    return WindowIndex({w: tuple(p) for w, p in places.items()}, text, keys[order], ids, begin[order], end[order])
+
+
+def find_windows(words: list[bytes], index: WindowIndex) -> tuple[list[int], list]:
     """Positions of the words inside any indexed window, and the ids of the items found."""
-    hit: set[int] = set()
-    items: set = set()
-    for at in [i for i, w in enumerate(words) if w in index]:
-        for (offset, length), windows in index[words[at]].items():
+    spans, texts = [], []
+    for at in [i for i, w in enumerate(words) if w in index.places]:
+        for offset, length in index.places[words[at]]:
             start = at - offset
             if start >= 0 and start + length <= len(words):
-                found = windows.get(tuple(words[start : start + length]))
-                if found:
-                    hit.update(range(start, start + length))
-                    items.update(found)
+                spans.append((start, start + length))
+                texts.append(b" ".join(words[start : start + length]))
+    if not texts:
+        return [], []
+    keys = word_hashes(texts)
+    first, last = np.searchsorted(index.keys, keys), np.searchsorted(index.keys, keys, "right")
+    hit: set[int] = set()
+    items: set = set()
+    seen: set[bytes] = set()
+    for i in np.flatnonzero(first < last):
+        if index.text[index.begin[first[i]] : index.end[first[i]]] == texts[i]:
+            hit.update(range(*spans[i]))
+            if texts[i] not in seen:
+                seen.add(texts[i])
+                items.update(index.ids[first[i] : last[i]])
     return sorted(hit), sorted(x for x in items if x is not None)
 
 
