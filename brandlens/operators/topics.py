@@ -1,51 +1,47 @@
-"""Per-group topic models with MLlib LDA, their term tables and the text report.
+"""Per-group topic models (latent Dirichlet allocation), their term tables and the text report.
 
-One latent Dirichlet allocation model is fitted per brand and sentiment
-group, with expectation-maximisation (3 topics, 35 iterations, document
-concentration ``50/3 + 1``, topic concentration 1.1, fixed seed).  Each fit is
-a distributed MLlib job; fits of different groups run concurrently from a small
-thread pool.
+One model is fitted per brand and sentiment group, with expectation-maximisation
+(3 topics, 35 iterations, document concentration ``50/3 + 1``, topic concentration
+1.1, fixed seed).  The models of all groups are fitted together: an iteration is one
+pass over the documents, which are packed into blocks of arrays and stay cached.  Its
+tasks share out each document's terms among the topics and Spark adds up the shares
+by term.  Only the topics (topics x terms) pass through the driver, never a document.
 
-Documents are stored as sparse vectors of term ids, in one folder per group, so
-that a fit or an assignment reads its own group's files only.  Term ids turn into
-terms in a join; no vocabulary passes through Python.
+Documents are stored as sparse term counts.  Term ids turn into terms in a join.
 """
 
 from __future__ import annotations
 
-import os
-from concurrent.futures import ThreadPoolExecutor
+import sys
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA, LocalLDAModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from brandlens.session import fresh_dir
+from brandlens.sources.tables import path_exists
 
 GROUP = ["brand", "sentiment"]
 
+# Tasks get the functions of this module with their code, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Settings of the topic job.
 N_TOPICS = 3
 MAX_ITERATIONS = 35
 TERMS_PER_TOPIC = 10
 TOPIC_CONCENTRATION = 1.1
 SEED = 20240319
-PARALLEL_FITS = 16
-# Partitions of a fit.  The start values of a fit depend on it, so it is a setting and not a function of the data.
-FIT_PARTITIONS = 4
-
-VECTOR_SCHEMA = T.StructType(
-    [
-        T.StructField("id", T.LongType()),
-        T.StructField("features", VectorUDT()),
-        T.StructField("brand", T.StringType()),
-        T.StructField("sentiment", T.StringType()),
-    ]
-)
+# A document's mix of topics is settled when no share moves by more than this in a step, or after so many steps.
+FIT_PRECISION, MIX_PRECISION = 1e-3, 1e-9
+MAX_STEPS = 200
+
+VECTOR_SCHEMA = "id long, size int, term_ids array<int>, counts array<double>, brand string, sentiment string"
+WEIGHT_SCHEMA = "brand string, sentiment string, topic int, term_id int, weight double"
 
 # Headings of the text report, per label.
 LABEL_NAMES = {"pos": "POSITIVE", "neu": "NEUTRAL", "neg": "NEGATIVE"}
@@ -53,14 +49,11 @@ LABEL_NAMES = {"pos": "POSITIVE", "neu": "NEUTRAL", "neg": "NEGATIVE"}
 
 @dataclass
 class GroupModel:
-    """The model of one group, over the term ids of its vocabulary."""
+    """The model of one group: each topic's probability of every term id of its vocabulary, a row per topic."""
 
     brand: str
     sentiment: str
-    model: LocalLDAModel
-
-    def of_group(self, rows: DataFrame) -> DataFrame:
-        return rows.filter((F.col("brand") == self.brand) & (F.col("sentiment") == self.sentiment))
+    topics: np.ndarray
 
 
 def doc_concentration(k: int = N_TOPICS) -> float:
@@ -68,72 +61,128 @@ def doc_concentration(k: int = N_TOPICS) -> float:
 
 
 def term_vectors(counts: DataFrame, vocab_index: DataFrame, folder: str | None = None) -> DataFrame:
-    """Store documents as sparse vectors: ``id, features, brand, sentiment``, one folder per group.
+    """Store documents as sparse term counts: ``id, size, term_ids, counts, brand, sentiment``, one folder per group.
 
-    ``counts`` has ``brand, sentiment, id, term_id, n``.  Documents without a vocabulary term have no row.
+    ``counts`` has ``brand, sentiment, id, term_id, n``; ``size`` is that of the group's vocabulary.  Documents
+    without a vocabulary term have no row.
     """
     spark = counts.sparkSession
     folder = folder or fresh_dir(spark, "term_vectors")
-    sizes = vocab_index.groupBy(*GROUP).agg((F.max("term_id") + 1).alias("_size"))
+    sizes = vocab_index.groupBy(*GROUP).agg((F.max("term_id") + 1).alias("size"))
     terms = F.array_sort(F.collect_list(F.struct("term_id", "n")))
     docs = counts.groupBy(*GROUP, "id").agg(terms.alias("_terms")).join(F.broadcast(sizes), GROUP)  # one row per group
-    # The fields in which MLlib stores a sparse vector.
-    vector = F.struct(
-        F.lit(0).cast("tinyint").alias("type"),
-        F.col("_size").cast("int").alias("size"),
-        F.col("_terms.term_id").cast("array<int>").alias("indices"),
-        F.col("_terms.n").cast("array<double>").alias("values"),
+    docs = docs.select(
+        "id", "size", F.col("_terms.term_id").alias("term_ids"), F.col("_terms.n").cast("array<double>").alias("counts"), *GROUP
     )
-    docs = docs.select("id", vector.alias("features"), *GROUP).hint("rebalance", *GROUP)
-    docs.write.partitionBy(*GROUP).parquet(folder)
+    docs.hint("rebalance", *GROUP).write.partitionBy(*GROUP).parquet(folder)
     return spark.read.schema(VECTOR_SCHEMA).parquet(folder)
 
 
-def fit_group_models(
-    vectors: DataFrame,
-    k: int = N_TOPICS,
-    max_iter: int = MAX_ITERATIONS,
-    seed: int = SEED,
-    parallel: int = PARALLEL_FITS,
-    partitions: int = FIT_PARTITIONS,
-) -> list[GroupModel]:
-    """Fit one LDA model per group of :func:`term_vectors`.
+def _share_out(
+    terms: np.ndarray, counts: np.ndarray, lengths: np.ndarray, topics: np.ndarray, precision: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Share out the terms of some documents among the topics: ``(shares, mixes)``, a row per topic.
 
-    The same vectors, seed and ``partitions`` give the same start; raise ``partitions`` for groups too large for
-    so few tasks.
+    The documents' terms follow each other in ``terms`` and ``counts``; ``lengths`` has the number of each, above 0.
+    Starting from an even mix, terms go to topics by mix and topic, and the mix follows from them, until it is settled.
     """
-    groups = sorted(map(tuple, vectors.select(*GROUP).distinct().collect()))
-
-    def fit(group: tuple[str, str]) -> GroupModel:
-        docs = vectors.filter((F.col("brand") == group[0]) & (F.col("sentiment") == group[1]))
-        lda = LDA(
-            k=k,
-            maxIter=max_iter,
-            optimizer="em",
-            seed=seed,
-            docConcentration=[doc_concentration(k)],
-            topicConcentration=TOPIC_CONCENTRATION,
-            featuresCol="features",
-        )
-        return GroupModel(*group, lda.fit(docs.repartition(partitions, "id").sortWithinPartitions("id")).toLocal())
-
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        return list(pool.map(fit, groups))
+    prior = doc_concentration(len(topics)) - 1
+    starts = np.cumsum(lengths) - lengths
+    document = np.repeat(np.arange(len(lengths)), lengths)
+    total = np.add.reduceat(counts, starts) + prior * len(topics)
+    likely = topics[:, terms]
+    mixes = np.full((len(topics), len(lengths)), 1 / len(topics))
+    for _ in range(MAX_STEPS):
+        shares = likely * mixes[:, document]
+        shares *= counts / shares.sum(axis=0)
+        before, mixes = mixes, (np.add.reduceat(shares, starts, axis=1) + prior) / total
+        if np.abs(mixes - before).max() <= precision:
+            break
+    return shares, mixes
+
+
+def _lists(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Terms, counts and lengths of a batch of documents."""
+    terms, counts = batch.column("term_ids"), batch.column("counts")
+    return terms.flatten().to_numpy(), counts.flatten().to_numpy(), terms.value_lengths().to_numpy()
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch of documents as one row of arrays; term ids move on by their group's ``start``."""
+    for batch in batches:
+        if batch.num_rows:
+            terms, counts, lengths = _lists(batch)
+            terms = terms + np.repeat(batch.column("start").to_numpy(), lengths)
+            arrays = (terms.astype(np.int64), counts, lengths.astype(np.int64))
+            yield pa.RecordBatch.from_pylist([dict(zip(("terms", "counts", "lengths"), (a.tobytes() for a in arrays)))])
+
+
+def _term_shares(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Per task: how much of each term goes to each topic of ``shared``, a broadcast array."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        topics = shared.value
+        sums = np.zeros_like(topics)
+        for batch in batches:
+            for block in batch.to_pylist():
+                terms, lengths = (np.frombuffer(block[c], np.int64) for c in ("terms", "lengths"))
+                shares, _ = _share_out(terms, np.frombuffer(block["counts"]), lengths, topics, FIT_PRECISION)
+                for own, share in zip(sums, shares):
+                    np.add.at(own, terms, share)
+        topic, term = np.nonzero(sums)
+        yield pa.RecordBatch.from_pydict({"topic": topic.astype(np.int32), "term": term, "n": sums[topic, term]})
+
+    return add_up
+
+
+def fit_group_models(vectors: DataFrame, k: int = N_TOPICS, max_iter: int = MAX_ITERATIONS, seed: int = SEED) -> list[GroupModel]:
+    """Fit one model per group of :func:`term_vectors`, all of them in the same passes.
+
+    The same vectors and seed give the same start, however the documents are partitioned.
+    """
+    spark = vectors.sparkSession
+    groups = sorted(map(tuple, vectors.groupBy(*GROUP).agg(F.max("size")).collect()))
+    if not groups:
+        return []
+    sizes = np.array([size for *_, size in groups])
+    starts = np.cumsum(sizes) - sizes
+
+    def normalised(weights: np.ndarray) -> np.ndarray:
+        return weights / np.repeat(np.add.reduceat(weights, starts, axis=1), sizes, axis=1)
+
+    topics = normalised(np.hstack([np.random.default_rng(seed).random((k, size)) + 0.5 for size in sizes]))
+    places = [(brand, sentiment, int(start)) for (brand, sentiment, _), start in zip(groups, starts)]
+    places = spark.createDataFrame(places, "brand string, sentiment string, start long")
+    blocks = vectors.join(F.broadcast(places), GROUP).select("start", "term_ids", "counts")  # one row per group
+    blocks = blocks.mapInArrow(_pack, "terms binary, counts binary, lengths binary").persist()
+    try:
+        for _ in range(max_iter):
+            shared = spark.sparkContext.broadcast(topics)
+            shares = blocks.mapInArrow(_term_shares(shared), "topic int, term long, n double")
+            sums = shares.groupBy("topic", "term").agg(F.sum("n").alias("n")).toArrow()
+            weights = np.full_like(topics, TOPIC_CONCENTRATION - 1)
+            weights[sums["topic"].to_numpy(), sums["term"].to_numpy()] += sums["n"].to_numpy()
+            topics = normalised(weights)
+            shared.destroy()
+    finally:
+        blocks.unpersist()
+    return [GroupModel(*group[:2], topics[:, start : start + group[2]]) for group, start in zip(groups, starts)]
+
+
+def _store_weights(spark: SparkSession, models: list[GroupModel], folder: str) -> DataFrame:
+    """Store every term's probability in every topic, group by group."""
+    for i, own in enumerate(models):
+        topic, term_id = np.indices(own.topics.shape, dtype=np.int32).reshape(2, -1)
+        rows = spark.createDataFrame(pa.table({"topic": topic, "term_id": term_id, "weight": own.topics.ravel()}))
+        rows = rows.select(F.lit(own.brand).alias("brand"), F.lit(own.sentiment).alias("sentiment"), "*")
+        rows.write.parquet(f"{folder}/{i:05d}")
+    return spark.read.schema(WEIGHT_SCHEMA).parquet(f"{folder}/*") if models else spark.createDataFrame([], WEIGHT_SCHEMA)
 
 
 def topic_distributions(vocab_index: DataFrame, models: list[GroupModel]) -> DataFrame:
     """Every term's probability in every topic of every model: ``(brand, sentiment, topic, term_id, term, weight)``."""
-    spark, folder = vocab_index.sparkSession, fresh_dir(vocab_index.sparkSession, "topic_weights")
-    schema = "topic int, term_id int, weight double, brand string, sentiment string"
-    for i, own in enumerate(models):
-        topics = own.model.describeTopics(own.model.vocabSize())
-        pairs = F.explode(F.arrays_zip("termIndices", "termWeights")).alias("t")
-        rows = topics.select("topic", pairs).select(
-            "topic", F.col("t.termIndices").alias("term_id"), F.col("t.termWeights").alias("weight"),
-            F.lit(own.brand).alias("brand"), F.lit(own.sentiment).alias("sentiment"),
-        )
-        rows.write.parquet(f"{folder}/{i:05d}")
-    weights = spark.read.schema(schema).parquet(f"{folder}/*") if models else spark.createDataFrame([], schema)
+    spark = vocab_index.sparkSession
+    weights = _store_weights(spark, models, fresh_dir(spark, "topic_weights"))
     return weights.join(vocab_index.select(*GROUP, "term_id", "term"), [*GROUP, "term_id"]).select(
         *GROUP, "topic", "term_id", "term", "weight"
     )
@@ -151,11 +200,27 @@ def top_terms(distributions: DataFrame, n: int = TERMS_PER_TOPIC) -> DataFrame:
 
 def topic_mixes(vectors: DataFrame, models: list[GroupModel]) -> DataFrame:
     """``brand, sentiment, id, mix``: the share of each topic in every document of a modelled group."""
-    out = vectors.sparkSession.createDataFrame([], "brand string, sentiment string, id bigint, mix array<double>")
-    for own in models:
-        scored = own.model.transform(own.of_group(vectors))
-        out = out.unionByName(scored.select(*GROUP, "id", vector_to_array("topicDistribution").alias("mix")))
-    return out
+    spark = vectors.sparkSession
+    schema = "brand string, sentiment string, id long, mix array<double>"
+    if not models:
+        return spark.createDataFrame([], schema)
+    sizes = np.array([own.topics.shape[1] for own in models])
+    places = [(own.brand, own.sentiment, int(start)) for own, start in zip(models, np.cumsum(sizes) - sizes)]
+    places = spark.createDataFrame(places, "brand string, sentiment string, start long")
+    shared = spark.sparkContext.broadcast(np.hstack([own.topics for own in models]))
+
+    def mix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                terms, counts, lengths = _lists(batch)
+                terms = terms + np.repeat(batch.column("start").to_numpy(), lengths)
+                _, mixes = _share_out(terms, counts, lengths, shared.value, MIX_PRECISION)
+                ends = np.arange(batch.num_rows + 1, dtype=np.int32) * len(mixes)
+                kept = [batch.column(c) for c in (*GROUP, "id")]
+                yield pa.RecordBatch.from_arrays([*kept, pa.ListArray.from_arrays(ends, mixes.T.ravel())], [*GROUP, "id", "mix"])
+
+    placed = vectors.join(F.broadcast(places), GROUP)  # one row per group
+    return placed.select(*GROUP, "id", "start", "term_ids", "counts").mapInArrow(mix, schema)
 
 
 def assign_topics(documents: DataFrame, vectors: DataFrame, models: list[GroupModel]) -> DataFrame:
@@ -185,21 +250,23 @@ def held_out_perplexity(mixes: DataFrame, distributions: DataFrame, held_out: Da
 
 
 def save_models(vocab_index: DataFrame, models: list[GroupModel], path: str) -> None:
-    """Save each model, a manifest ``(brand, sentiment, model_path)`` and the vocabulary for later reuse."""
-    spark, rows = vocab_index.sparkSession, []
-    for i, own in enumerate(models):
-        model_path = os.path.join(path, "models", f"group-{i:05d}")
-        own.model.write().save(model_path)
-        rows.append((own.brand, own.sentiment, model_path))
-    spark.createDataFrame(rows, "brand string, sentiment string, model_path string").write.parquet(f"{path}/manifest")
+    """Save the topics of each model and the vocabulary for later reuse."""
+    _store_weights(vocab_index.sparkSession, models, f"{path}/models")
     vocab_index.write.parquet(f"{path}/vocabulary")
 
 
 def load_models(spark: SparkSession, path: str) -> tuple[DataFrame, list[GroupModel]]:
     """The vocabulary and the models saved by :func:`save_models`."""
-    manifest = spark.read.parquet(f"{path}/manifest").collect()
-    models = [GroupModel(r.brand, r.sentiment, LocalLDAModel.load(r.model_path)) for r in manifest]
-    return spark.read.parquet(f"{path}/vocabulary"), models
+    vocab_index, models = spark.read.parquet(f"{path}/vocabulary"), []
+    if path_exists(spark, f"{path}/models"):
+        weights = spark.read.schema(WEIGHT_SCHEMA).parquet(f"{path}/models/*")
+        for brand, sentiment in sorted(map(tuple, weights.select(*GROUP).distinct().collect())):
+            own = weights.filter((F.col("brand") == brand) & (F.col("sentiment") == sentiment)).toArrow()
+            topic, term_id = own["topic"].to_numpy(), own["term_id"].to_numpy()
+            topics = np.zeros((topic.max() + 1, term_id.max() + 1))
+            topics[topic, term_id] = own["weight"].to_numpy()
+            models.append(GroupModel(brand, sentiment, topics))
+    return vocab_index, models
 
 
 def _strip_zeros(s):

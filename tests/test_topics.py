@@ -90,3 +90,28 @@ def test_planted_topics_are_recovered(spark):
     assigned = {r.id: r.topic for r in run.assign_topics().collect()}
     for k in range(3):
         assert len({assigned[i] for i in range(k, 300, 3)}) == 1
+
+
+def _vectors_of(spark, n_brands):
+    """Made-up documents of several brands: term counts as stored vectors, and the vocabulary."""
+    ids = spark.range(40 * n_brands).select(F.format_string("Brand%d", F.col("id") % n_brands).alias("brand"), F.lit("pos").alias("sentiment"), "id")
+    counts = ids.select("*", F.explode(F.sequence(F.lit(0), F.lit(5))).alias("t")).select(
+        "brand", "sentiment", "id", ((F.col("id") + F.col("t")) % 9).cast("int").alias("term_id"), F.lit(1).cast("long").alias("n")
+    )
+    vocab_index = counts.select("brand", "sentiment", "term_id", F.format_string("term%d", "term_id").alias("term")).distinct()
+    return tp.term_vectors(counts, vocab_index), vocab_index
+
+
+def _n_jobs(spark):
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup())
+
+
+def test_all_groups_are_fitted_in_the_same_passes(spark):
+    taken = []
+    for n_brands in (1, 6):
+        vectors, _ = _vectors_of(spark, n_brands)
+        before = _n_jobs(spark)
+        models = tp.fit_group_models(vectors, k=2, max_iter=3)
+        taken.append(_n_jobs(spark) - before)
+        assert [m.brand for m in models] == [f"Brand{i}" for i in range(n_brands)]
+    assert taken[1] <= taken[0] + 2
