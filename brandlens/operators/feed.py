@@ -50,6 +50,15 @@ def allow_repeated_keys(feed: DataFrame) -> None:
     feed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
+def keep_computed(rows: DataFrame, condition: Column) -> DataFrame:
+    """The ``rows`` that meet a condition on columns parsed from their messages.
+
+    Spark moves a plain filter ahead of the parsing, which then runs anew for every field that the condition
+    needs.  Here each row goes through an array that only rows to keep have, so its message is parsed once.
+    """
+    return rows.select(F.inline(F.when(condition, F.array(F.struct(*rows.columns)))))
+
+
 def _absent_or_null(v: Column) -> Column:
     return v.isNull() | F.is_variant_null(v)
 
@@ -58,6 +67,14 @@ def _as_string(v: Column) -> Column:
     return F.try_variant_get(v, "$", "string")
 
 
+def _is_object(value: Column) -> Column:
+    """Whether a message that parses is one JSON object, with nothing but white space around it."""
+    braces = value.rlike("(?s)^[ \\t\\n\\r]*\\{.*\\}[ \\t\\n\\r]*\\z")
+    # Text after the object would else go unnoticed.
+    one_value = F.coalesce(F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1, F.lit(False))
+    return braces & one_value
+
+
 def validate_feed(feed: DataFrame) -> DataFrame:
     """Parse every record; add the status columns and ``reason`` (null when valid).
 
@@ -68,10 +85,6 @@ def validate_feed(feed: DataFrame) -> DataFrame:
     allow_repeated_keys(feed)
     j = F.from_json("value", STATUS_JSON_SCHEMA, JSON_OPTIONS)
     df = feed.select("kafka_partition", "kafka_offset", "kafka_ts", "value", j.alias("j"))
-    trimmed = F.expr("trim(BOTH ' \\t\\n\\r' FROM value)")
-    # Text after the object would else go unnoticed.
-    one_value = F.coalesce(F.json_array_length(F.concat(F.lit("["), F.col("value"), F.lit("]"))) == 1, F.lit(False))
-    is_object = (F.left(trimmed, F.lit(1)) == "{") & (F.right(trimmed, F.lit(1)) == "}") & one_value
     id_str = _as_string(F.col("j.id_str"))
     created_raw = _as_string(F.col("j.created_at"))
     location = F.try_variant_get(F.col("j.user"), "$.location", "variant")
@@ -80,7 +93,7 @@ def validate_feed(feed: DataFrame) -> DataFrame:
         "kafka_offset",
         "kafka_ts",
         "value",
-        (F.col("value").isNull() | F.col("j._corrupt").isNotNull() | ~is_object).alias("_malformed"),
+        (F.col("value").isNull() | F.col("j._corrupt").isNotNull() | ~_is_object(F.col("value"))).alias("_malformed"),
         (
             _absent_or_null(F.col("j.id_str"))
             | _absent_or_null(F.col("j.created_at"))
@@ -138,10 +151,14 @@ def validate_feed(feed: DataFrame) -> DataFrame:
     )
 
 
+def valid_records(feed: DataFrame) -> DataFrame:
+    """The records of :func:`validate_feed` that are valid statuses."""
+    return keep_computed(validate_feed(feed), F.col("reason").isNull())
+
+
 def parse_statuses(feed: DataFrame) -> DataFrame:
     """Valid statuses, one row per distinct (kafka_partition, kafka_offset)."""
-    valid = validate_feed(feed).filter(F.col("reason").isNull())
-    return valid.select(*PARSED_COLUMNS).dropDuplicates(RECORD_KEY)
+    return valid_records(feed).select(*PARSED_COLUMNS).dropDuplicates(RECORD_KEY)
 
 
 def quarantine(feed: DataFrame) -> DataFrame:
@@ -151,10 +168,8 @@ def quarantine(feed: DataFrame) -> DataFrame:
 
 def rejected_records(checked: DataFrame) -> DataFrame:
     """The quarantine rows of already validated records (the output of :func:`validate_feed`)."""
-    rejected = checked.filter(F.col("reason").isNotNull())
-    return rejected.select("kafka_partition", "kafka_offset", "kafka_ts", "value", "reason").dropDuplicates(
-        RECORD_KEY
-    )
+    checked = checked.select("kafka_partition", "kafka_offset", "kafka_ts", "value", "reason")
+    return keep_computed(checked, F.col("reason").isNotNull()).dropDuplicates(RECORD_KEY)
 
 
 def checked_once(feed: DataFrame) -> DataFrame:
@@ -173,16 +188,7 @@ def _objects(feed: DataFrame, schema: str) -> DataFrame:
     allow_repeated_keys(feed)
     j = F.from_json("value", f"{schema}, _corrupt string", JSON_OPTIONS)
     df = feed.select("kafka_partition", "kafka_offset", "value", j.alias("j"))
-    trimmed = F.expr("trim(BOTH ' \\t\\n\\r' FROM value)")
-    # Text after the object would else go unnoticed.
-    one_value = F.coalesce(F.json_array_length(F.concat(F.lit("["), F.col("value"), F.lit("]"))) == 1, F.lit(False))
-    return df.filter(
-        F.col("value").isNotNull()
-        & F.col("j._corrupt").isNull()
-        & (F.left(trimmed, F.lit(1)) == "{")
-        & (F.right(trimmed, F.lit(1)) == "}")
-        & one_value
-    )
+    return df.filter(F.col("value").isNotNull() & F.col("j._corrupt").isNull() & _is_object(F.col("value")))
 
 
 def withdrawn_ids(feed: DataFrame) -> DataFrame:

@@ -73,7 +73,7 @@ def feed_dates_job(spark: SparkSession, folder: str) -> DataFrame:
 def track_and_publish_job(spark: SparkSession, folder: str) -> DataFrame:
     """Keep English statuses naming a tracked brand as a whole word; publish their raw values to a folder."""
     brands = brand_list(table(spark, folder, "tracked_brands"))
-    valid = feed_ops.validate_feed(_feed(spark, folder)).filter(F.col("reason").isNull())
+    valid = feed_ops.valid_records(_feed(spark, folder))
     kept = feed_ops.track_filter(valid, brands, TRACK_LANGUAGES)
     records = kept.select("kafka_partition", "kafka_offset", "value").dropDuplicates(feed_ops.RECORD_KEY)
     out = fresh_dir(spark, "published")
@@ -88,7 +88,7 @@ def mention_sources_job(spark: SparkSession, folder: str) -> DataFrame:
     Shows how much of a brand's volume comes only through quotes.
     """
     brands = brand_list(table(spark, folder, "tracked_brands"))
-    valid = feed_ops.validate_feed(_feed(spark, folder)).filter(F.col("reason").isNull())
+    valid = feed_ops.valid_records(_feed(spark, folder))
     tagged = feed_ops.tag_brands(valid, brands).filter(F.col("brand").isNotNull())
     key = F.struct("kafka_ts", "kafka_partition", "kafka_offset")
     first = tagged.groupBy("id").agg(F.min_by(F.struct("brand", "created_date", "via_quote"), key).alias("_f"))
@@ -105,7 +105,7 @@ def mention_sources_job(spark: SparkSession, folder: str) -> DataFrame:
 def classified_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The feed's valid, branded statuses as post rows, one per status id."""
     brands = brand_list(table(spark, folder, "tracked_brands"))
-    valid = feed_ops.validate_feed(_feed(spark, folder)).filter(F.col("reason").isNull())
+    valid = feed_ops.valid_records(_feed(spark, folder))
     return classify(valid, brands, table(spark, folder, "lexicon"), table(spark, folder, "modifiers"))
 
 

@@ -63,14 +63,14 @@ class TableStore:
             rows.write.parquet(path)
             parts = [version]
         else:
-            sizes = rows.groupBy(split_by).count()
-            buckets = F.greatest(F.lit(1), F.floor(F.col("count") / FILE_ROWS))
-            sizes = sizes.select(F.col(split_by).alias("_value"), buckets.alias("_buckets"))
+            # Counted once and kept: the rows may take long to compute.
+            counts = rows.groupBy(split_by).count().collect()
+            schema = T.StructType([T.StructField("_value", rows.schema[split_by].dataType), T.StructField("_buckets", T.LongType())])
+            sizes = self.spark.createDataFrame([(value, max(1, n // FILE_ROWS)) for value, n in counts], schema)
             dealt = rows.join(F.broadcast(sizes), F.col(split_by).eqNullSafe(F.col("_value")))
             dealt = dealt.withColumn("_bucket", F.pmod(F.xxhash64(*rows.columns), F.col("_buckets")))
             dealt.repartition(split_by, "_bucket").select(*rows.columns).write.partitionBy(split_by).parquet(path)
-            values = [r[0] for r in sizes.select("_value").collect()]
-            parts = [f"{version}/{self._folder(split_by, v)}" for v in values]
+            parts = [f"{version}/{self._folder(split_by, value)}" for value, _ in counts]
             if replace is not None:
                 gone = {self._folder(split_by, v) for v in replace}
                 kept = [p for p in self.tables[name][1] if p.split("/", 1)[1] not in gone]

@@ -82,6 +82,20 @@ def test_store_switches_tables_in_one_step(spark):
     assert before.count() == 2  # readers of the old version go on
 
 
+def test_store_computes_rows_twice_at_most(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(100).selectExpr("id", "id % 3 AS day").mapInArrow(count, "id long, day long")
+    store = TableStore(spark, new_dir("store"))
+    store.write("t", rows, split_by="day")
+    assert store.read("t").count() == 100 and computed.value <= 200
+
+
 def test_additions_are_merged(spark):
     store = TableStore(spark, new_dir("store"))
     for i in range(9):
