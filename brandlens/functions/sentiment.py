@@ -26,6 +26,7 @@ a score across a label threshold.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -166,9 +167,13 @@ def with_sentiment_score(
         shout = raw.rlike("\\p{L}") & (raw == F.upper(raw)) & mixed
         return F.when(shout, v + _sign(v) * _dec(CAPS_INCREMENT)).otherwise(v)
 
+    def adjusted(values: Column, rule: Callable[[Column, Column], Column]) -> Column:
+        """``values`` after a rule; most words have no value, and none of the rules is worked out for them."""
+        return F.transform(values, lambda v, i: F.when(v.isNotNull(), rule(v, i)))
+
     # Each step is its own array pass, so no value is looked up twice.
-    values = F.transform(F.col(lw), valence)
-    values = F.transform(values, caps)
+    values = adjusted(F.transform(F.col(lw), valence), caps)
+
     def booster_at(d: int, scale: str):
         def boosted(v: Column, i: Column) -> Column:
             b = F.coalesce(F.try_element_at(boost_map, F.get(F.col(lw), i - d)), F.lit(0).cast(_V))
@@ -177,7 +182,7 @@ def with_sentiment_score(
         return boosted
 
     for d, scale in enumerate(DISTANCE_SCALES, start=1):
-        values = F.transform(values, booster_at(d, scale))
+        values = adjusted(values, booster_at(d, scale))
 
     def negation(v: Column, i: Column) -> Column:
         negated = F.lit(False)
@@ -194,7 +199,7 @@ def with_sentiment_score(
             .otherwise(v)
         )
 
-    values = F.transform(F.transform(values, negation), contrast)
+    values = adjusted(adjusted(values, negation), contrast)
     total = F.aggregate(values, F.lit(0).cast(_V), lambda acc, x: acc + F.coalesce(x, F.lit(0).cast(_V)))
     tot, emph = "_sc_total", "_sc_emph"
     text = F.col(text_col)

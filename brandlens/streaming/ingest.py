@@ -54,7 +54,7 @@ def classified_stream(feed: DataFrame, brands: list[str], lexicon: DataFrame, mo
     """
     tagged = feed_ops.tag_brands(feed_ops.validate_feed(feed), brands)
     rejected = F.col("reason").isNotNull()
-    tagged = tagged.filter(rejected | F.col("brand").isNotNull()).withColumns(
+    tagged = feed_ops.keep_computed(tagged, rejected | F.col("brand").isNotNull()).withColumns(
         {"text": F.when(~rejected, F.col("text")), "value": F.when(rejected, F.col("value"))}
     )
     return score_posts(tagged, lexicon, modifiers, keep=(*DELIVERY_ORDER, "value", "reason"))

@@ -171,3 +171,10 @@ def test_stream_cluster_placement(spark, sf001):
     assert all(by_id[r.id] == (r.brand, r.sentiment) for r in rows)
     groups = {(r.brand, r.sentiment) for r in rows}
     assert {r.id for r in rows} == {i for i, g in by_id.items() if g in groups}
+
+
+def test_messages_are_parsed_once(spark, sf0001):
+    feed, lookups = table(spark, sf0001, "feed_messages"), [table(spark, sf0001, name) for name in ("lexicon", "modifiers")]
+    posts = streams.classified_stream(feed, ["Nike"], *lookups).filter("reason IS NULL")
+    for rows in (posts, classified_feed(spark, sf0001)):
+        assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
