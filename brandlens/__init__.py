@@ -3,7 +3,7 @@
 The library turns a raw feed of social-media statuses into classified posts
 (brand, sentiment score and label, ASCII-folded text), reports on them per
 brand, date range and topic cluster, and fits per-brand, per-sentiment topic
-models with MLlib.  Every step is a DataFrame-to-DataFrame function, so the
+models.  Every step is a DataFrame-to-DataFrame function, so the
 same code serves batch jobs over Parquet or JDBC tables and Structured
 Streaming jobs over a message topic.
 
