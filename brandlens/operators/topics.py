@@ -12,13 +12,11 @@ Documents are stored as sparse term counts.  Term ids turn into terms in a join.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,9 +25,6 @@ from brandlens.sources.tables import path_exists
 
 GROUP = ["brand", "sentiment"]
 
-# Tasks get the functions of this module with their code, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # Settings of the topic job.
 N_TOPICS = 3
 MAX_ITERATIONS = 35
