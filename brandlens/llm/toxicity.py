@@ -23,12 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brandlens.llm.decontaminate import split_words
-from brandlens.llm.text import as_bytes, map_batches, small_batches, with_column_names
+from brandlens.llm.text import as_bytes, send_small_batches, small_batches, with_column_names
 from brandlens.session import fresh_dir
 
 RUN = 4
 # Words whose savings a task remembers.
 CACHED_WORDS = 200_000
+# Different pieces that a task counts before it hands them on.
+COUNTED_PIECES = 200_000
 
 
 def letter_runs(word: bytes) -> list[bytes]:
@@ -88,15 +90,24 @@ def to_score(found: float, threshold: float, cut: float = 0.3) -> float:
 def _count(docs: DataFrame, pieces: Callable[[bytes], set[bytes]]) -> DataFrame:
     """``piece, ordinary, toxic``: labelled documents of each kind that hold a piece."""
 
-    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        counts = Counter(), Counter()
-        for text, toxic in zip(as_bytes(batch.column("text")), batch.column("toxic").to_pylist()):
-            counts[toxic].update(pieces(text))
-        every = list(counts[0] | counts[1])
+    def emptied(counts: tuple[Counter, Counter]) -> pa.RecordBatch:
+        every = list(counts[0].keys() | counts[1].keys())
         columns = [pa.array(every, pa.binary()), *[pa.array([c[x] for x in every], pa.int64()) for c in counts]]
+        for c in counts:
+            c.clear()
         return pa.RecordBatch.from_arrays(columns, ["piece", "ordinary", "toxic"])
 
-    counted = map_batches(docs.select("text", "toxic"), run, "piece binary, ordinary long, toxic long")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = Counter(), Counter()
+        for batch in small_batches(batches):
+            for text, toxic in zip(as_bytes(batch.column("text")), batch.column("toxic").to_pylist()):
+                counts[toxic].update(pieces(text))
+                if len(counts[0]) + len(counts[1]) >= COUNTED_PIECES:
+                    yield emptied(counts)
+        yield emptied(counts)
+
+    send_small_batches(docs.sparkSession)
+    counted = docs.select("text", "toxic").mapInArrow(run, "piece binary, ordinary long, toxic long")
     return counted.groupBy("piece").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
 
 
@@ -181,6 +192,7 @@ def measure(docs: DataFrame, classifier: Classifier) -> DataFrame:
 
     folder = fresh_dir(docs.sparkSession, "toxicity")
     kind = docs.schema["doc_id"].dataType.simpleString()
+    send_small_batches(docs.sparkSession)
     docs.mapInArrow(run, f"doc_id {kind}, found long").write.parquet(folder)
     return docs.sparkSession.read.parquet(folder)
 
@@ -227,4 +239,5 @@ def keep_ordinary(docs: DataFrame, classifier: Classifier, cut: float = 0.3) ->
             found = evidence(as_bytes(batch.column("text")), saved)
             yield batch.filter(pa.array([to_score(n, classifier.threshold) < cut for n in found]))
 
+    send_small_batches(docs.sparkSession)
     return docs.mapInArrow(run, docs.schema)

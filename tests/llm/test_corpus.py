@@ -6,7 +6,9 @@ from collections import Counter
 from glob import glob
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from brandlens.llm import (
     decontaminate,
@@ -329,3 +331,17 @@ def test_empty_tables(spark, docs):
     model = language_model.train(none, fresh_dir(spark, "no_model"))
     assert language_model.score_texts(docs, model).count() == len(TEXTS)
     assert token_shards.write_token_shards(none, fresh_dir(spark, "no_shards")).count() == 0
+
+
+def test_toxicity_reads_long_texts_in_small_batches(spark):
+    # Made-up documents of 4 kB: 12 MB in one partition, which 10,000 rows a batch would send at once.
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    docs = spark.range(3000, numPartitions=1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 800).alias("text"))
+    kept = toxicity.keep_ordinary(docs, toxicity.Classifier((), ()))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    assert max(r.size for r in kept.mapInArrow(sizes, "size long").collect()) < 6 << 20
+    assert kept.count() == 3000
