@@ -5,7 +5,7 @@ One model is fitted per brand and sentiment group, with expectation-maximisation
 1.1, fixed seed).  The models of all groups are fitted together: an iteration is one
 pass over the documents, which are packed into blocks of arrays and stay cached.  Its
 tasks share out each document's terms among the topics and Spark adds up the shares
-by term.  Only the topics (topics x terms) pass through the driver, never a document.
+by term.  Only the topics (topics x terms) and the vocabulary pass through the driver, never a document.
 
 Documents are stored as sparse term counts.  Term ids turn into terms in a join.
 """
@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -73,6 +74,50 @@ def term_vectors(counts: DataFrame, vocab_index: DataFrame, folder: str | None =
     return spark.read.schema(VECTOR_SCHEMA).parquet(folder)
 
 
+def shared_vocabulary(vocab_index: DataFrame) -> Broadcast:
+    """The id of every term of each group's vocabulary, for use in every task."""
+    vocabulary: dict[tuple[str, str], dict[str, int]] = {}
+    for batch in vocab_index.select(*GROUP, "term", "term_id").toArrow().to_batches():
+        for brand, sentiment, term, term_id in zip(*(column.to_pylist() for column in batch.columns)):
+            vocabulary.setdefault((brand, sentiment), {})[term] = term_id
+    return vocab_index.sparkSession.sparkContext.broadcast(vocabulary)
+
+
+def token_vectors(documents: DataFrame, vocabulary: Broadcast) -> DataFrame:
+    """The rows of :func:`term_vectors`, from documents with their ``tokens``.
+
+    Each document is counted where it is, so nothing is shuffled.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = vocabulary.value
+        for batch in batches:
+            groups = list(zip(*(batch.column(c).to_pylist() for c in GROUP)))
+            numbers = {group: i for i, group in enumerate(dict.fromkeys(groups))}
+            names, tokens = list(numbers), batch.column("tokens")
+            row = np.repeat(np.arange(len(groups)), tokens.value_lengths().fill_null(0).to_numpy())
+            encoded = tokens.flatten().dictionary_encode()
+            terms = encoded.dictionary.to_pylist()
+            # Each different term of a group is looked up once a batch.
+            own = np.array([numbers[group] for group in groups], np.int64)[row] * len(terms) + encoded.indices.to_numpy()
+            pairs, place = np.unique(own, return_inverse=True)
+            found = [known.get(names[p // len(terms)], {}).get(terms[p % len(terms)], -1) for p in pairs.tolist()]
+            term_ids = np.array(found, np.int64)[place]
+            if not (term_ids >= 0).any():
+                continue
+            width = term_ids.max() + 1
+            keys, counts = np.unique((row * width + term_ids)[term_ids >= 0], return_counts=True)
+            rows, lengths = np.unique(keys // width, return_counts=True)
+            ends = np.append(0, np.cumsum(lengths)).astype(np.int32)
+            kept = batch.take(pa.array(rows))
+            sizes = pa.array([len(known[groups[r]]) for r in rows.tolist()], pa.int32())
+            lists = [pa.ListArray.from_arrays(ends, a) for a in ((keys % width).astype(np.int32), counts.astype(float))]
+            columns = [kept.column("id"), sizes, *lists, *(kept.column(c) for c in GROUP)]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "size", "term_ids", "counts", *GROUP])
+
+    return documents.select(*GROUP, "id", "tokens").mapInArrow(count, VECTOR_SCHEMA)
+
+
 def _share_out(
     terms: np.ndarray, counts: np.ndarray, lengths: np.ndarray, topics: np.ndarray, precision: float
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -29,8 +29,10 @@ class TopicRun:
     def __init__(self, spark: SparkSession, posts: DataFrame):
         self.features = Features(posts)
         self.features.tokens = self.features.tokens.persist()
+        self.features.counts = self.features.counts.persist()
         self.vocab_index = _stored(self.features.vocab_index(), "vocabulary")
-        self.vectors = tp.term_vectors(self.features.document_terms(self.vocab_index), self.vocab_index)
+        vocabulary = tp.shared_vocabulary(self.vocab_index)
+        self.vectors = _stored(tp.token_vectors(self.features.tokens, vocabulary), "term_vectors")
         self.models = tp.fit_group_models(self.vectors)
         self.distributions = tp.topic_distributions(self.vocab_index, self.models)
 

@@ -115,3 +115,23 @@ def test_all_groups_are_fitted_in_the_same_passes(spark):
         taken.append(_n_jobs(spark) - before)
         assert [m.brand for m in models] == [f"Brand{i}" for i in range(n_brands)]
     assert taken[1] <= taken[0] + 2
+
+
+def test_token_vectors_count_each_document_in_place(spark):
+    rows = [
+        ("Nike", "pos", 1, ["shoe", "lace", "shoe", "rare"]),
+        ("Nike", "neg", 2, ["lace", "shoe"]),
+        ("Nike", "pos", 3, ["rare"]),
+        ("Nike", "pos", 4, []),
+        ("Coke", "pos", 5, ["shoe"]),
+    ]
+    documents = spark.createDataFrame(rows, "brand string, sentiment string, id long, tokens array<string>")
+    terms = [("Nike", "pos", "lace", 0), ("Nike", "pos", "shoe", 1), ("Nike", "neg", "shoe", 0)]
+    vocab_index = spark.createDataFrame(terms, "brand string, sentiment string, term string, term_id int")
+    vectors = tp.token_vectors(documents, tp.shared_vocabulary(vocab_index))
+    assert "Exchange" not in vectors._jdf.queryExecution().executedPlan().toString()
+    joined = tp.term_vectors(voc.document_term_counts(documents, vocab_index), vocab_index)
+    assert sorted(map(tuple, vectors.collect())) == sorted(map(tuple, joined.select(*vectors.columns).collect())) == [
+        (1, 2, [0, 1], [1.0, 2.0], "Nike", "pos"),
+        (2, 1, [0], [1.0], "Nike", "neg"),
+    ]
