@@ -8,6 +8,7 @@ inside the JVM with no Python per row.
 from __future__ import annotations
 
 import json
+import string
 import unicodedata
 from functools import lru_cache
 
@@ -18,10 +19,6 @@ from pyspark.sql import functions as F
 # form feed and vertical tab.
 WHITESPACE_CLASS = "[ \\t\\n\\r\\f\\x0B]"
 
-# ASCII punctuation, the characters of Python's string.punctuation, as ranges:
-# ! to /, : to @, [ to `, { to ~.
-PUNCT_CLASS = "[!-/:-@\\[-`{-~]"
-
 # Characters without a compatibility decomposition that still have a usual
 # ASCII spelling, as the post store writes them.
 EXTRA_FOLDS = {
@@ -105,7 +102,7 @@ def words(col: Column) -> Column:
     """
     stripped = F.transform(
         F.split(col, WHITESPACE_CLASS + "+"),
-        lambda w: F.regexp_replace(w, f"^{PUNCT_CLASS}+|{PUNCT_CLASS}+$", ""),
+        lambda w: F.btrim(w, F.lit(string.punctuation)),
     )
     return F.filter(stripped, lambda w: w != F.lit(""))
 

@@ -31,23 +31,13 @@ def first_delivery(statuses: DataFrame, columns: list[str] | None = None) -> Dat
     return picked.select("id", "_p.*")
 
 
-def score_posts(tagged: DataFrame, lexicon: DataFrame, modifiers: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Rows of the post table from statuses with their brand, and the columns named in ``keep``."""
+def score_posts(
+    tagged: DataFrame, lexicon: DataFrame, modifiers: DataFrame, keep: tuple[str, ...] = (), columns: list[str] = POST_COLUMNS
+) -> DataFrame:
+    """Rows of the post table, or some ``columns`` of it, from statuses with their brand; and the columns named in ``keep``."""
     scored = with_sentiment_score(tagged, "text", lexicon, modifiers, out="score")
-    return scored.select(
-        "id",
-        "brand",
-        ascii_fold(F.col("text")).alias("text"),
-        sentiment_label(F.col("score")).alias("sentiment"),
-        "created_date",
-        "score",
-        "retweet_count",
-        "fav_count",
-        "user_id",
-        "user_location",
-        "created_at",
-        *keep,
-    )
+    made = {"text": ascii_fold(F.col("text")), "sentiment": sentiment_label(F.col("score"))}
+    return scored.select(*[made.get(c, F.col(c)).alias(c) for c in columns], *keep)
 
 
 def classify(

@@ -69,7 +69,8 @@ def _as_string(v: Column) -> Column:
 
 def _is_object(value: Column) -> Column:
     """Whether a message that parses is one JSON object, with nothing but white space around it."""
-    braces = value.rlike("(?s)^[ \\t\\n\\r]*\\{.*\\}[ \\t\\n\\r]*\\z")
+    trimmed = F.btrim(value, F.lit(" \t\n\r"))
+    braces = trimmed.startswith("{") & trimmed.endswith("}")
     # Text after the object would else go unnoticed.
     one_value = F.coalesce(F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1, F.lit(False))
     return braces & one_value
@@ -105,7 +106,7 @@ def validate_feed(feed: DataFrame) -> DataFrame:
         created_raw.alias("_created_raw"),
         F.coalesce(
             (F.schema_of_variant(F.col("j.text")) == "STRING")
-            & F.schema_of_variant(F.col("j.user")).startswith("OBJECT"),
+            & F.try_variant_get(F.col("j.user"), "$", "struct<id variant>").isNotNull(),
             F.lit(False),
         ).alias("_types_ok"),
         _as_string(F.col("j.text")).alias("text"),

@@ -42,12 +42,6 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def remove_dir(spark: SparkSession, path: str) -> None:
-    """Remove a folder that came from :func:`fresh_dir` in this run and that nothing reads any more."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
-
-
 def bounded_rows(df: DataFrame, limit: int, what: str) -> list:
     """Collect a small lookup table, refusing one larger than ``limit`` rows.
 

@@ -27,9 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from brandlens.functions.text import topic_tokens
 from brandlens.operators import feed as feed_ops
 from brandlens.operators.classify import DELIVERY_ORDER, POST_COLUMNS, first_delivery, score_posts
-from brandlens.operators.topics import GroupModel, assign_topics, term_vectors
-from brandlens.operators.vocabulary import document_term_counts
-from brandlens.session import fresh_dir, remove_dir
+from brandlens.operators.topics import GroupModel, assign_topics, shared_vocabulary, token_vectors
 from brandlens.sources.tables import POSTS_SCHEMA, stored_rows
 
 # Micro-batch interval of the ingest stream.
@@ -60,6 +58,17 @@ def classified_stream(feed: DataFrame, brands: list[str], lexicon: DataFrame, mo
     return score_posts(tagged, lexicon, modifiers, keep=(*DELIVERY_ORDER, "value", "reason"))
 
 
+def labelled_stream(feed: DataFrame, brands: list[str], lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
+    """``id, brand, text, sentiment`` of every branded status, with its place in the feed.
+
+    For streams that store no other column of a post: the others are not read from the messages.
+    """
+    tagged = feed_ops.tag_brands(feed_ops.validate_feed(feed), brands)
+    tagged = tagged.select("id", "brand", "text", "reason", *DELIVERY_ORDER)
+    posts = feed_ops.keep_computed(tagged, _is_post() & F.col("brand").isNotNull())
+    return score_posts(posts, lexicon, modifiers, keep=tuple(DELIVERY_ORDER), columns=["id", "brand", "text", "sentiment"])
+
+
 def _start(rows: DataFrame, process, checkpoint: str, trigger: str, mode: str = "append") -> StreamingQuery:
     writer = rows.writeStream.outputMode(mode).foreachBatch(process)
     return writer.option("checkpointLocation", checkpoint).trigger(processingTime=trigger).start()
@@ -121,8 +130,7 @@ def start_sentiment_counts(
     The state has one small row per status.  Each batch appends the rows of the
     statuses that it touched, so its cost follows the batch, not the state.
     """
-    posts = classified_stream(feed, brands, lexicon, modifiers).filter(_is_post())
-    labels = first_delivery(posts, ["brand", "sentiment"])
+    labels = first_delivery(labelled_stream(feed, brands, lexicon, modifiers), ["brand", "sentiment"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(labels_path)
@@ -150,6 +158,7 @@ def start_cluster_assignment(
 ) -> StreamingQuery:
     """Start placing each newly ingested post into a topic of its group's model."""
     carried = ["brand", "sentiment", "text", *DELIVERY_ORDER]
+    vocabulary = shared_vocabulary(vocab_index)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         posts = first_delivery(batch, carried)
@@ -157,17 +166,14 @@ def start_cluster_assignment(
         try:
             if posts.isEmpty():
                 return
-            scratch = fresh_dir(batch.sparkSession, "batch_vectors")
-            vectors = term_vectors(document_term_counts(posts, vocab_index), vocab_index, scratch)
-            placed = assign_topics(posts, vectors, models)
+            placed = assign_topics(posts, token_vectors(posts, vocabulary), models)
             placed = placed.select("id", "topic", F.lit(True).alias("has_model"))
             # Posts of groups without a model are stored too: one may turn out to be a status's first delivery.
             posts.drop("tokens").join(placed, "id", "left").write.mode("append").parquet(members_path)
-            remove_dir(batch.sparkSession, scratch)
         finally:
             posts.unpersist()
 
-    return _start(classified_stream(feed, brands, lexicon, modifiers).filter(_is_post()), process, checkpoint, trigger)
+    return _start(labelled_stream(feed, brands, lexicon, modifiers), process, checkpoint, trigger)
 
 
 def read_cluster_members(spark: SparkSession, members_path: str) -> DataFrame:

@@ -178,3 +178,13 @@ def test_messages_are_parsed_once(spark, sf0001):
     posts = streams.classified_stream(feed, ["Nike"], *lookups).filter("reason IS NULL")
     for rows in (posts, classified_feed(spark, sf0001)):
         assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+
+
+def test_labels_need_no_other_column_of_a_message(spark, sf0001):
+    feed, lookups = table(spark, sf0001, "feed_messages"), [table(spark, sf0001, name) for name in ("lexicon", "modifiers")]
+    labelled = streams.labelled_stream(feed, ["Nike"], *lookups)
+    whole = streams.classified_stream(feed, ["Nike"], *lookups).filter("reason IS NULL")
+    assert rows_of_spark(labelled) == rows_of_spark(whole.select(*labelled.columns))
+    plans = [rows._jdf.queryExecution().optimizedPlan().toString() for rows in (labelled, whole)]
+    assert plans[0].count("from_json(") == 1
+    assert ["$.location" in plan for plan in plans] == [False, True]
